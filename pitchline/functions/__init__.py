@@ -2,6 +2,7 @@
 
 from pitchline.functions.numeric import (
     hundredths,
+    ratio_units,
     ratio_half_up,
     tenths_of,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "flag",
     "hundredths",
     "ratio_half_up",
+    "ratio_units",
     "stage_category",
     "tenths_of",
 ]

@@ -42,3 +42,18 @@ def hundredths(value: Column) -> Column:
 def tenths_of(value: Column) -> Column:
     """A double that carries one exact decimal as a long count of 0.1."""
     return F.round(value * F.lit(10.0)).cast("long")
+
+
+def ratio_units(num: Column, den: Column, decimals: int, scale: int = 1) -> Column:
+    """``scale * num / den`` rounded half up, as a long count of ``10**-decimals`` units.
+
+    Scores built from several rounded ratios stay exact when summed in these units.
+    """
+    mult = scale * 10**decimals
+    n = num.cast("long")
+    d = den.cast("long")
+    x = F.abs(n) * F.lit(2 * mult) + F.abs(d)
+    y = F.abs(d) * F.lit(2)
+    q = _floor_div(x, y)
+    negative = (n < 0) != (d < 0)
+    return F.when(d != 0, F.when(negative, -q).otherwise(q))

@@ -368,3 +368,227 @@ MATCH_SQL: dict[str, str] = {
     ),
     "schema_drift_report": "SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS drift WHERE FALSE",
 }
+
+
+# ----------------------------------------------------------------------------- events and team marts
+
+
+def minute_int(col: str) -> str:
+    """Trimmed digit text to INTEGER, anything else null."""
+    return (
+        f"(CASE WHEN regexp_full_match(trim(CAST({col} AS VARCHAR)), '[0-9]+') "
+        f"THEN TRY_CAST(trim(CAST({col} AS VARCHAR)) AS INTEGER) END)"
+    )
+
+
+def _distinct(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY key_id) = 1)"
+
+
+def _typed_events(table: str) -> str:
+    return (
+        f"SELECT * REPLACE ({minute_int('minute_regulation')} AS minute_regulation, "
+        f"{minute_int('minute_stoppage')} AS minute_stoppage) FROM {_distinct(table)} e"
+    )
+
+
+CTE["goal_flags"] = f"""
+SELECT *, CAST(year(match_date) AS INTEGER) AS year,
+       CASE WHEN minute_regulation <= 15 THEN 1 ELSE 0 END AS is_early_goal
+FROM ({_typed_events('goals')}) g
+"""
+
+CTE["booking_flags"] = f"""
+SELECT *, CAST(year(match_date) AS INTEGER) AS year,
+       CASE WHEN yellow_card = 1 THEN 1 ELSE 0 END AS is_yellow_card,
+       CASE WHEN red_card = 1 OR second_yellow_card = 1 THEN 1 ELSE 0 END AS is_red_card,
+       CASE WHEN red_card = 1 THEN 1 ELSE 0 END AS is_direct_red,
+       CASE WHEN second_yellow_card = 1 THEN 1 ELSE 0 END AS is_indirect_red,
+       CASE WHEN sending_off = 1 THEN 1 ELSE 0 END AS is_sending_off,
+       CASE WHEN minute_regulation <= 30 THEN 1 ELSE 0 END AS is_early_booking,
+       CASE WHEN minute_regulation >= 75 THEN 1 ELSE 0 END AS is_late_booking
+FROM ({_typed_events('bookings')}) b
+"""
+
+CTE["substitution_flags"] = f"""
+SELECT *, CAST(year(match_date) AS INTEGER) AS year,
+       CASE WHEN minute_regulation <= 30 THEN 1 ELSE 0 END AS is_early_sub,
+       CASE WHEN minute_regulation >= 75 THEN 1 ELSE 0 END AS is_late_sub,
+       CASE WHEN coming_on = 1 THEN 1 ELSE 0 END AS is_player_in,
+       CASE WHEN going_off = 1 THEN 1 ELSE 0 END AS is_player_out
+FROM ({_typed_events('substitutions')}) s
+"""
+
+CTE["penalty_flags"] = f"""
+SELECT *, CAST(year(match_date) AS INTEGER) AS year,
+       CASE WHEN converted = 1 THEN 1 ELSE 0 END AS converted_clean,
+       CASE WHEN converted = 1 THEN 1 ELSE 0 END AS is_penalty_scored,
+       1 - CASE WHEN converted = 1 THEN 1 ELSE 0 END AS is_penalty_missed
+FROM {_distinct('penalty_kicks')} k
+"""
+
+
+def ratio_units(num: str, den: str, decimals: int, scale: int = 1) -> str:
+    mult = scale * 10**decimals
+    n = f"CAST(({num}) AS BIGINT)"
+    d = f"CAST(({den}) AS BIGINT)"
+    q = f"((2 * abs({n}) * {mult} + abs({d})) // (2 * abs({d})))"
+    return f"(CASE WHEN {d} <> 0 THEN (CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END) * {q} END)"
+
+
+def _dense(value: str, desc: bool) -> str:
+    return f"CAST(dense_rank() OVER (ORDER BY {value} {'DESC' if desc else 'ASC'} NULLS LAST) AS INTEGER)"
+
+
+def _discipline(keys: str, by_year: bool) -> str:
+    reds = (
+        "CAST(sum(is_direct_red) AS BIGINT) AS direct_red_cards, CAST(sum(is_indirect_red) AS BIGINT) AS indirect_red_cards,"
+        if by_year
+        else ""
+    )
+    dates = ", min(match_date) AS first_match_date, max(match_date) AS last_match_date" if by_year else ""
+    return f"""
+SELECT *, CAST(score AS DOUBLE) / 100 AS aggression_score,
+       CASE WHEN score >= 1500 THEN 'Highly Aggressive' WHEN score >= 800 THEN 'Moderate' ELSE 'Disciplined Team' END
+           AS discipline_type
+FROM (
+    SELECT *, CAST(cpm AS DOUBLE) / 100 AS cards_per_match,
+           yellow_cards * 100 + red_cards * 300 + early_fouls * 150 + cpm * 2 AS score
+    FROM (
+        SELECT *, yellow_cards + red_cards AS total_cards,
+               {ratio_units('yellow_cards + red_cards', 'matches_played', 2)} AS cpm
+        FROM (
+            SELECT {keys}, CAST(sum(is_yellow_card) AS BIGINT) AS yellow_cards,
+                   CAST(sum(is_red_card) AS BIGINT) AS red_cards, {reds}
+                   count(*) AS total_fouls, count(DISTINCT match_id) AS matches_played,
+                   CAST(sum(is_early_booking) AS BIGINT) AS early_fouls,
+                   CAST(sum(is_late_booking) AS BIGINT) AS late_fouls {dates}
+            FROM booking_flags GROUP BY {keys}
+        ) a
+    ) b
+) c
+"""
+
+
+CTE["discipline_year"] = _discipline("team_id, team_name, team_code, year", True)
+CTE["discipline_all"] = _discipline("team_name, team_code", False)
+
+CTE["tactics"] = f"""
+SELECT *, CAST(spm AS DOUBLE) / 100 AS subs_per_match, CAST(score AS DOUBLE) / 100 AS tactical_score,
+       CASE WHEN early_substitutions > late_substitutions THEN 'Aggressive Manager'
+            WHEN late_substitutions > early_substitutions THEN 'Defensive Manager'
+            ELSE 'Balanced Strategy' END AS tactical_type
+FROM (
+    SELECT *, early_substitutions * 150 + late_substitutions * 100 + spm * 2 AS score
+    FROM (
+        SELECT *, {ratio_units('total_substitutions', 'matches_played', 2)} AS spm
+        FROM (
+            SELECT team_id, team_name, team_code, year, count(*) AS total_substitutions,
+                   count(DISTINCT match_id) AS matches_played,
+                   CAST(sum(is_early_sub) AS BIGINT) AS early_substitutions,
+                   CAST(sum(is_late_sub) AS BIGINT) AS late_substitutions,
+                   CAST(sum(is_player_in) AS BIGINT) AS players_in,
+                   CAST(sum(is_player_out) AS BIGINT) AS players_out,
+                   min(match_date) AS first_match_date, max(match_date) AS last_match_date
+            FROM substitution_flags GROUP BY team_id, team_name, team_code, year
+        ) a
+    ) b
+) c
+"""
+
+
+def _penalties(keys: str, by_year: bool) -> str:
+    dates = ", min(match_date) AS first_match_date, max(match_date) AS last_match_date" if by_year else ""
+    return f"""
+SELECT *, CAST(rate AS DOUBLE) / 100 AS penalty_conversion_rate, CAST(per AS DOUBLE) / 100 AS penalties_per_match,
+       rate * 5 + per * 2 AS score
+FROM (
+    SELECT *, {ratio_units('penalties_scored', 'total_penalties', 2)} AS rate,
+           {ratio_units('total_penalties', 'matches_played', 2)} AS per
+    FROM (
+        SELECT {keys}, count(*) AS total_penalties, CAST(sum(is_penalty_scored) AS BIGINT) AS penalties_scored,
+               CAST(sum(is_penalty_missed) AS BIGINT) AS penalties_missed,
+               count(DISTINCT match_id) AS matches_played {dates}
+        FROM penalty_flags GROUP BY {keys}
+    ) a
+) b
+"""
+
+
+CTE["penalties_year"] = _penalties("team_id, team_name, team_code, year", True)
+CTE["penalties_all"] = _penalties("team_name, team_code", False)
+
+TEAM_SQL: dict[str, str] = {
+    "goal_flags": with_ctes("SELECT * FROM goal_flags", "goal_flags"),
+    "booking_flags": with_ctes("SELECT * FROM booking_flags", "booking_flags"),
+    "substitution_flags": with_ctes("SELECT * FROM substitution_flags", "substitution_flags"),
+    "penalty_flags": with_ctes("SELECT * FROM penalty_flags", "penalty_flags"),
+    "team_goal_ranking": with_ctes(
+        f"""SELECT team_name, team_code, total_goals, {_dense('total_goals', True)} AS rank,
+                  CASE WHEN {_dense('total_goals', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_top_team
+           FROM (SELECT team_name, team_code, count(*) AS total_goals FROM goal_flags GROUP BY ALL) a""",
+        "goal_flags",
+    ),
+    "top_team_per_year": with_ctes(
+        """SELECT year, team_name, team_code, total_goals, matches_played
+           FROM (SELECT year, team_name, team_code, count(*) AS total_goals, count(DISTINCT match_id) AS matches_played
+                 FROM goal_flags GROUP BY ALL) a
+           QUALIFY row_number() OVER (PARTITION BY year ORDER BY total_goals DESC, matches_played ASC,
+                                      team_name ASC NULLS LAST, team_code ASC NULLS LAST) = 1""",
+        "goal_flags",
+    ),
+    "team_discipline_by_year": with_ctes(
+        f"""SELECT team_id, team_name, team_code, year, yellow_cards, red_cards, direct_red_cards, indirect_red_cards,
+                  total_fouls, matches_played, early_fouls, late_fouls, first_match_date, last_match_date,
+                  total_cards, cards_per_match, aggression_score, discipline_type,
+                  {_dense('score', True)} AS rank,
+                  CASE WHEN {_dense('score', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_aggressive_team,
+                  {_dense('score', False)} AS discipline_rank,
+                  CASE WHEN {_dense('score', False)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_disciplined_team
+           FROM discipline_year""",
+        "booking_flags",
+        "discipline_year",
+    ),
+    "team_discipline": with_ctes(
+        f"""SELECT team_name, team_code, yellow_cards, red_cards, total_fouls, matches_played, early_fouls, late_fouls,
+                  total_cards, cards_per_match, aggression_score, discipline_type,
+                  {_dense('score', True)} AS aggression_rank,
+                  CASE WHEN {_dense('score', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_aggressive_team,
+                  {_dense('score', False)} AS discipline_rank,
+                  CASE WHEN {_dense('score', False)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_disciplined_team
+           FROM discipline_all""",
+        "booking_flags",
+        "discipline_all",
+    ),
+    "team_tactics": with_ctes(
+        f"""SELECT team_id, team_name, team_code, year, total_substitutions, matches_played, early_substitutions,
+                  late_substitutions, players_in, players_out, first_match_date, last_match_date, subs_per_match,
+                  tactical_score, tactical_type, {_dense('score', True)} AS rank,
+                  CASE WHEN {_dense('score', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_best_tactical_team
+           FROM tactics""",
+        "substitution_flags",
+        "tactics",
+    ),
+    "team_penalties_by_year": with_ctes(
+        f"""SELECT team_id, team_name, team_code, year, total_penalties, penalties_scored, penalties_missed,
+                  matches_played, first_match_date, last_match_date, penalty_conversion_rate, penalties_per_match,
+                  CAST(score AS DOUBLE) / 100 AS clinical_score,
+                  CASE WHEN rate >= 85 THEN 'Highly Clinical' WHEN rate >= 65 THEN 'Average' ELSE 'Wasteful' END
+                      AS clinical_type,
+                  {_dense('score', True)} AS rank,
+                  CASE WHEN {_dense('score', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_best_clinical_team,
+                  {_dense('rate', False)} AS waste_rank,
+                  CASE WHEN {_dense('rate', False)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_wasteful_team
+           FROM penalties_year""",
+        "penalty_flags",
+        "penalties_year",
+    ),
+    "team_penalties": with_ctes(
+        f"""SELECT team_name, team_code, total_penalties, penalties_scored, penalties_missed, matches_played,
+                  penalty_conversion_rate, penalties_per_match, {_dense('total_penalties', True)} AS penalty_rank,
+                  CASE WHEN {_dense('total_penalties', True)} = 1 THEN 'Yes' ELSE 'No' END AS is_most_penalty_team
+           FROM penalties_all""",
+        "penalty_flags",
+        "penalties_all",
+    ),
+}
