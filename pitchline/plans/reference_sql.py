@@ -592,3 +592,145 @@ TEAM_SQL: dict[str, str] = {
         "penalties_all",
     ),
 }
+
+
+# ----------------------------------------------------------------------------- player analysis
+
+CTE["gender"] = """
+SELECT player_id AS g_player_id, CASE WHEN female = 1 THEN 'Female' ELSE 'Male' END AS gender
+FROM players QUALIFY row_number() OVER (PARTITION BY player_id) = 1
+"""
+
+CTE["positions"] = """
+SELECT player_id AS s_player_id, tournament_id AS s_tournament_id, position_name, position_code
+FROM squads WHERE position_code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id, tournament_id ORDER BY position_code, position_name NULLS FIRST) = 1
+"""
+
+_PLAYER_KEY = "player_id, family_name, given_name, team_name"
+
+_PLAYER_MEASURES = {
+    "goals": ("goals", "count(*) AS num_goals"),
+    "bookings": (
+        "bookings",
+        "count(*) AS num_bookings, count(*) FILTER (WHERE yellow_card = 1) AS yellow_cards, "
+        "count(*) FILTER (WHERE red_card = 1) AS red_cards",
+    ),
+    "substitutions": (
+        "substitutions",
+        "CAST(sum(coming_on) AS BIGINT) AS times_subbed_on, CAST(sum(going_off) AS BIGINT) AS times_subbed_off",
+    ),
+    "penalties": (
+        "penalty_kicks",
+        "count(*) FILTER (WHERE converted = 1) AS penalty_shootout_goals, count(*) AS num_penalty_kicks",
+    ),
+}
+
+
+def _player_agg(kind: str, per_tournament: bool) -> str:
+    table, measures = _PLAYER_MEASURES[kind]
+    keys = _PLAYER_KEY + (", tournament_id" if per_tournament else "")
+    base = f"SELECT {keys}, {measures} FROM {_distinct(table)} e GROUP BY {keys}"
+    if per_tournament:
+        return f"""
+SELECT a.*, g.gender, p.position_name, p.position_code
+FROM ({base}) a
+LEFT JOIN gender g ON g.g_player_id = a.player_id
+LEFT JOIN positions p ON p.s_player_id = a.player_id AND p.s_tournament_id = a.tournament_id
+"""
+    return f"""
+SELECT a.*, g.gender FROM ({base}) a LEFT JOIN gender g ON g.g_player_id = a.player_id
+"""
+
+
+for _kind in _PLAYER_MEASURES:
+    CTE[f"{_kind}_by_tournament"] = _player_agg(_kind, True)
+    CTE[f"{_kind}_all"] = _player_agg(_kind, False)
+
+CTE["latest_position"] = """
+SELECT player_id, tournament_id, position_name, position_code FROM squads WHERE player_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY tournament_id DESC NULLS LAST,
+                           position_code ASC NULLS LAST, position_name ASC NULLS LAST) = 1
+"""
+
+_DISPLAY = "CASE WHEN given_name = 'not applicable' THEN family_name ELSE given_name || ' ' || family_name END"
+
+CTE["career"] = f"""
+SELECT g.player_id, g.family_name, g.given_name, g.team_name, {_DISPLAY.replace('given_name', 'g.given_name').replace('family_name', 'g.family_name')} AS player_name,
+       g.gender, g.num_goals AS career_goals,
+       CAST(coalesce(b.career_bookings, 0) AS BIGINT) AS career_bookings,
+       CAST(coalesce(b.yellow_cards, 0) AS BIGINT) AS yellow_cards,
+       CAST(coalesce(b.red_cards, 0) AS BIGINT) AS red_cards,
+       CAST(coalesce(s.career_subs_on, 0) AS BIGINT) AS career_subs_on,
+       CAST(coalesce(s.career_subs_off, 0) AS BIGINT) AS career_subs_off,
+       CAST(coalesce(k.penalty_shootout_goals, 0) AS BIGINT) AS penalty_shootout_goals,
+       CAST(coalesce(k.num_penalty_kicks, 0) AS BIGINT) AS num_penalty_kicks,
+       l.position_name, l.position_code
+FROM goals_all g
+LEFT JOIN (SELECT player_id, team_name, sum(num_bookings) AS career_bookings, sum(yellow_cards) AS yellow_cards,
+                  sum(red_cards) AS red_cards FROM bookings_all GROUP BY ALL) b
+       ON b.player_id = g.player_id AND b.team_name = g.team_name
+LEFT JOIN (SELECT player_id, team_name, sum(times_subbed_on) AS career_subs_on, sum(times_subbed_off) AS career_subs_off
+           FROM substitutions_all GROUP BY ALL) s
+       ON s.player_id = g.player_id AND s.team_name = g.team_name
+LEFT JOIN (SELECT player_id, team_name, sum(penalty_shootout_goals) AS penalty_shootout_goals,
+                  sum(num_penalty_kicks) AS num_penalty_kicks FROM penalties_all GROUP BY ALL) k
+       ON k.player_id = g.player_id AND k.team_name = g.team_name
+LEFT JOIN latest_position l ON l.player_id = g.player_id
+"""
+
+
+def _coverage(cte: str, name: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS total_rows, count(position_code) AS rows_with_position, "
+        f"{pct('count(position_code)', 'count(*)')} AS coverage_pct FROM {cte}"
+    )
+
+
+PLAYER_SQL: dict[str, str] = {
+    "player_goals_by_tournament": with_ctes("SELECT * FROM goals_by_tournament", "gender", "positions", "goals_by_tournament"),
+    "player_goals": with_ctes("SELECT * FROM goals_all", "gender", "goals_all"),
+    "player_bookings_by_tournament": with_ctes(
+        "SELECT * FROM bookings_by_tournament", "gender", "positions", "bookings_by_tournament"
+    ),
+    "player_bookings": with_ctes("SELECT * FROM bookings_all", "gender", "bookings_all"),
+    "player_substitutions_by_tournament": with_ctes(
+        "SELECT * FROM substitutions_by_tournament", "gender", "positions", "substitutions_by_tournament"
+    ),
+    "player_substitutions": with_ctes("SELECT * FROM substitutions_all", "gender", "substitutions_all"),
+    "player_penalties_by_tournament": with_ctes(
+        "SELECT * FROM penalties_by_tournament", "gender", "positions", "penalties_by_tournament"
+    ),
+    "player_penalties": with_ctes("SELECT * FROM penalties_all", "gender", "penalties_all"),
+    "top_scorers": with_ctes(
+        f"""SELECT tournament_id, rank, player_id, {_DISPLAY} AS player_name, team_name, num_goals, position_code
+           FROM (SELECT *, CAST(rank() OVER (PARTITION BY tournament_id ORDER BY num_goals DESC) AS INTEGER) AS rank
+                 FROM goals_by_tournament) r
+           WHERE rank <= 5""",
+        "gender",
+        "positions",
+        "goals_by_tournament",
+    ),
+    "latest_position": with_ctes("SELECT * FROM latest_position", "latest_position"),
+    "player_career_summary": with_ctes(
+        "SELECT * FROM career", "gender", "goals_all", "bookings_all", "substitutions_all", "penalties_all",
+        "latest_position", "career",
+    ),
+    "player_appearance_counts": f"""
+        SELECT player_id, tournament_id, count(match_id) AS num_matches,
+               count(*) FILTER (WHERE starter = 1) AS starts, count(*) FILTER (WHERE substitute = 1) AS sub_appearances
+        FROM {_distinct('player_appearances')} a GROUP BY player_id, tournament_id""",
+    "position_enrichment_coverage": with_ctes(
+        " UNION ALL ".join(
+            _coverage(cte, name)
+            for cte, name in (
+                ("goals_by_tournament", "player_goals_by_tournament"),
+                ("bookings_by_tournament", "player_bookings_by_tournament"),
+                ("substitutions_by_tournament", "player_substitutions_by_tournament"),
+                ("penalties_by_tournament", "player_penalties_by_tournament"),
+            )
+        ),
+        "gender", "positions", "goals_by_tournament", "bookings_by_tournament", "substitutions_by_tournament",
+        "penalties_by_tournament",
+    ),
+}
