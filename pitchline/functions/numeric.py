@@ -3,8 +3,11 @@
 Rates such as ``100 * wins / matches`` are published rounded half up (away from
 zero) to one or two decimals. Rounding the double ``wins / matches * 100`` is not
 exact: ``23 / 80 * 100`` is 28.749999... in binary and rounds to 28.7, while the
-true 28.75 rounds to 28.8. These helpers round the rational value itself using
-64-bit integer arithmetic, so the result is the same in every engine.
+true 28.75 rounds to 28.8. These helpers round the rational value itself with
+64-bit integer arithmetic (``div`` is exact integral division).
+
+Every helper takes Spark SQL expression text and returns text (``*_sql``) or a
+Column built from that text in a single call.
 """
 
 from __future__ import annotations
@@ -13,47 +16,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _floor_div(x: Column, y: Column) -> Column:
-    """Exact floor(x / y) for non-negative longs x and positive longs y."""
-    return ((x - x % y) / y).cast("long")
+def ratio_units_sql(num: str, den: str, decimals: int, scale: int = 1) -> str:
+    """``scale * num / den`` rounded half up, as a BIGINT count of ``10**-decimals``; null when den is 0."""
+    mult = scale * 10**decimals
+    n = f"CAST(({num}) AS BIGINT)"
+    d = f"CAST(({den}) AS BIGINT)"
+    q = f"((2 * abs({n}) * {mult} + abs({d})) div (2 * abs({d})))"
+    return f"(CASE WHEN {d} <> 0 THEN (CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END) * {q} END)"
 
 
-def ratio_half_up(num: Column, den: Column, decimals: int, scale: int = 1) -> Column:
-    """``scale * num / den`` rounded half up to ``decimals``; null when den is 0 or null.
+def ratio_sql(num: str, den: str, decimals: int, scale: int = 1) -> str:
+    """``scale * num / den`` rounded half up to ``decimals`` as a DOUBLE; null when den is 0."""
+    return f"(CAST({ratio_units_sql(num, den, decimals, scale)} AS DOUBLE) / {10**decimals})"
 
-    num and den are integral columns. The sign follows num / den.
-    """
-    mult = scale * 10**decimals
-    n = num.cast("long")
-    d = den.cast("long")
-    x = F.abs(n) * F.lit(2 * mult) + F.abs(d)
-    y = F.abs(d) * F.lit(2)
-    q = _floor_div(x, y)
-    negative = (n < 0) != (d < 0)
-    signed = F.when(q == 0, F.lit(0)).when(negative, -q).otherwise(q)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10**decimals)))
 
+def pct_sql(num: str, den: str) -> str:
+    """``100 * num / den`` rounded half up to one decimal."""
+    return ratio_sql(num, den, 1, 100)
 
-def hundredths(value: Column) -> Column:
-    """A double that carries two exact decimals (such as a rounded ratio) as a long count of 0.01."""
-    return F.round(value * F.lit(100.0)).cast("long")
 
+def ratio_half_up(num: str, den: str, decimals: int, scale: int = 1) -> Column:
+    return F.expr(ratio_sql(num, den, decimals, scale))
 
-def tenths_of(value: Column) -> Column:
-    """A double that carries one exact decimal as a long count of 0.1."""
-    return F.round(value * F.lit(10.0)).cast("long")
 
+def ratio_units(num: str, den: str, decimals: int, scale: int = 1) -> Column:
+    return F.expr(ratio_units_sql(num, den, decimals, scale))
 
-def ratio_units(num: Column, den: Column, decimals: int, scale: int = 1) -> Column:
-    """``scale * num / den`` rounded half up, as a long count of ``10**-decimals`` units.
 
-    Scores built from several rounded ratios stay exact when summed in these units.
-    """
-    mult = scale * 10**decimals
-    n = num.cast("long")
-    d = den.cast("long")
-    x = F.abs(n) * F.lit(2 * mult) + F.abs(d)
-    y = F.abs(d) * F.lit(2)
-    q = _floor_div(x, y)
-    negative = (n < 0) != (d < 0)
-    return F.when(d != 0, F.when(negative, -q).otherwise(q))
+def tenths_sql(value: str) -> str:
+    """A double that carries one exact decimal as a BIGINT count of 0.1."""
+    return f"CAST(round(({value}) * 10) AS BIGINT)"
+
+
+def units_to_double_sql(units: str, decimals: int = 2) -> str:
+    return f"(CAST(({units}) AS DOUBLE) / {10**decimals})"

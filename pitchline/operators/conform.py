@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import timestamp_sql
+
 SILVER_COLUMNS = (
     "match_id", "tournament_name", "match_date", "stage_name", "stadium_name", "city_name",
     "country_name", "home_team", "home_team_code", "away_team", "away_team_code", "home_goals",
@@ -24,11 +26,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
     partially before the shuffle and breaks ties on the remaining columns, so the
     choice is deterministic. Exact copies collapse into one row.
     """
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, F.col(f"_best.{order_col}").alias(order_col), *[F.col(f"_best.{c}").alias(c) for c in others]
-    ).select(*df.columns)
+    cols = df.columns
+    others = [c for c in cols if c not in keys and c != order_col]
+    best = "max(struct(" + ", ".join(f"`{c}`" for c in [order_col, *others]) + ")) AS _best"
+    picked = {c: f"`{c}`" for c in keys}
+    picked.update({c: f"_best.`{c}` AS `{c}`" for c in [order_col, *others]})
+    return df.groupBy(*keys).agg(F.expr(best)).selectExpr(*[picked[c] for c in cols])
 
 
 def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:
@@ -36,31 +39,46 @@ def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:
 
     Names and codes are trimmed before any result is derived from them.
     """
-    def trim(c: str):
-        return F.trim(F.col(c))
-
-    return bronze.select(
-        F.col("match_id"),
-        trim("tournament_name").alias("tournament_name"),
-        F.col("match_date"),
-        trim("stage_name").alias("stage_name"),
-        trim("stadium_name").alias("stadium_name"),
-        trim("city_name").alias("city_name"),
-        trim("country_name").alias("country_name"),
-        trim("home_team_name").alias("home_team"),
-        trim("home_team_code").alias("home_team_code"),
-        trim("away_team_name").alias("away_team"),
-        trim("away_team_code").alias("away_team_code"),
-        F.col("home_team_score").alias("home_goals"),
-        F.col("away_team_score").alias("away_goals"),
-        F.col("extra_time"),
-        F.col("penalty_shootout"),
-        F.coalesce(F.col("home_team_score_penalties"), F.lit(0)).alias("home_penalties"),
-        F.coalesce(F.col("away_team_score_penalties"), F.lit(0)).alias("away_penalties"),
-        F.col("_ingestion_timestamp"),
-        F.col("_batch_id"),
-        F.col("_row_hash"),
-    ).withColumn("_silver_processed_at", F.lit(now).cast("timestamp"))
+    return bronze.selectExpr(
+        "match_id",
+        "trim(tournament_name) AS tournament_name",
+        "match_date",
+        "trim(stage_name) AS stage_name",
+        "trim(stadium_name) AS stadium_name",
+        "trim(city_name) AS city_name",
+        "trim(country_name) AS country_name",
+        "trim(home_team_name) AS home_team",
+        "trim(home_team_code) AS home_team_code",
+        "trim(away_team_name) AS away_team",
+        "trim(away_team_code) AS away_team_code",
+        "home_team_score AS home_goals",
+        "away_team_score AS away_goals",
+        "extra_time",
+        "penalty_shootout",
+        "coalesce(home_team_score_penalties, 0) AS home_penalties",
+        "coalesce(away_team_score_penalties, 0) AS away_penalties",
+        "_ingestion_timestamp",
+        "_batch_id",
+        "_row_hash",
+        f"{timestamp_sql(now)} AS _silver_processed_at",
+    )
+
+
+RESULT_SQL = {
+    "winner": (
+        "CASE WHEN penalty_shootout = 1 AND home_penalties > away_penalties THEN home_team "
+        "WHEN penalty_shootout = 1 AND away_penalties > home_penalties THEN away_team "
+        "WHEN home_goals > away_goals THEN home_team "
+        "WHEN away_goals > home_goals THEN away_team ELSE 'Draw' END"
+    ),
+    "match_outcome": (
+        "CASE WHEN home_goals > away_goals THEN 'home_win' WHEN away_goals > home_goals THEN 'away_win' "
+        "ELSE 'draw' END"
+    ),
+    "goal_difference": "abs(home_goals - away_goals)",
+    "decided_by_penalties": "penalty_shootout = 1",
+    "total_goals": "home_goals + away_goals",
+}
 
 
 def derive_results(matches: DataFrame) -> DataFrame:
@@ -69,29 +87,11 @@ def derive_results(matches: DataFrame) -> DataFrame:
     winner counts a shoot-out; match_outcome is by goals only, so a shoot-out is a draw
     there. Null goals give ``Draw`` and ``draw``.
     """
-    hg, ag = F.col("home_goals"), F.col("away_goals")
-    hp, ap = F.col("home_penalties"), F.col("away_penalties")
-    shootout = F.col("penalty_shootout") == 1
-    winner = (
-        F.when(shootout & (hp > ap), F.col("home_team"))
-        .when(shootout & (ap > hp), F.col("away_team"))
-        .when(hg > ag, F.col("home_team"))
-        .when(ag > hg, F.col("away_team"))
-        .otherwise(F.lit("Draw"))
-    )
-    outcome = F.when(hg > ag, F.lit("home_win")).when(ag > hg, F.lit("away_win")).otherwise(F.lit("draw"))
-    return matches.withColumns(
-        {
-            "winner": winner,
-            "match_outcome": outcome,
-            "goal_difference": F.abs(hg - ag),
-            "decided_by_penalties": shootout,
-            "total_goals": hg + ag,
-        }
-    ).select(*SILVER_COLUMNS)
+    exprs = [f"{RESULT_SQL[c]} AS {c}" if c in RESULT_SQL else c for c in SILVER_COLUMNS]
+    return matches.selectExpr(*exprs)
 
 
 def silver_matches(bronze: DataFrame, now: datetime) -> DataFrame:
     """Bronze rows to the conformed match table: latest row per match_id, trimmed, with results."""
-    latest = keep_latest(bronze.filter(F.col("match_id").isNotNull()), ["match_id"], "key_id")
+    latest = keep_latest(bronze.filter("match_id IS NOT NULL"), ["match_id"], "key_id")
     return derive_results(conform_matches(latest, now))

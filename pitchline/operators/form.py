@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.labels import flag
-from pitchline.functions.numeric import ratio_half_up
-from pitchline.operators.sequence import day_segment, prefix_totals, trailing_pairs
+from pitchline.functions.numeric import pct_sql, ratio_sql
+from pitchline.operators.sequence import day_segment_sql, prefix_totals, trailing_pairs
 
 FORM_COLUMNS = (
     "team", "team_code", "match_id", "match_date", "result", "goals_scored", "goals_conceded",
@@ -30,66 +29,63 @@ _BASE = (
     "team", "team_code", "match_id", "match_date", "result", "goals_scored", "goals_conceded", "is_home",
 )
 
-
-def points_of(result_col: str = "result"):
-    r = F.col(result_col)
-    return F.when(r == "W", 3).when(r == "D", 1).otherwise(0)
+POINTS_SQL = "CAST(CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS INT)"
 
 
 def match_sequence(team_matches: DataFrame) -> DataFrame:
-    """Add ``team_match_number`` (1-based position per team in date, id order)."""
-    seg = team_matches.withColumn("_seg", day_segment(F.col("match_date")))
+    """Add ``team_match_number`` (1-based position per team in date, id order).
+
+    Each team is split into calendar-day segments, so a team that plays a large
+    share of all matches is numbered by many tasks, not one.
+    """
+    seg = team_matches.selectExpr("*", f"{day_segment_sql('match_date')} AS _seg")
     numbered = prefix_totals(
         seg,
         keys=["team"],
         segment="_seg",
-        order=[F.col("match_id"), F.col("is_home").desc()],
-        values={"team_match_number": F.lit(1).cast("long")},
+        order=["match_id", "is_home DESC"],
+        values={"team_match_number": "CAST(1 AS BIGINT)"},
         inclusive=True,
     )
-    return numbered.drop("_seg").withColumn("team_match_number", F.col("team_match_number").cast("int"))
+    cols = [c for c in numbered.columns if c not in ("_seg", "team_match_number")]
+    return numbered.selectExpr(*cols, "CAST(team_match_number AS INT) AS team_match_number")
 
 
 def team_form(team_matches: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
     """Each team's form going into every match, one row per team-match row."""
     widest = max(windows)
     short = min(windows)
-    base = team_matches.select(*_BASE).withColumn("points", points_of().cast("int"))
+    base = team_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points")
     numbered = match_sequence(base)
     carry = ["result", "points", "goals_scored", "goals_conceded", "match_date"]
     pairs = trailing_pairs(numbered, keys=["team"], position="team_match_number", width=widest, carry=carry)
 
-    lag = F.col("_lag")
     aggs = []
     for n in windows:
-        inside = lag <= n
+        inside = f"_lag <= {n}"
         aggs += [
-            F.count(F.when(inside, F.lit(1))).alias(f"form_{n}_matches"),
-            F.sum(F.when(inside, flag(F.col("_p_result") == "W"))).cast("long").alias(f"form_{n}_wins"),
-            F.sum(F.when(inside, flag(F.col("_p_result") == "D"))).cast("long").alias(f"form_{n}_draws"),
-            F.sum(F.when(inside, flag(F.col("_p_result") == "L"))).cast("long").alias(f"form_{n}_losses"),
-            F.sum(F.when(inside, F.col("_p_points"))).cast("long").alias(f"form_{n}_points"),
-            F.sum(F.when(inside, F.col("_p_goals_scored"))).cast("long").alias(f"form_{n}_goals_scored"),
-            F.sum(F.when(inside, F.col("_p_goals_conceded"))).cast("long").alias(f"form_{n}_goals_conceded"),
+            f"count(CASE WHEN {inside} THEN 1 END) AS form_{n}_matches",
+            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'W' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_wins",
+            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'D' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_draws",
+            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'L' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_losses",
+            f"CAST(sum(CASE WHEN {inside} THEN _p_points END) AS BIGINT) AS form_{n}_points",
+            f"CAST(sum(CASE WHEN {inside} THEN _p_goals_scored END) AS BIGINT) AS form_{n}_goals_scored",
+            f"CAST(sum(CASE WHEN {inside} THEN _p_goals_conceded END) AS BIGINT) AS form_{n}_goals_conceded",
         ]
     aggs += [
-        F.max(F.when(lag == 1, F.col("_p_result"))).alias("prev_result"),
-        F.max(F.when(lag == 1, F.col("_p_match_date"))).alias("_prev_date"),
+        "max(CASE WHEN _lag = 1 THEN _p_result END) AS prev_result",
+        "max(CASE WHEN _lag = 1 THEN _p_match_date END) AS _prev_date",
     ]
-    grouped = pairs.groupBy(*numbered.columns, "_block").agg(*aggs)
+    grouped = pairs.groupBy(*numbered.columns, "_block").agg(*[F.expr(a) for a in aggs])
 
     derived = {
-        "days_since_last_match": F.datediff(F.col("match_date"), F.col("_prev_date")).cast("int"),
+        "days_since_last_match": "CAST(datediff(match_date, _prev_date) AS INT)",
+        f"form_{short}_avg_goals_scored": ratio_sql(f"form_{short}_goals_scored", f"form_{short}_matches", 2),
+        f"form_{short}_avg_goals_conceded": ratio_sql(f"form_{short}_goals_conceded", f"form_{short}_matches", 2),
     }
     for n in windows:
-        derived[f"form_{n}_win_rate"] = ratio_half_up(F.col(f"form_{n}_wins"), F.col(f"form_{n}_matches"), 1, 100)
-    derived[f"form_{short}_avg_goals_scored"] = ratio_half_up(
-        F.col(f"form_{short}_goals_scored"), F.col(f"form_{short}_matches"), 2
-    )
-    derived[f"form_{short}_avg_goals_conceded"] = ratio_half_up(
-        F.col(f"form_{short}_goals_conceded"), F.col(f"form_{short}_matches"), 2
-    )
-    out = grouped.withColumns(derived)
-    if tuple(windows) == (5, 10):
-        return out.select(*FORM_COLUMNS)
-    return out.drop("_block", "_prev_date")
+        derived[f"form_{n}_win_rate"] = pct_sql(f"form_{n}_wins", f"form_{n}_matches")
+    present = [c for c in grouped.columns if c not in ("_block", "_prev_date")]
+    out_cols = list(FORM_COLUMNS) if tuple(windows) == (5, 10) else present + [c for c in derived if c not in present]
+    exprs = [f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in out_cols]
+    return grouped.selectExpr(*exprs)

@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import timestamp_sql
 from pitchline.sources.readers import CORRUPT_COLUMN
 
 NULL_TOKEN = "~"
 
 
-def row_hash(cols: Sequence[str], null_safe: bool = True) -> Column:
+def row_hash_sql(cols: Sequence[str], null_safe: bool = True) -> str:
     """MD5 (32 lowercase hex characters) over the given columns in order (P2).
 
     With ``null_safe`` every value is written as ``<length>:<text>`` and a null as
@@ -21,13 +22,15 @@ def row_hash(cols: Sequence[str], null_safe: bool = True) -> Column:
     included, and moving a null changes the hash. ``null_safe=False`` gives the
     plain pipe-joined form, in which nulls are skipped.
     """
+    texts = [f"CAST(`{c}` AS STRING)" for c in cols]
     if not null_safe:
-        return F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
-    parts = []
-    for c in cols:
-        text = F.col(c).cast("string")
-        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit(NULL_TOKEN)))
-    return F.md5(F.concat_ws("|", *parts))
+        return f"md5(concat_ws('|', {', '.join(texts)}))"
+    parts = [f"coalesce(concat(CAST(length({t}) AS STRING), ':', {t}), '{NULL_TOKEN}')" for t in texts]
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
+
+
+def row_hash(cols: Sequence[str], null_safe: bool = True) -> Column:
+    return F.expr(row_hash_sql(cols, null_safe))
 
 
 def add_lineage(df: DataFrame, batch_id: str, now: datetime, source_file: Column | str | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def add_lineage(df: DataFrame, batch_id: str, now: datetime, source_file: Column
         source = source_file
     return df.withColumns(
         {
-            "_ingestion_timestamp": F.lit(now).cast("timestamp"),
+            "_ingestion_timestamp": F.expr(timestamp_sql(now)),
             "_source_file": source,
             "_batch_id": F.lit(batch_id),
         }
@@ -49,9 +52,8 @@ def add_lineage(df: DataFrame, batch_id: str, now: datetime, source_file: Column
 
 def quarantine_reason(key: str = "match_id") -> Column:
     """'unreadable' for rows that failed to parse, 'null_match_id' for keyless rows, else null."""
-    return (
-        F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.lit("unreadable"))
-        .when(F.col(key).isNull(), F.lit(f"null_{key}"))
+    return F.expr(
+        f"CASE WHEN {CORRUPT_COLUMN} IS NOT NULL THEN 'unreadable' WHEN `{key}` IS NULL THEN 'null_{key}' END"
     )
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.labels import era_of, stage_category
-from pitchline.functions.numeric import ratio_half_up, tenths_of
+from pitchline.functions.labels import era_sql, quote, stage_category_sql
+from pitchline.functions.numeric import pct_sql, ratio_sql, tenths_sql
 from pitchline.operators.ranking import global_rank, top_k
-from pitchline.operators.sequence import day_segment, prefix_totals
+from pitchline.operators.sequence import day_segment_sql, prefix_totals
 
 PERFORMANCE_COLUMNS = (
     "team", "team_code", "total_matches", "total_wins", "total_draws", "total_losses", "win_rate",
@@ -24,159 +26,152 @@ FEATURE_COLUMNS = (
 )
 
 
-def _pct(num, den):
-    return ratio_half_up(num, den, 1, 100)
+def _agg(df: DataFrame, keys: Sequence[str], aggs: Sequence[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 def team_performance(team_matches: DataFrame) -> DataFrame:
     """Career record per (team, team_code) (A1)."""
-    r = F.col("result")
-    home = F.col("is_home")
-    agg = team_matches.groupBy("team", "team_code").agg(
-        F.count(F.lit(1)).alias("total_matches"),
-        F.count_if(r == "W").alias("total_wins"),
-        F.count_if(r == "D").alias("total_draws"),
-        F.count_if(r == "L").alias("total_losses"),
-        F.sum(F.coalesce(F.col("goals_scored"), F.lit(0))).cast("long").alias("total_goals_scored"),
-        F.sum(F.coalesce(F.col("goals_conceded"), F.lit(0))).cast("long").alias("total_goals_conceded"),
-        F.count_if(home).alias("home_matches"),
-        F.count_if(home & (r == "W")).alias("home_wins"),
-        F.count_if(~home).alias("away_matches"),
-        F.count_if(~home & (r == "W")).alias("away_wins"),
+    agg = _agg(
+        team_matches,
+        ["team", "team_code"],
+        [
+            "count(1) AS total_matches",
+            "count_if(result = 'W') AS total_wins",
+            "count_if(result = 'D') AS total_draws",
+            "count_if(result = 'L') AS total_losses",
+            "CAST(sum(coalesce(goals_scored, 0)) AS BIGINT) AS total_goals_scored",
+            "CAST(sum(coalesce(goals_conceded, 0)) AS BIGINT) AS total_goals_conceded",
+            "count_if(is_home) AS home_matches",
+            "count_if(is_home AND result = 'W') AS home_wins",
+            "count_if(NOT is_home) AS away_matches",
+            "count_if(NOT is_home AND result = 'W') AS away_wins",
+        ],
     )
-    return agg.withColumns(
-        {
-            "win_rate": _pct(F.col("total_wins"), F.col("total_matches")),
-            "goal_difference": F.col("total_goals_scored") - F.col("total_goals_conceded"),
-        }
-    ).select(*PERFORMANCE_COLUMNS)
+    derived = {
+        "win_rate": pct_sql("total_wins", "total_matches"),
+        "goal_difference": "total_goals_scored - total_goals_conceded",
+    }
+    return agg.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else c for c in PERFORMANCE_COLUMNS])
 
 
 def tournament_summary(matches: DataFrame) -> DataFrame:
     """Per tournament totals (A2)."""
-    tg = F.col("total_goals")
-    agg = matches.groupBy("tournament_name").agg(
-        F.count(F.lit(1)).alias("total_matches"),
-        F.sum(tg).cast("long").alias("total_goals"),
-        F.count(tg).alias("_goal_rows"),
-        F.max(tg).alias("max_goals_in_match"),
-        F.count_if(F.col("match_outcome") == "draw").alias("total_draws"),
-        F.sum("penalty_shootout").cast("long").alias("penalty_shootouts"),
-        F.sum("extra_time").cast("long").alias("extra_time_matches"),
-        F.min("match_date").alias("start_date"),
-        F.max("match_date").alias("end_date"),
+    agg = _agg(
+        matches,
+        ["tournament_name"],
+        [
+            "count(1) AS total_matches",
+            "CAST(sum(total_goals) AS BIGINT) AS total_goals",
+            "count(total_goals) AS _goal_rows",
+            "max(total_goals) AS max_goals_in_match",
+            "count_if(match_outcome = 'draw') AS total_draws",
+            "CAST(sum(penalty_shootout) AS BIGINT) AS penalty_shootouts",
+            "CAST(sum(extra_time) AS BIGINT) AS extra_time_matches",
+            "min(match_date) AS start_date",
+            "max(match_date) AS end_date",
+        ],
     )
-    return agg.select(
-        "tournament_name",
-        "total_matches",
-        "total_goals",
-        ratio_half_up(F.col("total_goals"), F.col("_goal_rows"), 2).alias("avg_goals_per_match"),
-        "max_goals_in_match",
-        "total_draws",
-        "penalty_shootouts",
-        "extra_time_matches",
-        "start_date",
-        "end_date",
-        _pct(F.col("total_draws"), F.col("total_matches")).alias("draw_rate"),
+    return agg.selectExpr(
+        "tournament_name", "total_matches", "total_goals",
+        f"{ratio_sql('total_goals', '_goal_rows', 2)} AS avg_goals_per_match",
+        "max_goals_in_match", "total_draws", "penalty_shootouts", "extra_time_matches", "start_date", "end_date",
+        f"{pct_sql('total_draws', 'total_matches')} AS draw_rate",
     )
 
 
+PAIR_SQL = (
+    "least(home_team, away_team) AS team_1",
+    "greatest(home_team, away_team) AS team_2",
+    "CASE WHEN home_team = least(home_team, away_team) THEN home_goals ELSE away_goals END AS _t1_goals",
+    "CASE WHEN home_team = least(home_team, away_team) THEN away_goals ELSE home_goals END AS _t2_goals",
+)
+
+
 def with_pair(matches: DataFrame) -> DataFrame:
     """Add the unordered pair (team_1 <= team_2) and each team's goals in that order (P13)."""
-    home, away = F.col("home_team"), F.col("away_team")
-    t1 = F.least(home, away)
-    first_is_home = home == t1
-    return matches.withColumns(
-        {
-            "team_1": t1,
-            "team_2": F.greatest(home, away),
-            "_t1_goals": F.when(first_is_home, F.col("home_goals")).otherwise(F.col("away_goals")),
-            "_t2_goals": F.when(first_is_home, F.col("away_goals")).otherwise(F.col("home_goals")),
-        }
-    )
+    return matches.selectExpr("*", *PAIR_SQL)
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
     """Record of every unordered team pair, wins by ``winner`` (A3)."""
-    paired = with_pair(matches)
-    w = F.col("winner")
-    return paired.groupBy("team_1", "team_2").agg(
-        F.count(F.lit(1)).alias("total_meetings"),
-        F.count_if(w == F.col("team_1")).alias("team_1_wins"),
-        F.count_if(w == F.col("team_2")).alias("team_2_wins"),
-        F.count_if(w == "Draw").alias("draws"),
-        F.sum("_t1_goals").cast("long").alias("team_1_total_goals"),
-        F.sum("_t2_goals").cast("long").alias("team_2_total_goals"),
-        F.min("match_date").alias("first_meeting"),
-        F.max("match_date").alias("last_meeting"),
-        F.count_distinct("tournament_name").alias("tournaments_faced"),
+    return _agg(
+        with_pair(matches),
+        ["team_1", "team_2"],
+        [
+            "count(1) AS total_meetings",
+            "count_if(winner = team_1) AS team_1_wins",
+            "count_if(winner = team_2) AS team_2_wins",
+            "count_if(winner = 'Draw') AS draws",
+            "CAST(sum(_t1_goals) AS BIGINT) AS team_1_total_goals",
+            "CAST(sum(_t2_goals) AS BIGINT) AS team_2_total_goals",
+            "min(match_date) AS first_meeting",
+            "max(match_date) AS last_meeting",
+            "count(DISTINCT tournament_name) AS tournaments_faced",
+        ],
     )
 
 
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Home advantage by (era, stage_name, country_name) (A4)."""
-    o = F.col("match_outcome")
-    agg = matches.withColumn("era", era_of(F.col("match_date"))).groupBy("era", "stage_name", "country_name").agg(
-        F.count(F.lit(1)).alias("total_matches"),
-        F.count_if(o == "home_win").alias("home_wins"),
-        F.count_if(o == "away_win").alias("away_wins"),
-        F.count_if(o == "draw").alias("draws"),
-        F.sum("home_goals").cast("long").alias("total_home_goals"),
-        F.sum("away_goals").cast("long").alias("total_away_goals"),
-        F.avg("home_goals").alias("avg_home_goals"),
-        F.avg("away_goals").alias("avg_away_goals"),
+    agg = _agg(
+        matches.selectExpr("*", f"{era_sql('match_date')} AS era"),
+        ["era", "stage_name", "country_name"],
+        [
+            "count(1) AS total_matches",
+            "count_if(match_outcome = 'home_win') AS home_wins",
+            "count_if(match_outcome = 'away_win') AS away_wins",
+            "count_if(match_outcome = 'draw') AS draws",
+            "CAST(sum(home_goals) AS BIGINT) AS total_home_goals",
+            "CAST(sum(away_goals) AS BIGINT) AS total_away_goals",
+            "avg(home_goals) AS avg_home_goals",
+            "avg(away_goals) AS avg_away_goals",
+        ],
     )
-    tm = F.col("total_matches")
-    return agg.withColumns(
-        {
-            "home_win_rate": _pct(F.col("home_wins"), tm),
-            "away_win_rate": _pct(F.col("away_wins"), tm),
-            "draw_rate": _pct(F.col("draws"), tm),
-            "home_advantage_index": _pct(F.col("home_wins") - F.col("away_wins"), tm),
-        }
+    return agg.selectExpr(
+        "*",
+        f"{pct_sql('home_wins', 'total_matches')} AS home_win_rate",
+        f"{pct_sql('away_wins', 'total_matches')} AS away_win_rate",
+        f"{pct_sql('draws', 'total_matches')} AS draw_rate",
+        f"{pct_sql('home_wins - away_wins', 'total_matches')} AS home_advantage_index",
     )
 
 
 def home_advantage_by_era(advantage: DataFrame) -> DataFrame:
     """Home and away win percentages per era, re-aggregated from ``home_advantage`` (A5)."""
-    agg = advantage.groupBy("era").agg(
-        F.sum("total_matches").cast("long").alias("matches"),
-        F.sum("home_wins").alias("_hw"),
-        F.sum("away_wins").alias("_aw"),
+    agg = _agg(
+        advantage,
+        ["era"],
+        ["CAST(sum(total_matches) AS BIGINT) AS matches", "sum(home_wins) AS _hw", "sum(away_wins) AS _aw"],
     )
-    return agg.select(
-        "era",
-        "matches",
-        _pct(F.col("_hw"), F.col("matches")).alias("home_win_pct"),
-        _pct(F.col("_aw"), F.col("matches")).alias("away_win_pct"),
+    return agg.selectExpr(
+        "era", "matches",
+        f"{pct_sql('_hw', 'matches')} AS home_win_pct",
+        f"{pct_sql('_aw', 'matches')} AS away_win_pct",
     )
 
 
 def stage_performance(team_matches: DataFrame) -> DataFrame:
     """Each team's record per stage category (A6)."""
-    r = F.col("result")
-    agg = (
-        team_matches.withColumn("stage_category", stage_category(F.col("stage_name")))
-        .groupBy("team", "team_code", "stage_category")
-        .agg(
-            F.count(F.lit(1)).alias("matches_played"),
-            F.count_if(r == "W").alias("wins"),
-            F.count_if(r == "D").alias("draws"),
-            F.count_if(r == "L").alias("losses"),
-            F.sum("goals_scored").cast("long").alias("goals_scored"),
-            F.sum("goals_conceded").cast("long").alias("goals_conceded"),
-            F.count_distinct("tournament_name").alias("tournaments_at_stage"),
-        )
+    agg = _agg(
+        team_matches.selectExpr("*", f"{stage_category_sql('stage_name')} AS stage_category"),
+        ["team", "team_code", "stage_category"],
+        [
+            "count(1) AS matches_played",
+            "count_if(result = 'W') AS wins",
+            "count_if(result = 'D') AS draws",
+            "count_if(result = 'L') AS losses",
+            "CAST(sum(goals_scored) AS BIGINT) AS goals_scored",
+            "CAST(sum(goals_conceded) AS BIGINT) AS goals_conceded",
+            "count(DISTINCT tournament_name) AS tournaments_at_stage",
+        ],
     )
-    mp = F.col("matches_played")
-    return agg.select(
+    return agg.selectExpr(
         "team", "team_code", "stage_category", "matches_played", "wins", "draws", "losses",
-        "goals_scored", "goals_conceded",
-        (F.col("wins") * 3 + F.col("draws")).alias("points"),
-        "tournaments_at_stage",
-        _pct(F.col("wins"), mp).alias("win_rate"),
-        ratio_half_up(F.col("goals_scored"), mp, 2).alias("goals_per_match"),
-        ratio_half_up(F.col("goals_conceded"), mp, 2).alias("goals_conceded_per_match"),
+        "goals_scored", "goals_conceded", "wins * 3 + draws AS points", "tournaments_at_stage",
+        f"{pct_sql('wins', 'matches_played')} AS win_rate",
+        f"{ratio_sql('goals_scored', 'matches_played', 2)} AS goals_per_match",
+        f"{ratio_sql('goals_conceded', 'matches_played', 2)} AS goals_conceded_per_match",
     )
 
 
@@ -185,141 +180,138 @@ KNOCKOUT_STAGES = ("quarter_final", "semi_final", "final")
 
 def knockout_specialists(stages: DataFrame, min_matches: int = 5, k: int = 10) -> DataFrame:
     """Top k teams by win rate over qualifying quarter-final, semi-final and final rows (A7)."""
-    agg = (
-        stages.filter(F.col("stage_category").isin(*KNOCKOUT_STAGES) & (F.col("matches_played") >= min_matches))
-        .groupBy("team")
-        .agg(
-            F.sum("matches_played").cast("long").alias("knockout_matches"),
-            F.sum("wins").cast("long").alias("knockout_wins"),
-        )
-        .withColumn("knockout_win_rate", _pct(F.col("knockout_wins"), F.col("knockout_matches")))
+    kept = stages.filter(
+        f"stage_category IN ({', '.join(quote(s) for s in KNOCKOUT_STAGES)}) AND matches_played >= {min_matches}"
     )
-    order = [F.col("knockout_win_rate").desc_nulls_last(), F.col("knockout_matches").desc(), F.col("team").asc()]
-    ranked = top_k(agg, order, k, position="position")
-    return ranked.select(
-        F.col("position").cast("int"), "team", "knockout_matches", "knockout_wins", "knockout_win_rate"
+    agg = _agg(
+        kept,
+        ["team"],
+        ["CAST(sum(matches_played) AS BIGINT) AS knockout_matches", "CAST(sum(wins) AS BIGINT) AS knockout_wins"],
+    ).selectExpr("*", f"{pct_sql('knockout_wins', 'knockout_matches')} AS knockout_win_rate")
+    order = ["knockout_win_rate DESC NULLS LAST", "knockout_matches DESC", "team ASC"]
+    return top_k(agg, order, k, position="position").selectExpr(
+        "CAST(position AS INT) AS position", "team", "knockout_matches", "knockout_wins", "knockout_win_rate"
     )
 
 
-def gap_bucket(gap) -> F.Column:
-    return (
-        F.when(gap <= 5, "0-5%")
-        .when(gap <= 10, "5-10%")
-        .when(gap <= 20, "10-20%")
-        .when(gap <= 30, "20-30%")
-        .when(gap.isNotNull(), "30%+")
-    )
+GAP_BUCKET_SQL = (
+    "CASE WHEN win_rate_gap <= 5 THEN '0-5%' WHEN win_rate_gap <= 10 THEN '5-10%' "
+    "WHEN win_rate_gap <= 20 THEN '10-20%' WHEN win_rate_gap <= 30 THEN '20-30%' "
+    "WHEN win_rate_gap IS NOT NULL THEN '30%+' END"
+)
 
 
 def upset_analysis(matches: DataFrame, performance: DataFrame) -> DataFrame:
-    """Favourite and underdog by career win rate, gap bucket and upset flag per match (J2)."""
-    rates = performance.select("team", "team_code", "win_rate")
-    h = rates.select(F.col("team").alias("_h_team"), F.col("team_code").alias("_h_code"), F.col("win_rate").alias("home_win_rate"))
-    a = rates.select(F.col("team").alias("_a_team"), F.col("team_code").alias("_a_code"), F.col("win_rate").alias("away_win_rate"))
+    """Favourite and underdog by career win rate, gap bucket and upset flag per match (J2).
+
+    The rates side has one row per (team, team_code), bounded by the number of
+    teams; adaptive execution broadcasts it when its measured size allows.
+    """
+    h = performance.selectExpr("team AS _h_team", "team_code AS _h_code", "win_rate AS home_win_rate")
+    a = performance.selectExpr("team AS _a_team", "team_code AS _a_code", "win_rate AS away_win_rate")
     m = matches.select("match_id", "home_team", "home_team_code", "away_team", "away_team_code", "winner", "match_date")
-    j = m.join(
-        h, m["home_team"].eqNullSafe(h["_h_team"]) & m["home_team_code"].eqNullSafe(h["_h_code"]), "left"
-    ).join(a, m["away_team"].eqNullSafe(a["_a_team"]) & m["away_team_code"].eqNullSafe(a["_a_code"]), "left")
-    hr, ar = F.col("home_win_rate"), F.col("away_win_rate")
-    home_fav = hr >= ar
-    favorite = F.when(home_fav, F.col("home_team")).otherwise(F.col("away_team"))
-    underdog = F.when(home_fav, F.col("away_team")).otherwise(F.col("home_team"))
-    gap = F.abs(tenths_of(hr) - tenths_of(ar)).cast("double") / F.lit(10.0)
-    out = j.select(
+    j = m.join(h, F.expr("home_team <=> _h_team AND home_team_code <=> _h_code"), "left").join(
+        a, F.expr("away_team <=> _a_team AND away_team_code <=> _a_code"), "left"
+    )
+    step = j.selectExpr(
         "match_id", "home_team", "away_team", "winner", "home_win_rate", "away_win_rate",
-        favorite.alias("favorite"), underdog.alias("underdog"), gap.alias("win_rate_gap"), "match_date",
+        "CASE WHEN home_win_rate >= away_win_rate THEN home_team ELSE away_team END AS favorite",
+        "CASE WHEN home_win_rate >= away_win_rate THEN away_team ELSE home_team END AS underdog",
+        f"CAST(abs({tenths_sql('home_win_rate')} - {tenths_sql('away_win_rate')}) AS DOUBLE) / 10 AS win_rate_gap",
+        "match_date",
     )
-    return out.select(
-        "match_id", "home_team", "away_team", "winner", "home_win_rate", "away_win_rate", "favorite",
-        "underdog", "win_rate_gap",
-        F.coalesce((F.col("winner") == F.col("underdog")) & (F.col("win_rate_gap") > 0), F.lit(False)).alias("is_upset"),
-        (F.col("winner") == "Draw").alias("is_draw"),
-        gap_bucket(F.col("win_rate_gap")).alias("gap_bucket"),
-        era_of(F.col("match_date")).alias("era"),
+    return step.selectExpr(
+        "match_id", "home_team", "away_team", "winner", "home_win_rate", "away_win_rate", "favorite", "underdog",
+        "win_rate_gap",
+        "coalesce(winner = underdog AND win_rate_gap > 0, FALSE) AS is_upset",
+        "winner = 'Draw' AS is_draw",
+        f"{GAP_BUCKET_SQL} AS gap_bucket",
+        f"{era_sql('match_date')} AS era",
     )
 
 
 def upset_summary(upsets: DataFrame) -> DataFrame:
     """Upset counts and rates per gap bucket (A8)."""
-    agg = upsets.groupBy("gap_bucket").agg(
-        F.count(F.lit(1)).alias("total_matches"), F.count_if(F.col("is_upset")).alias("upsets")
-    )
-    return agg.withColumn("upset_rate_pct", _pct(F.col("upsets"), F.col("total_matches")))
+    agg = _agg(upsets, ["gap_bucket"], ["count(1) AS total_matches", "count_if(is_upset) AS upsets"])
+    return agg.selectExpr("*", f"{pct_sql('upsets', 'total_matches')} AS upset_rate_pct")
 
 
 def era_trends(matches: DataFrame) -> DataFrame:
     """Per-decade trends (A9); ``distinct_teams`` counts home teams only."""
-    o = F.col("match_outcome")
-    gd = F.col("goal_difference")
-    tg = F.col("total_goals")
-    agg = matches.withColumn("era", era_of(F.col("match_date"))).groupBy("era").agg(
-        F.count(F.lit(1)).alias("total_matches"),
-        F.count_distinct("tournament_name").alias("tournaments"),
-        F.sum(tg).cast("long").alias("total_goals"),
-        F.count(tg).alias("_goal_rows"),
-        F.max(tg).alias("max_goals_in_match"),
-        F.count_if(o == "home_win").alias("home_wins"),
-        F.count_if(o == "away_win").alias("away_wins"),
-        F.count_if(o == "draw").alias("draws"),
-        F.sum("extra_time").cast("long").alias("extra_time_matches"),
-        F.sum("penalty_shootout").cast("long").alias("penalty_shootouts"),
-        F.count_if(gd <= 1).alias("close_matches"),
-        F.count_if(gd >= 4).alias("blowouts"),
-        F.count_distinct("home_team").alias("distinct_teams"),
+    agg = _agg(
+        matches.selectExpr("*", f"{era_sql('match_date')} AS era"),
+        ["era"],
+        [
+            "count(1) AS total_matches",
+            "count(DISTINCT tournament_name) AS tournaments",
+            "CAST(sum(total_goals) AS BIGINT) AS total_goals",
+            "count(total_goals) AS _goal_rows",
+            "max(total_goals) AS max_goals_in_match",
+            "count_if(match_outcome = 'home_win') AS home_wins",
+            "count_if(match_outcome = 'away_win') AS away_wins",
+            "count_if(match_outcome = 'draw') AS draws",
+            "CAST(sum(extra_time) AS BIGINT) AS extra_time_matches",
+            "CAST(sum(penalty_shootout) AS BIGINT) AS penalty_shootouts",
+            "count_if(goal_difference <= 1) AS close_matches",
+            "count_if(goal_difference >= 4) AS blowouts",
+            "count(DISTINCT home_team) AS distinct_teams",
+        ],
     )
-    tm = F.col("total_matches")
-    return agg.select(
+    return agg.selectExpr(
         "era", "total_matches", "tournaments", "total_goals",
-        ratio_half_up(F.col("total_goals"), F.col("_goal_rows"), 2).alias("avg_goals_per_match"),
+        f"{ratio_sql('total_goals', '_goal_rows', 2)} AS avg_goals_per_match",
         "max_goals_in_match", "home_wins", "away_wins", "draws", "extra_time_matches", "penalty_shootouts",
         "close_matches", "blowouts", "distinct_teams",
-        _pct(F.col("home_wins"), tm).alias("home_win_rate"),
-        _pct(F.col("draws"), tm).alias("draw_rate"),
-        _pct(F.col("penalty_shootouts"), tm).alias("penalty_rate"),
-        _pct(F.col("close_matches"), tm).alias("close_match_rate"),
-        _pct(F.col("blowouts"), tm).alias("blowout_rate"),
+        f"{pct_sql('home_wins', 'total_matches')} AS home_win_rate",
+        f"{pct_sql('draws', 'total_matches')} AS draw_rate",
+        f"{pct_sql('penalty_shootouts', 'total_matches')} AS penalty_rate",
+        f"{pct_sql('close_matches', 'total_matches')} AS close_match_rate",
+        f"{pct_sql('blowouts', 'total_matches')} AS blowout_rate",
     )
 
 
 def team_rankings(performance: DataFrame, min_matches: int = 5) -> DataFrame:
     """Teams with enough matches ranked by win rate and goals, ties sharing a rank (W8)."""
-    kept = performance.filter(F.col("total_matches") >= min_matches)
+    kept = performance.filter(f"total_matches >= {min_matches}")
     ranked = global_rank(kept, "win_rate", "win_rate_rank", descending=True, dense=False)
     return global_rank(ranked, "total_goals_scored", "goals_rank", descending=True, dense=False)
 
 
 def tournament_dashboard(summary: DataFrame, eras: DataFrame) -> DataFrame:
     """Tournament rows with their decade's home-win and close-match rates (J4)."""
-    s = summary.withColumn("era", era_of(F.col("start_date")))
-    e = eras.select(
-        F.col("era").alias("_era"),
-        F.col("home_win_rate").alias("era_home_win_rate"),
-        F.col("close_match_rate").alias("era_close_match_rate"),
-    )
-    return s.join(e, s["era"] == e["_era"], "left").drop("_era")
+    s = summary.selectExpr("*", f"{era_sql('start_date')} AS era")
+    e = eras.selectExpr("era AS _era", "home_win_rate AS era_home_win_rate", "close_match_rate AS era_close_match_rate")
+    return s.join(e, F.expr("era = _era"), "left").drop("_era")
 
 
 def recent_form(form: DataFrame, team: str, k: int = 10) -> DataFrame:
     """One team's latest k pre-match form rows, newest first (O3)."""
-    order = [F.col("match_date").desc_nulls_last(), F.col("match_id").desc()]
-    return form.filter(F.col("team") == F.lit(team)).orderBy(*order).limit(k)
+    return top_k(form.filter(f"team = {quote(team)}"), ["match_date DESC NULLS LAST", "match_id DESC"], k)
 
 
 def _side_features(form: DataFrame) -> DataFrame:
     """Both sides' form rows of each match in one row, via one aggregation by match_id."""
-    feats = F.struct(
-        F.col("result").alias("result"),
-        F.col("form_5_win_rate").alias("f5"),
-        F.col("form_10_win_rate").alias("f10"),
-        F.col("form_5_avg_goals_scored").alias("g5"),
-        F.col("days_since_last_match").alias("rest"),
+    feats = (
+        "named_struct('result', result, 'f5', form_5_win_rate, 'f10', form_10_win_rate, "
+        "'g5', form_5_avg_goals_scored, 'rest', days_since_last_match)"
     )
-    return form.groupBy("match_id").agg(
-        F.max(F.when(F.col("is_home"), feats)).alias("_home"),
-        F.max(F.when(~F.col("is_home"), feats)).alias("_away"),
+    return _agg(
+        form,
+        ["match_id"],
+        [f"max(CASE WHEN is_home THEN {feats} END) AS _home", f"max(CASE WHEN NOT is_home THEN {feats} END) AS _away"],
     )
 
 
+_FEATURE_SELECT = (
+    "match_id", "match_date", "tournament_name", "stage_name", "home_team", "away_team", "home_goals",
+    "away_goals", "_home.result AS home_result", "_home.f5 AS home_form_5_win_rate",
+    "_home.f10 AS home_form_10_win_rate", "_home.g5 AS home_form_5_avg_goals", "_home.rest AS home_days_rest",
+    "_away.f5 AS away_form_5_win_rate", "_away.f10 AS away_form_10_win_rate", "_away.g5 AS away_form_5_avg_goals",
+    "_away.rest AS away_days_rest", "CAST(total_meetings AS BIGINT) AS total_meetings",
+    "CAST(h2h_team1_wins AS BIGINT) AS h2h_team1_wins", "CAST(h2h_team2_wins AS BIGINT) AS h2h_team2_wins",
+)
+
+
 def match_features(matches: DataFrame, form: DataFrame, h2h: DataFrame) -> DataFrame:
     """Model feature row per match: both sides' form and rest plus the pair's full head-to-head (J3).
 
@@ -327,58 +319,42 @@ def match_features(matches: DataFrame, form: DataFrame, h2h: DataFrame) -> DataF
     """
     sides = _side_features(form)
     m = with_pair(matches)
-    h = h2h.select(
-        F.col("team_1").alias("_h1"), F.col("team_2").alias("_h2"), "total_meetings",
-        F.col("team_1_wins").alias("h2h_team1_wins"), F.col("team_2_wins").alias("h2h_team2_wins"),
-    )
-    j = m.join(sides, "match_id", "left")
-    j = j.join(h, j["team_1"].eqNullSafe(h["_h1"]) & j["team_2"].eqNullSafe(h["_h2"]), "left")
-    return _feature_select(j)
-
-
-def _feature_select(j: DataFrame) -> DataFrame:
-    return j.select(
-        "match_id", "match_date", "tournament_name", "stage_name", "home_team", "away_team", "home_goals",
-        "away_goals",
-        F.col("_home.result").alias("home_result"),
-        F.col("_home.f5").alias("home_form_5_win_rate"),
-        F.col("_home.f10").alias("home_form_10_win_rate"),
-        F.col("_home.g5").alias("home_form_5_avg_goals"),
-        F.col("_home.rest").alias("home_days_rest"),
-        F.col("_away.f5").alias("away_form_5_win_rate"),
-        F.col("_away.f10").alias("away_form_10_win_rate"),
-        F.col("_away.g5").alias("away_form_5_avg_goals"),
-        F.col("_away.rest").alias("away_days_rest"),
-        F.col("total_meetings").cast("long"),
-        F.col("h2h_team1_wins").cast("long"),
-        F.col("h2h_team2_wins").cast("long"),
+    h = h2h.selectExpr(
+        "team_1 AS _h1", "team_2 AS _h2", "total_meetings",
+        "team_1_wins AS h2h_team1_wins", "team_2_wins AS h2h_team2_wins",
     )
+    j = m.join(sides, "match_id", "left").join(h, F.expr("team_1 <=> _h1 AND team_2 <=> _h2"), "left")
+    return j.selectExpr(*_FEATURE_SELECT)
 
 
 def prior_meetings(matches: DataFrame) -> DataFrame:
     """Per match, the pair's meetings and wins strictly before it in (match_date, match_id) order.
 
     Null-dated matches neither count as earlier meetings nor get any (all 0).
+    Pairs are split into calendar-day segments, so a frequent pairing is spread
+    over many tasks.
     """
-    m = with_pair(matches.select("match_id", "match_date", "home_team", "away_team", "home_goals", "away_goals", "winner"))
-    dated = F.col("match_date").isNotNull()
-    m = m.withColumn("_seg", day_segment(F.col("match_date")))
+    m = matches.selectExpr(
+        "match_id", "match_date", "winner",
+        "least(home_team, away_team) AS team_1", "greatest(home_team, away_team) AS team_2",
+        f"{day_segment_sql('match_date')} AS _seg",
+    )
+    dated = "match_date IS NOT NULL"
     totals = prefix_totals(
         m,
         keys=["team_1", "team_2"],
         segment="_seg",
-        order=[F.col("match_id")],
+        order=["match_id"],
         values={
-            "total_meetings": F.when(dated, F.lit(1)).otherwise(F.lit(0)).cast("long"),
-            "h2h_team1_wins": F.when(dated & (F.col("winner") == F.col("team_1")), 1).otherwise(0).cast("long"),
-            "h2h_team2_wins": F.when(dated & (F.col("winner") == F.col("team_2")), 1).otherwise(0).cast("long"),
+            "total_meetings": f"CAST(CASE WHEN {dated} THEN 1 ELSE 0 END AS BIGINT)",
+            "h2h_team1_wins": f"CAST(CASE WHEN {dated} AND winner = team_1 THEN 1 ELSE 0 END AS BIGINT)",
+            "h2h_team2_wins": f"CAST(CASE WHEN {dated} AND winner = team_2 THEN 1 ELSE 0 END AS BIGINT)",
         },
         inclusive=False,
     )
-    zero = F.lit(0).cast("long")
-    return totals.select(
+    return totals.selectExpr(
         "match_id",
-        *[F.when(dated, F.col(c)).otherwise(zero).alias(c) for c in ("total_meetings", "h2h_team1_wins", "h2h_team2_wins")],
+        *[f"CASE WHEN {dated} THEN {c} ELSE CAST(0 AS BIGINT) END AS {c}" for c in ("total_meetings", "h2h_team1_wins", "h2h_team2_wins")],
     )
 
 
@@ -387,4 +363,4 @@ def point_in_time_features(matches: DataFrame, form: DataFrame) -> DataFrame:
     sides = _side_features(form)
     prior = prior_meetings(matches)
     j = matches.join(sides, "match_id", "left").join(prior, "match_id", "left")
-    return _feature_select(j)
+    return j.selectExpr(*_FEATURE_SELECT)

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 TEAM_MATCH_COLUMNS = (
     "match_id", "team", "team_code", "opponent", "goals_scored", "goals_conceded", "is_home",
@@ -20,43 +19,42 @@ TEAM_MATCH_COLUMNS = (
 
 def unfold_sides(
     df: DataFrame,
-    home: Mapping[str, Column],
-    away: Mapping[str, Column],
+    home: Mapping[str, str],
+    away: Mapping[str, str],
     shared: Sequence[str],
 ) -> DataFrame:
     """One output row per side: ``shared`` columns plus the side's named columns.
 
-    ``home`` and ``away`` map the same output names to per-side expressions.
+    ``home`` and ``away`` map the same output names to per-side SQL expressions.
     """
     if list(home) != list(away):
         raise ValueError("home and away must define the same columns in the same order")
-    home_struct = F.struct(*[expr.alias(name) for name, expr in home.items()])
-    away_struct = F.struct(*[expr.alias(name) for name, expr in away.items()])
-    return df.select(*shared, F.inline(F.array(home_struct, away_struct)))
+
+    def side(spec: Mapping[str, str]) -> str:
+        return "named_struct(" + ", ".join(f"'{name}', {expr}" for name, expr in spec.items()) + ")"
+
+    return df.selectExpr(*shared, f"inline(array({side(home)}, {side(away)}))")
 
 
 def team_match_log(matches: DataFrame) -> DataFrame:
     """Each conformed match from both teams' perspectives, with W/D/L from ``match_outcome``."""
-    outcome = F.col("match_outcome")
-    home_result = F.when(outcome == "home_win", "W").when(outcome == "away_win", "L").otherwise("D")
-    away_result = F.when(outcome == "home_win", "L").when(outcome == "away_win", "W").otherwise("D")
     home = {
-        "team": F.col("home_team"),
-        "team_code": F.col("home_team_code"),
-        "opponent": F.col("away_team"),
-        "goals_scored": F.col("home_goals"),
-        "goals_conceded": F.col("away_goals"),
-        "is_home": F.lit(True),
-        "result": home_result,
+        "team": "home_team",
+        "team_code": "home_team_code",
+        "opponent": "away_team",
+        "goals_scored": "home_goals",
+        "goals_conceded": "away_goals",
+        "is_home": "TRUE",
+        "result": "CASE match_outcome WHEN 'home_win' THEN 'W' WHEN 'away_win' THEN 'L' ELSE 'D' END",
     }
     away = {
-        "team": F.col("away_team"),
-        "team_code": F.col("away_team_code"),
-        "opponent": F.col("home_team"),
-        "goals_scored": F.col("away_goals"),
-        "goals_conceded": F.col("home_goals"),
-        "is_home": F.lit(False),
-        "result": away_result,
+        "team": "away_team",
+        "team_code": "away_team_code",
+        "opponent": "home_team",
+        "goals_scored": "away_goals",
+        "goals_conceded": "home_goals",
+        "is_home": "FALSE",
+        "result": "CASE match_outcome WHEN 'home_win' THEN 'L' WHEN 'away_win' THEN 'W' ELSE 'D' END",
     }
     shared = ["match_id", "match_date", "tournament_name", "stage_name", "extra_time", "penalty_shootout"]
     return unfold_sides(matches, home, away, shared).select(*TEAM_MATCH_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,18 +20,16 @@ def global_rank(df: DataFrame, value: str, name: str, descending: bool = True, d
     ``dense`` gives 1, 2, 2, 3; otherwise equal values share a rank and the next
     rank skips (1, 2, 2, 4).
     """
-    counts = df.groupBy(F.col(value).alias("_rank_value")).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col("_rank_value").desc_nulls_last() if descending else F.col("_rank_value").asc_nulls_last()
-    w = Window.orderBy(order)
+    counts = df.groupBy(F.expr(f"`{value}` AS _rank_value")).agg(F.expr("count(1) AS _n"))
+    order = f"_rank_value {'DESC' if descending else 'ASC'} NULLS LAST"
     if dense:
-        ranks = counts.select("_rank_value", F.dense_rank().over(w).alias(name))
+        rank = f"dense_rank() OVER (ORDER BY {order})"
     else:
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        ranks = counts.select(
-            "_rank_value", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(name)
-        )
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "left")
-    return joined.drop("_rank_value").withColumn(name, F.col(name).cast("int"))
+        rank = f"coalesce(sum(_n) OVER (ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1"
+    ranks = counts.selectExpr("_rank_value", f"CAST({rank} AS INT) AS `{name}`")
+    cols = df.columns
+    joined = df.join(ranks, F.expr(f"`{value}` <=> _rank_value"), "left")
+    return joined.selectExpr(*[f"`{c}`" for c in cols], f"`{name}`")
 
 
 def rank_and_flag(
@@ -39,12 +37,23 @@ def rank_and_flag(
 ) -> DataFrame:
     """Dense global rank plus a ``Yes`` / ``No`` flag on every rank-1 row."""
     ranked = global_rank(df, value, rank_name, descending=descending, dense=True)
-    return ranked.withColumn(flag_name, F.when(F.col(rank_name) == 1, F.lit("Yes")).otherwise(F.lit("No")))
+    return ranked.selectExpr("*", f"CASE WHEN `{rank_name}` = 1 THEN 'Yes' ELSE 'No' END AS `{flag_name}`")
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str | None = None) -> DataFrame:
-    """The first k rows in ``order`` (a distributed take-ordered), optionally numbered 1..k."""
-    head = df.orderBy(*order).limit(k)
+def sort_key(item: str) -> Column:
+    """A sort Column from an order item such as ``match_date DESC NULLS LAST``."""
+    words = item.split()
+    col = F.col(words[0])
+    desc = len(words) > 1 and words[1].upper() == "DESC"
+    nulls = words[-1].upper() if len(words) > 2 and words[-2].upper() == "NULLS" else None
+    if desc:
+        return col.desc_nulls_first() if nulls == "FIRST" else col.desc_nulls_last()
+    return col.asc_nulls_last() if nulls == "LAST" else col.asc_nulls_first()
+
+
+def top_k(df: DataFrame, order: Sequence[str], k: int, position: str | None = None) -> DataFrame:
+    """The first k rows in ``order`` (order items; a distributed take-ordered), optionally numbered."""
+    head = df.orderBy(*[sort_key(o) for o in order]).limit(k)
     if position is None:
         return head
-    return head.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+    return head.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS `{position}`")

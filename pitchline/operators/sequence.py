@@ -20,64 +20,56 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NULL_SEGMENT = -(2**62)
 
 
-def day_segment(date_col: Column) -> Column:
+def day_segment_sql(date_expr: str) -> str:
     """Segment key of a date: days since 1970-01-01, a null date ordered first."""
-    return F.coalesce(F.unix_date(date_col).cast("long"), F.lit(NULL_SEGMENT))
+    return f"coalesce(CAST(unix_date({date_expr}) AS BIGINT), {NULL_SEGMENT})"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _cols(names: Sequence[str]) -> str:
+    return ", ".join(f"`{n}`" for n in names)
 
 
 def prefix_totals(
     df: DataFrame,
     keys: Sequence[str],
     segment: str,
-    order: Sequence[Column],
-    values: Mapping[str, Column],
+    order: Sequence[str],
+    values: Mapping[str, str],
     inclusive: bool,
 ) -> DataFrame:
-    """Add running totals of ``values`` per key in (segment, order) order.
+    """Add running totals of ``values`` (SQL expressions) per key in (segment, order) order.
 
     ``inclusive`` counts the row itself; otherwise only earlier rows count. The
-    order columns must make rows unique within (key, segment). Totals of no rows
-    are 0.
+    order items (SQL text) must make rows unique within (key, segment). Totals of
+    no rows are 0.
     """
     names = list(values)
-    tmp = {n: f"_v_{n}" for n in names}
-    base = df.withColumns({tmp[n]: values[n] for n in names})
-
-    seg_totals = base.groupBy(*keys, segment).agg(*[F.sum(tmp[n]).alias(tmp[n]) for n in names])
-    before_segment = (
-        Window.partitionBy(*keys).orderBy(F.col(segment)).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = seg_totals.select(
-        *keys,
-        segment,
-        *[F.coalesce(F.sum(tmp[n]).over(before_segment), F.lit(0)).alias(f"_o_{n}") for n in names],
+    cols = df.columns
+    base = df.selectExpr("*", *[f"{values[n]} AS _v_{n}" for n in names])
+
+    seg_totals = base.groupBy(*keys, segment).agg(*[F.expr(f"sum(_v_{n}) AS _v_{n}") for n in names])
+    before = f"PARTITION BY {_cols(keys)} ORDER BY `{segment}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = seg_totals.selectExpr(
+        *[f"`{k}` AS `_o_{k}`" for k in keys],
+        f"`{segment}` AS _o_segment",
+        *[f"coalesce(sum(_v_{n}) OVER ({before}), 0) AS _o_{n}" for n in names],
     )
 
-    upper = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    ranked = base.withColumns(
-        {f"_w_{n}": F.coalesce(F.sum(tmp[n]).over(within), F.lit(0)) for n in names}
-    )
-    joined = ranked.join(offsets, _null_safe(ranked, offsets, [*keys, segment]), "inner")
-    out = joined.select(
-        *[ranked[c] for c in df.columns],
-        *[(ranked[f"_w_{n}"] + offsets[f"_o_{n}"]).alias(n) for n in names],
+    upper = "CURRENT ROW" if inclusive else "1 PRECEDING"
+    within = (
+        f"PARTITION BY {_cols([*keys, segment])} ORDER BY {', '.join(order)} "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {upper}"
     )
-    return out
+    ranked = base.selectExpr("*", *[f"coalesce(sum(_v_{n}) OVER ({within}), 0) AS _w_{n}" for n in names])
+    cond = " AND ".join([f"`{k}` <=> `_o_{k}`" for k in keys] + [f"`{segment}` <=> _o_segment"])
+    joined = ranked.join(offsets, F.expr(cond), "inner")
+    return joined.selectExpr(*[f"`{c}`" for c in cols], *[f"_w_{n} + _o_{n} AS `{n}`" for n in names])
 
 
 def trailing_pairs(
@@ -90,31 +82,25 @@ def trailing_pairs(
     """Left-join every row to the rows 1..``width`` positions before it within its key.
 
     ``position`` numbers rows from 1 per key. Output: every column of ``df``, plus
-    ``_lag`` (1..width, null when the row has no predecessor) and each ``carry``
-    column of the predecessor as ``_p_<name>``. Group by the input columns and
-    ``_block`` to aggregate per row without another shuffle.
+    ``_block``, ``_lag`` (1..width, null when the row has no predecessor) and each
+    ``carry`` column of the predecessor as ``_p_<name>``. Group by the input
+    columns and ``_block`` to aggregate per row without another shuffle.
     """
-    block = ((F.col(position) - 1) - (F.col(position) - 1) % width) / width
-    targets = df.withColumn("_block", block.cast("long"))
-    providers = df.select(
-        *[F.col(k).alias(f"_pk_{k}") for k in keys],
-        F.col(position).alias("_p_pos"),
-        *[F.col(c).alias(f"_p_{c}") for c in carry],
-        F.explode(F.array(block.cast("long"), block.cast("long") + 1)).alias("_p_block"),
+    block = f"CAST((`{position}` - 1) div {width} AS BIGINT)"
+    targets = df.selectExpr("*", f"{block} AS _block")
+    providers = df.selectExpr(
+        *[f"`{k}` AS `_pk_{k}`" for k in keys],
+        f"`{position}` AS _p_pos",
+        *[f"`{c}` AS `_p_{c}`" for c in carry],
+        f"explode(array({block}, {block} + 1)) AS _p_block",
     )
-    cond = None
-    for k in keys:
-        e = targets[k].eqNullSafe(providers[f"_pk_{k}"])
-        cond = e if cond is None else cond & e
-    cond = (
-        cond
-        & (targets["_block"] == providers["_p_block"])
-        & (providers["_p_pos"] < targets[position])
-        & (providers["_p_pos"] >= targets[position] - width)
+    cond = " AND ".join(
+        [f"`{k}` <=> `_pk_{k}`" for k in keys]
+        + ["_block = _p_block", f"_p_pos < `{position}`", f"_p_pos >= `{position}` - {width}"]
     )
-    joined = targets.join(providers, cond, "left")
-    return joined.select(
-        *[targets[c] for c in targets.columns],
-        (targets[position] - providers["_p_pos"]).alias("_lag"),
-        *[providers[f"_p_{c}"] for c in carry],
+    joined = targets.join(providers, F.expr(cond), "left")
+    return joined.selectExpr(
+        *[f"`{c}`" for c in targets.columns],
+        f"`{position}` - _p_pos AS _lag",
+        *[f"`_p_{c}`" for c in carry],
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from pitchline.functions.labels import digits_to_int
+from pitchline.functions.labels import digits_to_int_sql
 from pitchline.sources.layouts import MINUTE_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -66,17 +65,22 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
-def _typed(raw: DataFrame, field: StructField) -> tuple[Column, Column | None]:
-    """The typed value of one layout column and, when the cast can fail, a failure test."""
-    if field.name not in raw.columns:
-        return F.lit(None).cast(field.dataType).alias(field.name), None
-    src = F.col(field.name)
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _typed_sql(raw_types: dict[str, str], field: StructField) -> tuple[str, str | None]:
+    """SQL of the typed value of one layout column and, when the cast can fail, a failure test."""
+    target = field.dataType.simpleString()
+    if field.name not in raw_types:
+        return f"CAST(NULL AS {target})", None
+    src = _ident(field.name)
     if field.name in MINUTE_COLUMNS and isinstance(field.dataType, IntegerType):
-        return digits_to_int(src).alias(field.name), None
-    if raw.schema[field.name].dataType == field.dataType:
-        return src.alias(field.name), None
-    typed = src.try_cast(field.dataType)
-    return typed.alias(field.name), src.isNotNull() & typed.isNull()
+        return digits_to_int_sql(src), None
+    if raw_types[field.name] == target:
+        return src, None
+    typed = f"try_cast({src} AS {target})"
+    return typed, f"({src} IS NOT NULL AND {typed} IS NULL)"
 
 
 def bind_layout(raw: DataFrame, layout: StructType, keep_corrupt: bool = False) -> DataFrame:
@@ -86,26 +90,25 @@ def bind_layout(raw: DataFrame, layout: StructType, keep_corrupt: bool = False)
     take the value of trimmed digit text and null otherwise. With ``keep_corrupt``,
     ``_corrupt_record`` holds the raw row as JSON text when a value cannot be read
     under the layout (or the reader's own raw text for malformed CSV lines).
+    The whole projection is handed to Spark as one list of SQL expressions.
     """
-    typed_cols = []
+    raw_types = dict(raw.dtypes)
+    exprs = []
     failures = []
     for field in layout.fields:
-        value, failed = _typed(raw, field)
-        typed_cols.append(value)
+        value, failed = _typed_sql(raw_types, field)
+        exprs.append(f"{value} AS {_ident(field.name)}")
         if failed is not None:
             failures.append(failed)
-    if not keep_corrupt:
-        return raw.select(*typed_cols)
-    raw_cols = [c for c in raw.columns if c != CORRUPT_COLUMN]
-    unreadable = F.lit(False)
-    for f in failures:
-        unreadable = unreadable | f
-    reader_corrupt = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in raw.columns else F.lit(None).cast("string")
-    corrupt = F.coalesce(
-        reader_corrupt,
-        F.when(unreadable, F.to_json(F.struct(*[F.col(c).cast("string") for c in raw_cols]))),
-    )
-    return raw.select(*typed_cols, corrupt.alias(CORRUPT_COLUMN))
+    if keep_corrupt:
+        raw_cols = [c for c in raw_types if c != CORRUPT_COLUMN]
+        unreadable = " OR ".join(failures) if failures else "FALSE"
+        as_json = "to_json(named_struct(" + ", ".join(
+            f"'{c}', CAST({_ident(c)} AS STRING)" for c in raw_cols
+        ) + "))"
+        reader = _ident(CORRUPT_COLUMN) if CORRUPT_COLUMN in raw_types else "CAST(NULL AS STRING)"
+        exprs.append(f"coalesce({reader}, CASE WHEN {unreadable} THEN {as_json} END) AS {CORRUPT_COLUMN}")
+    return raw.selectExpr(*exprs)
 
 
 def read_source(spark: SparkSession, path: str, layout: StructType, keep_corrupt: bool = False) -> DataFrame:
