@@ -734,3 +734,58 @@ PLAYER_SQL: dict[str, str] = {
         "penalties_by_tournament",
     ),
 }
+
+
+# ----------------------------------------------------------------------------- model data
+
+MODEL_FEATURES = (
+    "home_form_5_win_rate", "home_form_10_win_rate", "home_form_5_avg_goals", "home_days_rest",
+    "away_form_5_win_rate", "away_form_10_win_rate", "away_form_5_avg_goals", "away_days_rest",
+    "total_meetings", "h2h_team1_wins", "h2h_team2_wins",
+)
+_LABEL = "CASE home_result WHEN 'W' THEN 0 WHEN 'D' THEN 1 WHEN 'L' THEN 2 END"
+
+CTE["training"] = f"""
+SELECT match_id, match_date, {', '.join(MODEL_FEATURES)}, CAST({_LABEL} AS INTEGER) AS label,
+       CASE WHEN year(match_date) < 2014 THEN 'train' ELSE 'test' END AS split
+FROM pit_features
+WHERE match_date IS NOT NULL AND {_LABEL} IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in MODEL_FEATURES)}
+"""
+
+_PIT_CHAIN = (*_FORM_CHAIN, "paired", "prior", "pit_features")
+
+MODEL_SQL: dict[str, str] = {
+    "outcome_training_set": with_ctes("SELECT * FROM training", *_PIT_CHAIN, "training"),
+    "class_distribution": with_ctes(
+        f"""SELECT s.split, CAST(l.label AS INTEGER) AS label, CAST(coalesce(c.n, 0) AS BIGINT) AS rows,
+                  {ratio('coalesce(c.n, 0)', 'sum(coalesce(c.n, 0)) OVER (PARTITION BY s.split)', 3)} AS share
+           FROM (VALUES ('train'), ('test'), ('all')) s(split)
+           CROSS JOIN (VALUES (0), (1), (2)) l(label)
+           LEFT JOIN (SELECT split, label, count(*) AS n FROM training GROUP BY ALL
+                      UNION ALL SELECT 'all', label, count(*) FROM training GROUP BY label) c
+             ON c.split = s.split AND c.label = l.label""",
+        *_PIT_CHAIN,
+        "training",
+    ),
+    "feature_profile": with_ctes(
+        " UNION ALL ".join(
+            f"SELECT '{c}' AS feature, count(*) AS total_rows, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"min(match_date) AS min_date, max(match_date) AS max_date FROM pit_features"
+            for c in MODEL_FEATURES
+        ),
+        *_PIT_CHAIN,
+    ),
+    "target_correlation": with_ctes(
+        " UNION ALL ".join(
+            f"""SELECT '{c}' AS feature,
+                       CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND y IS NOT NULL) >= 2
+                                 AND var_samp(CASE WHEN y IS NOT NULL THEN CAST({c} AS DOUBLE) END) > 0
+                                 AND var_samp(CASE WHEN {c} IS NOT NULL THEN y END) > 0
+                            THEN corr(CAST({c} AS DOUBLE), y) END AS correlation,
+                       count(*) FILTER (WHERE {c} IS NOT NULL AND y IS NOT NULL) AS pairs
+                FROM (SELECT *, CAST({_LABEL} AS DOUBLE) AS y FROM pit_features WHERE match_date IS NOT NULL) f"""
+            for c in MODEL_FEATURES
+        ),
+        *_PIT_CHAIN,
+    ),
+}
