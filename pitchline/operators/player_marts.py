@@ -114,7 +114,7 @@ def top_scorers(goals_by_tournament: DataFrame, n: int = 10) -> DataFrame:
         "tournament_id",
         F.col("rank").cast("int"),
         "player_id",
-        display_name(F.col("given_name"), F.col("family_name")).alias("player_name"),
+        display_name("given_name", "family_name").alias("player_name"),
         "team_name",
         "num_goals",
         "position_code",
@@ -184,7 +184,7 @@ def player_career_summary(
         "penalty_shootout_goals", "num_penalty_kicks",
     )
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zero_filled})
-    out = out.withColumn("player_name", display_name(F.col("given_name"), F.col("family_name")))
+    out = out.withColumn("player_name", display_name("given_name", "family_name"))
     return out.select(*CAREER_COLUMNS)
 
 

@@ -395,11 +395,9 @@ def require_checks(report: DataFrame, what: str) -> None:
 
 def enrichment_coverage(df: DataFrame, name: str, col: str = "position_code") -> DataFrame:
     """Rows that received an enrichment value against all rows."""
-    from pitchline.functions.numeric import ratio_half_up
+    from pitchline.functions.numeric import pct_sql
 
-    return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count(F.col(col)).alias("rows_with_position")).select(
-        F.lit(name).alias("table_name"),
-        "total_rows",
-        "rows_with_position",
-        ratio_half_up(F.col("rows_with_position"), F.col("total_rows"), 1, 100).alias("coverage_pct"),
+    return df.agg(F.expr("count(1) AS total_rows"), F.expr(f"count({col}) AS rows_with_position")).selectExpr(
+        f"'{name}' AS table_name", "total_rows", "rows_with_position",
+        f"{pct_sql('rows_with_position', 'total_rows')} AS coverage_pct",
     )

@@ -6,12 +6,12 @@ exact hundredths, so thresholds and ranks never depend on binary rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.labels import flag
-from pitchline.functions.numeric import ratio_units
-from pitchline.operators.ranking import global_rank, rank_and_flag
+from pitchline.functions.labels import band_sql, flag_sql
+from pitchline.functions.numeric import ratio_units_sql, units_to_double_sql
+from pitchline.operators.ranking import rank_and_flag
 
 
 def distinct_events(events: DataFrame, key: str = "key_id") -> DataFrame:
@@ -21,14 +21,17 @@ def distinct_events(events: DataFrame, key: str = "key_id") -> DataFrame:
 
 def with_year(df: DataFrame) -> DataFrame:
     """``year`` of ``match_date`` (P6)."""
-    return df.withColumn("year", F.year("match_date"))
+    cols = [f"`{c}`" for c in df.columns if c != "year"]
+    return df.selectExpr(*cols, "year(match_date) AS year")
+
+
+def _flags(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+    return with_year(distinct_events(df)).selectExpr("*", *[f"{flag_sql(c)} AS {n}" for n, c in flags.items()])
 
 
 def goal_flags(goals: DataFrame) -> DataFrame:
     """Goals with year and ``is_early_goal`` (minute <= 15) (P7)."""
-    return with_year(distinct_events(goals)).withColumn(
-        "is_early_goal", flag(F.col("minute_regulation") <= 15)
-    )
+    return _flags(goals, {"is_early_goal": "minute_regulation <= 15"})
 
 
 def booking_flags(bookings: DataFrame) -> DataFrame:
@@ -36,39 +39,38 @@ def booking_flags(bookings: DataFrame) -> DataFrame:
 
     ``is_red_card`` counts straight reds and second yellows.
     """
-    red, second = F.col("red_card") == 1, F.col("second_yellow_card") == 1
-    minute = F.col("minute_regulation")
-    return with_year(distinct_events(bookings)).withColumns(
+    return _flags(
+        bookings,
         {
-            "is_yellow_card": flag(F.col("yellow_card") == 1),
-            "is_red_card": flag(red | second),
-            "is_direct_red": flag(red),
-            "is_indirect_red": flag(second),
-            "is_sending_off": flag(F.col("sending_off") == 1),
-            "is_early_booking": flag(minute <= 30),
-            "is_late_booking": flag(minute >= 75),
-        }
+            "is_yellow_card": "yellow_card = 1",
+            "is_red_card": "red_card = 1 OR second_yellow_card = 1",
+            "is_direct_red": "red_card = 1",
+            "is_indirect_red": "second_yellow_card = 1",
+            "is_sending_off": "sending_off = 1",
+            "is_early_booking": "minute_regulation <= 30",
+            "is_late_booking": "minute_regulation >= 75",
+        },
     )
 
 
 def substitution_flags(subs: DataFrame) -> DataFrame:
     """Substitutions with year, timing and in / out flags (P9)."""
-    minute = F.col("minute_regulation")
-    return with_year(distinct_events(subs)).withColumns(
+    return _flags(
+        subs,
         {
-            "is_early_sub": flag(minute <= 30),
-            "is_late_sub": flag(minute >= 75),
-            "is_player_in": flag(F.col("coming_on") == 1),
-            "is_player_out": flag(F.col("going_off") == 1),
-        }
+            "is_early_sub": "minute_regulation <= 30",
+            "is_late_sub": "minute_regulation >= 75",
+            "is_player_in": "coming_on = 1",
+            "is_player_out": "going_off = 1",
+        },
     )
 
 
 def penalty_flags(kicks: DataFrame) -> DataFrame:
     """Shoot-out kicks with scored / missed flags; a null outcome is a miss (P10)."""
-    scored = flag(F.col("converted") == 1)
-    return with_year(distinct_events(kicks)).withColumns(
-        {"converted_clean": scored, "is_penalty_scored": scored, "is_penalty_missed": 1 - scored}
+    scored = flag_sql("converted = 1")
+    return with_year(distinct_events(kicks)).selectExpr(
+        "*", f"{scored} AS converted_clean", f"{scored} AS is_penalty_scored", f"1 - {scored} AS is_penalty_missed"
     )
 
 
@@ -77,7 +79,7 @@ def penalty_flags(kicks: DataFrame) -> DataFrame:
 
 def team_goal_ranking(goal_events: DataFrame) -> DataFrame:
     """Teams by all-time goals credited, dense-ranked, leader flagged (A10)."""
-    agg = goal_events.groupBy("team_name", "team_code").agg(F.count(F.lit(1)).alias("total_goals"))
+    agg = goal_events.groupBy("team_name", "team_code").agg(F.expr("count(1) AS total_goals"))
     return rank_and_flag(agg, "total_goals", "rank", "is_top_team").select(
         "team_name", "team_code", "total_goals", "rank", "is_top_team"
     )
@@ -91,55 +93,42 @@ def top_team_per_year(goal_events: DataFrame) -> DataFrame:
     years x teams.
     """
     agg = with_year(goal_events).groupBy("year", "team_name", "team_code").agg(
-        F.count(F.lit(1)).alias("total_goals"), F.count_distinct("match_id").alias("matches_played")
+        F.expr("count(1) AS total_goals"), F.expr("count(DISTINCT match_id) AS matches_played")
     )
-    w = Window.partitionBy("year").orderBy(
-        F.col("total_goals").desc(),
-        F.col("matches_played").asc(),
-        F.col("team_name").asc_nulls_last(),
-        F.col("team_code").asc_nulls_last(),
-    )
-    return agg.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
-        F.col("year").cast("int"), "team_name", "team_code", "total_goals", "matches_played"
+    order = "total_goals DESC, matches_played ASC, team_name ASC NULLS LAST, team_code ASC NULLS LAST"
+    return agg.selectExpr("*", f"row_number() OVER (PARTITION BY year ORDER BY {order}) AS _r").filter("_r = 1").selectExpr(
+        "CAST(year AS INT) AS year", "team_name", "team_code", "total_goals", "matches_played"
     )
 
 
-def _units_to_double(units: Column) -> Column:
-    return units.cast("double") / F.lit(100.0)
+def _agg(df: DataFrame, keys: list[str], aggs: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 def _discipline_agg(flags: DataFrame, keys: list[str], split_reds: bool, dates: bool) -> DataFrame:
-    aggs = [
-        F.sum("is_yellow_card").cast("long").alias("yellow_cards"),
-        F.sum("is_red_card").cast("long").alias("red_cards"),
-    ]
+    aggs = ["CAST(sum(is_yellow_card) AS BIGINT) AS yellow_cards", "CAST(sum(is_red_card) AS BIGINT) AS red_cards"]
     if split_reds:
         aggs += [
-            F.sum("is_direct_red").cast("long").alias("direct_red_cards"),
-            F.sum("is_indirect_red").cast("long").alias("indirect_red_cards"),
+            "CAST(sum(is_direct_red) AS BIGINT) AS direct_red_cards",
+            "CAST(sum(is_indirect_red) AS BIGINT) AS indirect_red_cards",
         ]
     aggs += [
-        F.count(F.lit(1)).alias("total_fouls"),
-        F.count_distinct("match_id").alias("matches_played"),
-        F.sum("is_early_booking").cast("long").alias("early_fouls"),
-        F.sum("is_late_booking").cast("long").alias("late_fouls"),
+        "count(1) AS total_fouls",
+        "count(DISTINCT match_id) AS matches_played",
+        "CAST(sum(is_early_booking) AS BIGINT) AS early_fouls",
+        "CAST(sum(is_late_booking) AS BIGINT) AS late_fouls",
     ]
     if dates:
-        aggs += [F.min("match_date").alias("first_match_date"), F.max("match_date").alias("last_match_date")]
-    agg = flags.groupBy(*keys).agg(*aggs)
-    total = F.col("yellow_cards") + F.col("red_cards")
-    cpm = ratio_units(total, F.col("matches_played"), 2)
-    score = F.col("yellow_cards") * 100 + F.col("red_cards") * 300 + F.col("early_fouls") * 150 + cpm * 2
-    return agg.withColumns(
-        {"total_cards": total, "_cpm": cpm, "_score": score}
-    ).withColumns(
-        {
-            "cards_per_match": _units_to_double(F.col("_cpm")),
-            "aggression_score": _units_to_double(F.col("_score")),
-            "discipline_type": F.when(F.col("_score") >= 1500, "Highly Aggressive")
-            .when(F.col("_score") >= 800, "Moderate")
-            .otherwise("Disciplined Team"),
-        }
+        aggs += ["min(match_date) AS first_match_date", "max(match_date) AS last_match_date"]
+    step = _agg(flags, keys, aggs).selectExpr(
+        "*", "yellow_cards + red_cards AS total_cards",
+        f"{ratio_units_sql('yellow_cards + red_cards', 'matches_played', 2)} AS _cpm",
+    ).selectExpr("*", "yellow_cards * 100 + red_cards * 300 + early_fouls * 150 + _cpm * 2 AS _score")
+    return step.selectExpr(
+        "*",
+        f"{units_to_double_sql('_cpm')} AS cards_per_match",
+        f"{units_to_double_sql('_score')} AS aggression_score",
+        f"{band_sql('_score', [(1500, 'Highly Aggressive'), (800, 'Moderate')], 'Disciplined Team')} AS discipline_type",
     )
 
 
@@ -149,8 +138,8 @@ def team_discipline_by_year(booking_events: DataFrame) -> DataFrame:
     agg = _discipline_agg(booking_events, keys, split_reds=True, dates=True)
     ranked = rank_and_flag(agg, "_score", "rank", "is_most_aggressive_team", descending=True)
     ranked = rank_and_flag(ranked, "_score", "discipline_rank", "is_most_disciplined_team", descending=False)
-    return ranked.select(
-        "team_id", "team_name", "team_code", F.col("year").cast("int"), "yellow_cards", "red_cards",
+    return ranked.selectExpr(
+        "team_id", "team_name", "team_code", "CAST(year AS INT) AS year", "yellow_cards", "red_cards",
         "direct_red_cards", "indirect_red_cards", "total_fouls", "matches_played", "early_fouls", "late_fouls",
         "first_match_date", "last_match_date", "total_cards", "cards_per_match", "aggression_score",
         "discipline_type", "rank", "is_most_aggressive_team", "discipline_rank", "is_most_disciplined_team",
@@ -171,30 +160,34 @@ def team_discipline(booking_events: DataFrame) -> DataFrame:
 
 def team_tactics(sub_events: DataFrame) -> DataFrame:
     """Substitution habits per team and year with a tactical score and manager type (A13)."""
-    agg = sub_events.groupBy("team_id", "team_name", "team_code", "year").agg(
-        F.count(F.lit(1)).alias("total_substitutions"),
-        F.count_distinct("match_id").alias("matches_played"),
-        F.sum("is_early_sub").cast("long").alias("early_substitutions"),
-        F.sum("is_late_sub").cast("long").alias("late_substitutions"),
-        F.sum("is_player_in").cast("long").alias("players_in"),
-        F.sum("is_player_out").cast("long").alias("players_out"),
-        F.min("match_date").alias("first_match_date"),
-        F.max("match_date").alias("last_match_date"),
-    )
-    early, late = F.col("early_substitutions"), F.col("late_substitutions")
-    spm = ratio_units(F.col("total_substitutions"), F.col("matches_played"), 2)
-    agg = agg.withColumns({"_spm": spm, "_score": early * 150 + late * 100 + spm * 2}).withColumns(
-        {
-            "subs_per_match": _units_to_double(F.col("_spm")),
-            "tactical_score": _units_to_double(F.col("_score")),
-            "tactical_type": F.when(early > late, "Aggressive Manager")
-            .when(late > early, "Defensive Manager")
-            .otherwise("Balanced Strategy"),
-        }
-    )
-    ranked = rank_and_flag(agg, "_score", "rank", "is_best_tactical_team", descending=True)
-    return ranked.select(
-        "team_id", "team_name", "team_code", F.col("year").cast("int"), "total_substitutions", "matches_played",
+    agg = _agg(
+        sub_events,
+        ["team_id", "team_name", "team_code", "year"],
+        [
+            "count(1) AS total_substitutions",
+            "count(DISTINCT match_id) AS matches_played",
+            "CAST(sum(is_early_sub) AS BIGINT) AS early_substitutions",
+            "CAST(sum(is_late_sub) AS BIGINT) AS late_substitutions",
+            "CAST(sum(is_player_in) AS BIGINT) AS players_in",
+            "CAST(sum(is_player_out) AS BIGINT) AS players_out",
+            "min(match_date) AS first_match_date",
+            "max(match_date) AS last_match_date",
+        ],
+    )
+    step = agg.selectExpr("*", f"{ratio_units_sql('total_substitutions', 'matches_played', 2)} AS _spm").selectExpr(
+        "*", "early_substitutions * 150 + late_substitutions * 100 + _spm * 2 AS _score"
+    )
+    typed = step.selectExpr(
+        "*",
+        f"{units_to_double_sql('_spm')} AS subs_per_match",
+        f"{units_to_double_sql('_score')} AS tactical_score",
+        "CASE WHEN early_substitutions > late_substitutions THEN 'Aggressive Manager' "
+        "WHEN late_substitutions > early_substitutions THEN 'Defensive Manager' "
+        "ELSE 'Balanced Strategy' END AS tactical_type",
+    )
+    ranked = rank_and_flag(typed, "_score", "rank", "is_best_tactical_team", descending=True)
+    return ranked.selectExpr(
+        "team_id", "team_name", "team_code", "CAST(year AS INT) AS year", "total_substitutions", "matches_played",
         "early_substitutions", "late_substitutions", "players_in", "players_out", "first_match_date",
         "last_match_date", "subs_per_match", "tactical_score", "tactical_type", "rank", "is_best_tactical_team",
     )
@@ -202,43 +195,37 @@ def team_tactics(sub_events: DataFrame) -> DataFrame:
 
 def _penalty_agg(kick_events: DataFrame, keys: list[str], dates: bool) -> DataFrame:
     aggs = [
-        F.count(F.lit(1)).alias("total_penalties"),
-        F.sum("is_penalty_scored").cast("long").alias("penalties_scored"),
-        F.sum("is_penalty_missed").cast("long").alias("penalties_missed"),
-        F.count_distinct("match_id").alias("matches_played"),
+        "count(1) AS total_penalties",
+        "CAST(sum(is_penalty_scored) AS BIGINT) AS penalties_scored",
+        "CAST(sum(is_penalty_missed) AS BIGINT) AS penalties_missed",
+        "count(DISTINCT match_id) AS matches_played",
     ]
     if dates:
-        aggs += [F.min("match_date").alias("first_match_date"), F.max("match_date").alias("last_match_date")]
-    agg = kick_events.groupBy(*keys).agg(*aggs)
-    rate = ratio_units(F.col("penalties_scored"), F.col("total_penalties"), 2)
-    per = ratio_units(F.col("total_penalties"), F.col("matches_played"), 2)
-    return agg.withColumns({"_rate": rate, "_per": per}).withColumns(
-        {
-            "penalty_conversion_rate": _units_to_double(F.col("_rate")),
-            "penalties_per_match": _units_to_double(F.col("_per")),
-        }
+        aggs += ["min(match_date) AS first_match_date", "max(match_date) AS last_match_date"]
+    step = _agg(kick_events, keys, aggs).selectExpr(
+        "*",
+        f"{ratio_units_sql('penalties_scored', 'total_penalties', 2)} AS _rate",
+        f"{ratio_units_sql('total_penalties', 'matches_played', 2)} AS _per",
+    )
+    return step.selectExpr(
+        "*",
+        f"{units_to_double_sql('_rate')} AS penalty_conversion_rate",
+        f"{units_to_double_sql('_per')} AS penalties_per_match",
     )
 
 
 def team_penalties_by_year(kick_events: DataFrame) -> DataFrame:
     """Shoot-out finishing per team and year: clinical score, class and two ranks (A14)."""
     agg = _penalty_agg(kick_events, ["team_id", "team_name", "team_code", "year"], dates=True)
-    agg = agg.withColumns(
-        {
-            "_score": F.col("_rate") * 5 + F.col("_per") * 2,
-        }
-    ).withColumns(
-        {
-            "clinical_score": _units_to_double(F.col("_score")),
-            "clinical_type": F.when(F.col("_rate") >= 85, "Highly Clinical")
-            .when(F.col("_rate") >= 65, "Average")
-            .otherwise("Wasteful"),
-        }
+    agg = agg.selectExpr("*", "_rate * 5 + _per * 2 AS _score").selectExpr(
+        "*",
+        f"{units_to_double_sql('_score')} AS clinical_score",
+        f"{band_sql('_rate', [(85, 'Highly Clinical'), (65, 'Average')], 'Wasteful')} AS clinical_type",
     )
     ranked = rank_and_flag(agg, "_score", "rank", "is_best_clinical_team", descending=True)
     ranked = rank_and_flag(ranked, "_rate", "waste_rank", "is_most_wasteful_team", descending=False)
-    return ranked.select(
-        "team_id", "team_name", "team_code", F.col("year").cast("int"), "total_penalties", "penalties_scored",
+    return ranked.selectExpr(
+        "team_id", "team_name", "team_code", "CAST(year AS INT) AS year", "total_penalties", "penalties_scored",
         "penalties_missed", "matches_played", "first_match_date", "last_match_date", "penalty_conversion_rate",
         "penalties_per_match", "clinical_score", "clinical_type", "rank", "is_best_clinical_team", "waste_rank",
         "is_most_wasteful_team",
@@ -253,21 +240,3 @@ def team_penalties(kick_events: DataFrame) -> DataFrame:
         "team_name", "team_code", "total_penalties", "penalties_scored", "penalties_missed", "matches_played",
         "penalty_conversion_rate", "penalties_per_match", "penalty_rank", "is_most_penalty_team",
     )
-
-
-__all__ = [
-    "booking_flags",
-    "distinct_events",
-    "global_rank",
-    "goal_flags",
-    "penalty_flags",
-    "substitution_flags",
-    "team_discipline",
-    "team_discipline_by_year",
-    "team_goal_ranking",
-    "team_penalties",
-    "team_penalties_by_year",
-    "team_tactics",
-    "top_team_per_year",
-    "with_year",
-]

@@ -789,3 +789,19 @@ MODEL_SQL: dict[str, str] = {
         *_PIT_CHAIN,
     ),
 }
+
+
+QUALITY_SQL: dict[str, str] = {
+    "duplicate_key_report": " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, total_rows, distinct_keys, total_rows - distinct_keys AS duplicate_rows,
+                   CASE WHEN total_rows = distinct_keys THEN 'PASS' ELSE 'FAIL' END AS status
+            FROM (SELECT (SELECT count(*) FROM {name}) AS total_rows,
+                         (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {name}) d) AS distinct_keys) t"""
+        for name, keys in (
+            ("matches", "match_id"), ("teams", "team_id"), ("players", "player_id"),
+            ("squads", "tournament_id, player_id"), ("player_appearances", "match_id, player_id"),
+            ("goals", "goal_id"), ("bookings", "booking_id"), ("substitutions", "substitution_id"),
+            ("penalty_kicks", "penalty_kick_id"),
+        )
+    ),
+}
