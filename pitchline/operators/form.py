@@ -51,12 +51,10 @@ def match_sequence(team_matches: DataFrame) -> DataFrame:
     return numbered.selectExpr(*cols, "CAST(team_match_number AS INT) AS team_match_number")
 
 
-def team_form(team_matches: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
-    """Each team's form going into every match, one row per team-match row."""
+def _form_from_numbered(numbered: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Trailing-window form of rows that already carry ``team_match_number`` and ``points``."""
     widest = max(windows)
     short = min(windows)
-    base = team_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points")
-    numbered = match_sequence(base)
     carry = ["result", "points", "goals_scored", "goals_conceded", "match_date"]
     pairs = trailing_pairs(numbered, keys=["team"], position="team_match_number", width=widest, carry=carry)
 
@@ -85,7 +83,42 @@ def team_form(team_matches: DataFrame, windows: Sequence[int] = (5, 10)) -> Data
     }
     for n in windows:
         derived[f"form_{n}_win_rate"] = pct_sql(f"form_{n}_wins", f"form_{n}_matches")
-    present = [c for c in grouped.columns if c not in ("_block", "_prev_date")]
-    out_cols = list(FORM_COLUMNS) if tuple(windows) == (5, 10) else present + [c for c in derived if c not in present]
-    exprs = [f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in out_cols]
-    return grouped.selectExpr(*exprs)
+    extra = [c for c in numbered.columns if c not in FORM_COLUMNS]
+    if tuple(windows) == (5, 10):
+        out_cols = list(FORM_COLUMNS) + extra
+    else:
+        present = [c for c in grouped.columns if c not in ("_block", "_prev_date")]
+        out_cols = present + [c for c in derived if c not in present]
+    return grouped.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in out_cols])
+
+
+def team_form(team_matches: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
+    """Each team's form going into every match, one row per team-match row."""
+    base = team_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points")
+    return _form_from_numbered(match_sequence(base), windows)
+
+
+def extend_team_form(existing: DataFrame, new_matches: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
+    """Form rows for newly arrived team-match rows, continuing each team's existing sequence.
+
+    Only the last ``max(windows)`` existing rows of each team are read back as
+    history; earlier rows are neither recomputed nor changed. New matches must come
+    after every existing match of their teams in (match_date, match_id) order.
+    Rows of ``existing`` for the same (team, match_id) as a new row are treated as
+    replaced, so applying the same batch twice gives the same rows.
+    """
+    widest = max(windows)
+    keys = new_matches.selectExpr("team AS _n_team", "match_id AS _n_match").distinct()
+    kept = existing.join(keys, F.expr("team <=> _n_team AND match_id = _n_match"), "left_anti")
+    last = kept.groupBy("team").agg(F.expr("max(team_match_number) AS _last")).withColumnRenamed("team", "_l_team")
+    history = (
+        kept.join(last, F.expr("team <=> _l_team"), "inner")
+        .filter(f"team_match_number > _last - {widest}")
+        .selectExpr(*_BASE, "points", "team_match_number", "FALSE AS _is_new")
+    )
+    fresh = match_sequence(new_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points"))
+    fresh = fresh.join(last, F.expr("team <=> _l_team"), "left").selectExpr(
+        *_BASE, "points", "CAST(team_match_number + coalesce(_last, 0) AS INT) AS team_match_number", "TRUE AS _is_new"
+    )
+    form = _form_from_numbered(history.unionByName(fresh), windows)
+    return form.filter("_is_new").drop("_is_new")

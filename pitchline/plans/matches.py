@@ -283,3 +283,17 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, ctx: RunContext, publis
         log.warning("gold contract failed with %d violations; marts left unchanged", len(found))
     rows = [(name, int(n)) for name, n in counts.items()]
     return GoldRefresh(spark.createDataFrame(rows, "table_name string, row_count bigint"), violations, published)
+
+
+# ----------------------------------------------------------------------------- incremental
+
+
+def refresh_team_form_table(spark: SparkSession, name: str, new_matches: DataFrame) -> DataFrame:
+    """Extend a published form table with new conformed matches; merge on (team, match_id), no deletes."""
+    from pitchline.operators.form import extend_team_form
+    from pitchline.sources.sinks import upsert
+
+    existing = spark.table(name)
+    additions = extend_team_form(existing, team_match_log(new_matches)).select(*existing.columns)
+    upsert(additions, name, ["team", "match_id"])
+    return spark.table(name)
