@@ -83,14 +83,17 @@ def _typed_sql(raw_types: dict[str, str], field: StructField) -> tuple[str, str
     return typed, f"({src} IS NOT NULL AND {typed} IS NULL)"
 
 
-def bind_layout(raw: DataFrame, layout: StructType, keep_corrupt: bool = False) -> DataFrame:
+def bind_layout(
+    raw: DataFrame, layout: StructType, keep_corrupt: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Select the layout's columns by name with the layout's types.
 
     Missing columns become typed nulls; extra columns are dropped. Minute columns
     take the value of trimmed digit text and null otherwise. With ``keep_corrupt``,
     ``_corrupt_record`` holds the raw row as JSON text when a value cannot be read
     under the layout (or the reader's own raw text for malformed CSV lines).
-    The whole projection is handed to Spark as one list of SQL expressions.
+    ``carry`` columns pass through unchanged. The whole projection is handed to
+    Spark as one list of SQL expressions.
     """
     raw_types = dict(raw.dtypes)
     exprs = []
@@ -101,14 +104,14 @@ def bind_layout(raw: DataFrame, layout: StructType, keep_corrupt: bool = False)
         if failed is not None:
             failures.append(failed)
     if keep_corrupt:
-        raw_cols = [c for c in raw_types if c != CORRUPT_COLUMN]
+        raw_cols = [c for c in raw_types if c != CORRUPT_COLUMN and c not in carry and c != "_metadata"]
         unreadable = " OR ".join(failures) if failures else "FALSE"
         as_json = "to_json(named_struct(" + ", ".join(
             f"'{c}', CAST({_ident(c)} AS STRING)" for c in raw_cols
         ) + "))"
         reader = _ident(CORRUPT_COLUMN) if CORRUPT_COLUMN in raw_types else "CAST(NULL AS STRING)"
         exprs.append(f"coalesce({reader}, CASE WHEN {unreadable} THEN {as_json} END) AS {CORRUPT_COLUMN}")
-    return raw.selectExpr(*exprs)
+    return raw.selectExpr(*exprs, *[_ident(c) for c in carry])
 
 
 def read_source(spark: SparkSession, path: str, layout: StructType, keep_corrupt: bool = False) -> DataFrame:
