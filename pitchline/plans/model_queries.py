@@ -54,7 +54,7 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """Order-independent fingerprint of a frame's rows (row count and summed row hashes)."""
-    r = rows.agg(F.expr("count(1) AS n"), F.expr(f"sum(xxhash64({', '.join(rows.columns)})) AS h")).first()
+    r = rows.agg(F.expr("count(1) AS n"), F.expr(f"sum(CAST(xxhash64({', '.join(rows.columns)}) AS DECIMAL(38, 0))) AS h")).first()
     return f"{r['n']}-{r['h']}"
 
 
