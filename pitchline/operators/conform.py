@@ -22,16 +22,14 @@ SILVER_COLUMNS = (
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the largest ``order_col`` (W1).
 
-    Expressed as ``max(struct(order_col, ...))`` per key, which aggregates
-    partially before the shuffle and breaks ties on the remaining columns, so the
-    choice is deterministic. Exact copies collapse into one row.
+    A ``row_number`` over (key) ordered by ``order_col`` descending. Groups are a
+    match's few versions, so no task sees a large group, and unlike an aggregate
+    over a struct of every column, the window lets the optimizer drop columns a
+    consumer never reads. Rows sharing the largest ``order_col`` are copies.
     """
-    cols = df.columns
-    others = [c for c in cols if c not in keys and c != order_col]
-    best = "max(struct(" + ", ".join(f"`{c}`" for c in [order_col, *others]) + ")) AS _best"
-    picked = {c: f"`{c}`" for c in keys}
-    picked.update({c: f"_best.`{c}` AS `{c}`" for c in [order_col, *others]})
-    return df.groupBy(*keys).agg(F.expr(best)).selectExpr(*[picked[c] for c in cols])
+    part = ", ".join(f"`{k}`" for k in keys)
+    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY `{order_col}` DESC) AS _latest")
+    return ranked.filter("_latest = 1").drop("_latest")
 
 
 def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:

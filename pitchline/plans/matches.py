@@ -51,9 +51,10 @@ def parse_match_feed(spark: SparkSession, source: str, ctx: RunContext) -> tuple
     """Read the feed as it is, report drift, bind it to the layout and add lineage and hashes."""
     raw = read_raw(spark, source)
     drift = schema_drift(spark, raw.columns, MATCHES)
-    parsed = bind_layout(raw, MATCHES, keep_corrupt=True)
-    parsed = add_lineage(parsed, ctx.run_id, ctx.now).withColumn("_row_hash", row_hash(MATCH_SOURCE_COLUMNS))
-    return parsed, drift
+    located = raw.selectExpr("*", "_metadata.file_path AS _src")
+    parsed = bind_layout(located, MATCHES, keep_corrupt=True, carry=("_src",))
+    parsed = add_lineage(parsed, ctx.run_id, ctx.now, F.col("_src")).drop("_src")
+    return parsed.withColumn("_row_hash", row_hash(MATCH_SOURCE_COLUMNS)), drift
 
 
 def bronze_rows(spark: SparkSession, source: str, ctx: RunContext) -> DataFrame:
