@@ -204,19 +204,18 @@ def gold_marts(silver: DataFrame) -> dict[str, DataFrame]:
 
 VIEW_SQL: dict[str, str] = {
     "match_features": """
-        SELECT h.match_id, h.match_date, h.tournament_name, h.stage_name,
-               h.team AS home_team, a.team AS away_team,
-               h.goals_scored AS home_goals, a.goals_scored AS away_goals,
-               h.result AS home_result,
+        SELECT m.match_id, m.match_date, m.tournament_name, m.stage_name, m.home_team, m.away_team,
+               m.home_goals, m.away_goals, h.result AS home_result,
                h.form_5_win_rate AS home_form_5_win_rate, h.form_10_win_rate AS home_form_10_win_rate,
                h.form_5_avg_goals_scored AS home_form_5_avg_goals, h.days_since_last_match AS home_days_rest,
                a.form_5_win_rate AS away_form_5_win_rate, a.form_10_win_rate AS away_form_10_win_rate,
                a.form_5_avg_goals_scored AS away_form_5_avg_goals, a.days_since_last_match AS away_days_rest,
                p.total_meetings, p.team_1_wins AS h2h_team1_wins, p.team_2_wins AS h2h_team2_wins
-        FROM {db}.team_form h
-        JOIN {db}.team_form a ON h.match_id = a.match_id AND h.is_home AND NOT a.is_home
+        FROM {db}.match_context m
+        LEFT JOIN {db}.team_form h ON h.match_id = m.match_id AND h.is_home
+        LEFT JOIN {db}.team_form a ON a.match_id = m.match_id AND NOT a.is_home
         LEFT JOIN {db}.head_to_head p
-          ON p.team_1 = LEAST(h.team, a.team) AND p.team_2 = GREATEST(h.team, a.team)
+          ON p.team_1 <=> LEAST(m.home_team, m.away_team) AND p.team_2 <=> GREATEST(m.home_team, m.away_team)
     """,
     "team_rankings": """
         SELECT *,
@@ -278,6 +277,10 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, ctx: RunContext, publis
                 table_comment=MART_COMMENTS[name],
                 column_comments=COLUMN_COMMENTS,
             )
+        context = silver.select(
+            "match_id", "match_date", "tournament_name", "stage_name", "home_team", "away_team", "home_goals", "away_goals"
+        )
+        replace_table(context, ctx.table("gold", "match_context"))
         publish_views(spark, ctx)
         published = True
     elif publish:
