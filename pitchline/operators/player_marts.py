@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.labels import display_name
+from pitchline.functions.labels import display_name_sql
 from pitchline.operators.team_marts import distinct_events
 
 PLAYER_KEY = ("player_id", "family_name", "given_name", "team_name")
@@ -23,42 +23,39 @@ def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
     Players hold one row per player_id; the dimension side is reduced to
     (player_id, gender) before the join.
     """
-    dim = players.select(
-        F.col("player_id").alias("_g_player_id"),
-        F.when(F.col("female") == 1, F.lit("Female")).otherwise(F.lit("Male")).alias("gender"),
+    dim = players.selectExpr(
+        "player_id AS _g_player_id", "CASE WHEN female = 1 THEN 'Female' ELSE 'Male' END AS gender"
     ).dropDuplicates(["_g_player_id"])
-    j = df.join(dim, df["player_id"] == dim["_g_player_id"], "left")
-    return j.drop("_g_player_id")
+    return df.join(dim, F.expr("player_id = _g_player_id"), "left").drop("_g_player_id")
 
 
 def squad_positions(squads: DataFrame) -> DataFrame:
     """One position per (player_id, tournament_id): the smallest position code, then name (U2)."""
-    best = F.min(F.struct(F.col("position_code"), F.col("position_name")))
-    listed = squads.filter(F.col("position_code").isNotNull())
-    return listed.groupBy("player_id", "tournament_id").agg(best.alias("_pos")).select(
-        "player_id", "tournament_id", F.col("_pos.position_name").alias("position_name"),
-        F.col("_pos.position_code").alias("position_code"),
+    return (
+        squads.filter("position_code IS NOT NULL")
+        .groupBy("player_id", "tournament_id")
+        .agg(F.expr("min(struct(position_code, position_name)) AS _pos"))
+        .selectExpr("player_id", "tournament_id", "_pos.position_name AS position_name", "_pos.position_code AS position_code")
     )
 
 
 def enrich_with_position(df: DataFrame, squads: DataFrame) -> DataFrame:
     """Squad position of (player_id, tournament_id); null when the squad lists none (J6)."""
-    pos = squad_positions(squads).select(
-        F.col("player_id").alias("_s_player_id"), F.col("tournament_id").alias("_s_tournament_id"),
-        "position_name", "position_code",
+    pos = squad_positions(squads).selectExpr(
+        "player_id AS _s_player_id", "tournament_id AS _s_tournament_id", "position_name", "position_code"
     )
-    cond = (df["player_id"] == pos["_s_player_id"]) & (df["tournament_id"] == pos["_s_tournament_id"])
+    cond = F.expr("player_id = _s_player_id AND tournament_id = _s_tournament_id")
     return df.join(pos, cond, "left").drop("_s_player_id", "_s_tournament_id")
 
 
-def _aggregate(events: DataFrame, per_tournament: bool, aggs: Sequence) -> DataFrame:
+def _aggregate(events: DataFrame, per_tournament: bool, aggs: Sequence[str]) -> DataFrame:
     keys = list(PLAYER_KEY) + (["tournament_id"] if per_tournament else [])
-    return distinct_events(events).groupBy(*keys).agg(*aggs)
+    return distinct_events(events).groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 def goals_per_player(goals: DataFrame, per_tournament: bool) -> DataFrame:
     """``num_goals`` per player key (and tournament) (A16, A17)."""
-    return _aggregate(goals, per_tournament, [F.count(F.lit(1)).alias("num_goals")])
+    return _aggregate(goals, per_tournament, ["count(1) AS num_goals"])
 
 
 def bookings_per_player(bookings: DataFrame, per_tournament: bool) -> DataFrame:
@@ -66,11 +63,7 @@ def bookings_per_player(bookings: DataFrame, per_tournament: bool) -> DataFrame:
     return _aggregate(
         bookings,
         per_tournament,
-        [
-            F.count(F.lit(1)).alias("num_bookings"),
-            F.count_if(F.col("yellow_card") == 1).alias("yellow_cards"),
-            F.count_if(F.col("red_card") == 1).alias("red_cards"),
-        ],
+        ["count(1) AS num_bookings", "count_if(yellow_card = 1) AS yellow_cards", "count_if(red_card = 1) AS red_cards"],
     )
 
 
@@ -79,10 +72,7 @@ def substitutions_per_player(subs: DataFrame, per_tournament: bool) -> DataFrame
     return _aggregate(
         subs,
         per_tournament,
-        [
-            F.sum("coming_on").cast("long").alias("times_subbed_on"),
-            F.sum("going_off").cast("long").alias("times_subbed_off"),
-        ],
+        ["CAST(sum(coming_on) AS BIGINT) AS times_subbed_on", "CAST(sum(going_off) AS BIGINT) AS times_subbed_off"],
     )
 
 
@@ -91,10 +81,7 @@ def penalties_per_player(kicks: DataFrame, per_tournament: bool) -> DataFrame:
     return _aggregate(
         kicks,
         per_tournament,
-        [
-            F.count_if(F.col("converted") == 1).alias("penalty_shootout_goals"),
-            F.count(F.lit(1)).alias("num_penalty_kicks"),
-        ],
+        ["count_if(converted = 1) AS penalty_shootout_goals", "count(1) AS num_penalty_kicks"],
     )
 
 
@@ -107,41 +94,41 @@ def enrich(df: DataFrame, players: DataFrame, squads: DataFrame | None) -> DataF
 
 
 def top_scorers(goals_by_tournament: DataFrame, n: int = 10) -> DataFrame:
-    """Top scorers per tournament with ties kept: rank by goals (1, 2, 2, 4) and keep rank <= n (W6)."""
-    w = Window.partitionBy("tournament_id").orderBy(F.col("num_goals").desc())
-    ranked = goals_by_tournament.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= n)
-    return ranked.select(
-        "tournament_id",
-        F.col("rank").cast("int"),
-        "player_id",
-        display_name("given_name", "family_name").alias("player_name"),
-        "team_name",
-        "num_goals",
-        "position_code",
+    """Top scorers per tournament with ties kept: rank by goals (1, 2, 2, 4) and keep rank <= n (W6).
+
+    A tournament's group is its scorers, bounded by its squads; the rank filter is
+    planned as a per-group limit before the window.
+    """
+    ranked = goals_by_tournament.selectExpr(
+        "*", "rank() OVER (PARTITION BY tournament_id ORDER BY num_goals DESC) AS _rank"
+    ).filter(f"_rank <= {n}")
+    return ranked.selectExpr(
+        "tournament_id", "CAST(_rank AS INT) AS rank", "player_id",
+        f"{display_name_sql('given_name', 'family_name')} AS player_name", "team_name", "num_goals", "position_code",
     )
 
 
 def latest_position(squads: DataFrame) -> DataFrame:
     """Each player's position in their greatest tournament_id; smallest position code on ties (W7)."""
-    w = Window.partitionBy("player_id").orderBy(
-        F.col("tournament_id").desc_nulls_last(),
-        F.col("position_code").asc_nulls_last(),
-        F.col("position_name").asc_nulls_last(),
-    )
+    order = "tournament_id DESC NULLS LAST, position_code ASC NULLS LAST, position_name ASC NULLS LAST"
     return (
-        squads.filter(F.col("player_id").isNotNull())
-        .select("player_id", "tournament_id", "position_name", "position_code")
-        .withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") == 1)
+        squads.filter("player_id IS NOT NULL")
+        .selectExpr(
+            "player_id", "tournament_id", "position_name", "position_code",
+            f"row_number() OVER (PARTITION BY player_id ORDER BY {order}) AS _r",
+        )
+        .filter("_r = 1")
         .drop("_r")
     )
 
 
 def _per_player_team(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sum a career aggregate to one row per (player_id, team_name) so a join never multiplies rows."""
-    return df.filter(F.col("player_id").isNotNull() & F.col("team_name").isNotNull()).groupBy(
-        "player_id", "team_name"
-    ).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    return (
+        df.filter("player_id IS NOT NULL AND team_name IS NOT NULL")
+        .groupBy("player_id", "team_name")
+        .agg(*[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in cols])
+    )
 
 
 CAREER_COLUMNS = (
@@ -170,28 +157,26 @@ def player_career_summary(
         ["career_subs_on", "career_subs_off"],
     )
     k = _per_player_team(player_kicks, ["penalty_shootout_goals", "num_penalty_kicks"])
-    pos = latest_position(squads).select(
-        F.col("player_id").alias("_l_player_id"), "position_name", "position_code"
-    )
+    pos = latest_position(squads).selectExpr("player_id AS _l_player_id", "position_name", "position_code")
     out = player_goals.withColumnRenamed("num_goals", "career_goals")
     for side in (b, s, k):
         renamed = side.withColumnRenamed("player_id", "_r_player_id").withColumnRenamed("team_name", "_r_team_name")
-        cond = (out["player_id"] == renamed["_r_player_id"]) & (out["team_name"] == renamed["_r_team_name"])
+        cond = F.expr("player_id = _r_player_id AND team_name = _r_team_name")
         out = out.join(renamed, cond, "left").drop("_r_player_id", "_r_team_name")
-    out = out.join(pos, out["player_id"] == pos["_l_player_id"], "left").drop("_l_player_id")
+    out = out.join(pos, F.expr("player_id = _l_player_id"), "left").drop("_l_player_id")
     zero_filled = (
         "career_bookings", "yellow_cards", "red_cards", "career_subs_on", "career_subs_off",
         "penalty_shootout_goals", "num_penalty_kicks",
     )
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zero_filled})
-    out = out.withColumn("player_name", display_name("given_name", "family_name"))
-    return out.select(*CAREER_COLUMNS)
+    exprs = {c: f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in zero_filled}
+    exprs["player_name"] = f"{display_name_sql('given_name', 'family_name')} AS player_name"
+    return out.selectExpr(*[exprs.get(c, f"`{c}`") for c in CAREER_COLUMNS])
 
 
 def appearance_counts(appearances: DataFrame) -> DataFrame:
     """Matches, starts and substitute appearances per (player_id, tournament_id)."""
     return distinct_events(appearances).groupBy("player_id", "tournament_id").agg(
-        F.count("match_id").alias("num_matches"),
-        F.count_if(F.col("starter") == 1).alias("starts"),
-        F.count_if(F.col("substitute") == 1).alias("sub_appearances"),
+        F.expr("count(match_id) AS num_matches"),
+        F.expr("count_if(starter = 1) AS starts"),
+        F.expr("count_if(substitute = 1) AS sub_appearances"),
     )

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchline.functions.labels import timestamp_sql
+
 PROFILE_SCHEMA = "table_name string, check_name string, observed string, status string"
 RULE_SCHEMA = "rule string, passed boolean, detail string"
 CHECK_SCHEMA = "df_name string, check string, passed boolean, detail string"
@@ -162,7 +164,7 @@ def freshness(
         return spark.createDataFrame(
             [(None, None, "no timestamp")], "newest timestamp, age_hours double, status string"
         )
-    now_lit = F.lit(now).cast("timestamp")
+    now_lit = F.expr(timestamp_sql(now))
     agg = df.agg(F.max(F.col(ts_col)).cast("timestamp").alias("newest"))
     age = (F.unix_micros(now_lit) - F.unix_micros(F.col("newest"))).cast("double") / F.lit(3.6e9)
     limit_micros = int(round(max_hours * 3600 * 1_000_000))
