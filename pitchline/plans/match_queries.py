@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import timestamp_sql
 from pitchline.operators import match_marts as mm
 from pitchline.operators.form import team_form as _team_form
 from pitchline.operators.perspectives import team_match_log as _team_match_log
@@ -77,7 +78,7 @@ def audit_rows(
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("long")
     return j.select(
         F.lit(ctx.run_id).alias("run_id"),
-        F.lit(ctx.now).cast("timestamp").alias("run_at"),
+        F.expr(timestamp_sql(ctx.now)).alias("run_at"),
         F.lit(ctx.mode).alias("mode"),
         "table_name",
         F.lit(staleness_hours).cast("double").alias("source_staleness_hours"),

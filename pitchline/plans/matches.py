@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import timestamp_sql
 from pitchline.operators import match_marts as mm
 from pitchline.operators.conform import silver_matches
 from pitchline.operators.form import team_form
@@ -256,7 +257,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, ctx: RunContext, publis
     status = enforce_freshness(fresh, ctx.environment)
     if status != "fresh":
         log.warning("silver freshness: %s", status)
-    stamp = F.lit(ctx.now).cast("timestamp")
+    stamp = F.expr(timestamp_sql(ctx.now))
     staged: dict[str, DataFrame] = {}
     for name, df in gold_marts(silver).items():
         path = ctx.folder("staging", ctx.run_id, "gold", name)
