@@ -17,6 +17,21 @@ from pitchline.operators.team_marts import distinct_events
 PLAYER_KEY = ("player_id", "family_name", "given_name", "team_name")
 
 
+def left_join_skipping_null_keys(
+    df: DataFrame, other: DataFrame, condition: str, keys: Sequence[str], added: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Left join in which rows with a null key part bypass the join.
+
+    Such rows can never match, and in a shuffle join they would all hash to one
+    task; here they only get typed nulls for the ``added`` (name, type) columns.
+    """
+    null_key = " OR ".join(f"`{k}` IS NULL" for k in keys)
+    keyed = df.filter(f"NOT ({null_key})").join(other, F.expr(condition), "left")
+    keyed = keyed.select(*df.columns, *[n for n, _ in added])
+    unkeyed = df.filter(null_key).selectExpr("*", *[f"CAST(NULL AS {t}) AS `{n}`" for n, t in added])
+    return keyed.unionByName(unkeyed)
+
+
 def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
     """``gender``: Female when the player's row has female = 1, Male for any other value, null without a row (J5).
 
@@ -26,7 +41,7 @@ def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
     dim = players.selectExpr(
         "player_id AS _g_player_id", "CASE WHEN female = 1 THEN 'Female' ELSE 'Male' END AS gender"
     ).dropDuplicates(["_g_player_id"])
-    return df.join(dim, F.expr("player_id = _g_player_id"), "left").drop("_g_player_id")
+    return left_join_skipping_null_keys(df, dim, "player_id = _g_player_id", ["player_id"], [("gender", "string")])
 
 
 def squad_positions(squads: DataFrame) -> DataFrame:
@@ -44,8 +59,13 @@ def enrich_with_position(df: DataFrame, squads: DataFrame) -> DataFrame:
     pos = squad_positions(squads).selectExpr(
         "player_id AS _s_player_id", "tournament_id AS _s_tournament_id", "position_name", "position_code"
     )
-    cond = F.expr("player_id = _s_player_id AND tournament_id = _s_tournament_id")
-    return df.join(pos, cond, "left").drop("_s_player_id", "_s_tournament_id")
+    return left_join_skipping_null_keys(
+        df,
+        pos,
+        "player_id = _s_player_id AND tournament_id = _s_tournament_id",
+        ["player_id", "tournament_id"],
+        [("position_name", "string"), ("position_code", "string")],
+    )
 
 
 def _aggregate(events: DataFrame, per_tournament: bool, aggs: Sequence[str]) -> DataFrame:
@@ -159,11 +179,17 @@ def player_career_summary(
     k = _per_player_team(player_kicks, ["penalty_shootout_goals", "num_penalty_kicks"])
     pos = latest_position(squads).selectExpr("player_id AS _l_player_id", "position_name", "position_code")
     out = player_goals.withColumnRenamed("num_goals", "career_goals")
-    for side in (b, s, k):
+    for side, cols in ((b, ("career_bookings", "yellow_cards", "red_cards")),
+                       (s, ("career_subs_on", "career_subs_off")),
+                       (k, ("penalty_shootout_goals", "num_penalty_kicks"))):
         renamed = side.withColumnRenamed("player_id", "_r_player_id").withColumnRenamed("team_name", "_r_team_name")
-        cond = F.expr("player_id = _r_player_id AND team_name = _r_team_name")
-        out = out.join(renamed, cond, "left").drop("_r_player_id", "_r_team_name")
-    out = out.join(pos, F.expr("player_id = _l_player_id"), "left").drop("_l_player_id")
+        out = left_join_skipping_null_keys(
+            out, renamed, "player_id = _r_player_id AND team_name = _r_team_name",
+            ["player_id", "team_name"], [(c, "bigint") for c in cols],
+        )
+    out = left_join_skipping_null_keys(
+        out, pos, "player_id = _l_player_id", ["player_id"], [("position_name", "string"), ("position_code", "string")]
+    )
     zero_filled = (
         "career_bookings", "yellow_cards", "red_cards", "career_subs_on", "career_subs_off",
         "penalty_shootout_goals", "num_penalty_kicks",
