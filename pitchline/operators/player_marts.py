@@ -17,19 +17,16 @@ from pitchline.operators.team_marts import distinct_events
 PLAYER_KEY = ("player_id", "family_name", "given_name", "team_name")
 
 
-def left_join_skipping_null_keys(
-    df: DataFrame, other: DataFrame, condition: str, keys: Sequence[str], added: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Left join in which rows with a null key part bypass the join.
+def bypass_null_key(df: DataFrame, key: str, build, added: Sequence[tuple[str, str]]) -> DataFrame:
+    """Run ``build`` (a chain of left joins on ``key``) only over rows whose key is set.
 
-    Such rows can never match, and in a shuffle join they would all hash to one
-    task; here they only get typed nulls for the ``added`` (name, type) columns.
+    Rows with a null key can never match; in a shuffle join they would all hash to
+    one task. They skip the joins and get typed nulls for the ``added`` (name,
+    type) columns instead.
     """
-    null_key = " OR ".join(f"`{k}` IS NULL" for k in keys)
-    keyed = df.filter(f"NOT ({null_key})").join(other, F.expr(condition), "left")
-    keyed = keyed.select(*df.columns, *[n for n, _ in added])
-    unkeyed = df.filter(null_key).selectExpr("*", *[f"CAST(NULL AS {t}) AS `{n}`" for n, t in added])
-    return keyed.unionByName(unkeyed)
+    keyed = build(df.filter(f"`{key}` IS NOT NULL"))
+    unkeyed = df.filter(f"`{key}` IS NULL").selectExpr("*", *[f"CAST(NULL AS {t}) AS `{n}`" for n, t in added])
+    return keyed.unionByName(unkeyed.select(*keyed.columns))
 
 
 def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
@@ -41,7 +38,7 @@ def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
     dim = players.selectExpr(
         "player_id AS _g_player_id", "CASE WHEN female = 1 THEN 'Female' ELSE 'Male' END AS gender"
     ).dropDuplicates(["_g_player_id"])
-    return left_join_skipping_null_keys(df, dim, "player_id = _g_player_id", ["player_id"], [("gender", "string")])
+    return df.join(dim, F.expr("player_id = _g_player_id"), "left").drop("_g_player_id")
 
 
 def squad_positions(squads: DataFrame) -> DataFrame:
@@ -59,13 +56,8 @@ def enrich_with_position(df: DataFrame, squads: DataFrame) -> DataFrame:
     pos = squad_positions(squads).selectExpr(
         "player_id AS _s_player_id", "tournament_id AS _s_tournament_id", "position_name", "position_code"
     )
-    return left_join_skipping_null_keys(
-        df,
-        pos,
-        "player_id = _s_player_id AND tournament_id = _s_tournament_id",
-        ["player_id", "tournament_id"],
-        [("position_name", "string"), ("position_code", "string")],
-    )
+    cond = F.expr("player_id = _s_player_id AND tournament_id = _s_tournament_id")
+    return df.join(pos, cond, "left").drop("_s_player_id", "_s_tournament_id")
 
 
 def _aggregate(events: DataFrame, per_tournament: bool, aggs: Sequence[str]) -> DataFrame:
@@ -106,11 +98,16 @@ def penalties_per_player(kicks: DataFrame, per_tournament: bool) -> DataFrame:
 
 
 def enrich(df: DataFrame, players: DataFrame, squads: DataFrame | None) -> DataFrame:
-    """Gender always; squad position for per-tournament aggregates."""
-    out = enrich_with_gender(df, players)
+    """Gender always; squad position for per-tournament aggregates. Rows without a player id skip the joins."""
+    added = [("gender", "string")]
     if squads is not None:
-        out = enrich_with_position(out, squads)
-    return out
+        added += [("position_name", "string"), ("position_code", "string")]
+
+    def build(rows: DataFrame) -> DataFrame:
+        out = enrich_with_gender(rows, players)
+        return enrich_with_position(out, squads) if squads is not None else out
+
+    return bypass_null_key(df, "player_id", build, added)
 
 
 def top_scorers(goals_by_tournament: DataFrame, n: int = 10) -> DataFrame:
@@ -178,18 +175,17 @@ def player_career_summary(
     )
     k = _per_player_team(player_kicks, ["penalty_shootout_goals", "num_penalty_kicks"])
     pos = latest_position(squads).selectExpr("player_id AS _l_player_id", "position_name", "position_code")
-    out = player_goals.withColumnRenamed("num_goals", "career_goals")
-    for side, cols in ((b, ("career_bookings", "yellow_cards", "red_cards")),
-                       (s, ("career_subs_on", "career_subs_off")),
-                       (k, ("penalty_shootout_goals", "num_penalty_kicks"))):
-        renamed = side.withColumnRenamed("player_id", "_r_player_id").withColumnRenamed("team_name", "_r_team_name")
-        out = left_join_skipping_null_keys(
-            out, renamed, "player_id = _r_player_id AND team_name = _r_team_name",
-            ["player_id", "team_name"], [(c, "bigint") for c in cols],
-        )
-    out = left_join_skipping_null_keys(
-        out, pos, "player_id = _l_player_id", ["player_id"], [("position_name", "string"), ("position_code", "string")]
-    )
+    def build(rows: DataFrame) -> DataFrame:
+        for side in (b, s, k):
+            renamed = side.withColumnRenamed("player_id", "_r_player_id").withColumnRenamed("team_name", "_r_team_name")
+            cond = F.expr("player_id = _r_player_id AND team_name = _r_team_name")
+            rows = rows.join(renamed, cond, "left").drop("_r_player_id", "_r_team_name")
+        return rows.join(pos, F.expr("player_id = _l_player_id"), "left").drop("_l_player_id")
+
+    added = [(c, "bigint") for c in ("career_bookings", "yellow_cards", "red_cards", "career_subs_on",
+                                     "career_subs_off", "penalty_shootout_goals", "num_penalty_kicks")]
+    added += [("position_name", "string"), ("position_code", "string")]
+    out = bypass_null_key(player_goals.withColumnRenamed("num_goals", "career_goals"), "player_id", build, added)
     zero_filled = (
         "career_bookings", "yellow_cards", "red_cards", "career_subs_on", "career_subs_off",
         "penalty_shootout_goals", "num_penalty_kicks",
