@@ -122,3 +122,48 @@ def extend_team_form(existing: DataFrame, new_matches: DataFrame, windows: Seque
     )
     form = _form_from_numbered(history.unionByName(fresh), windows)
     return form.filter("_is_new").drop("_is_new")
+
+
+STREAK_COLUMNS = (
+    "team", "longest_win_streak", "first_match_id", "last_match_id", "start_date", "end_date", "streaks",
+)
+
+
+def win_streaks(team_matches: DataFrame) -> DataFrame:
+    """Each team's longest run of consecutive wins, in the team's (match_date, match_id) order.
+
+    Gaps and islands on the skew-safe running totals: within a run of wins the
+    position minus the running win count is constant, so a run is one group of
+    (team, that difference). The longest run per team (the earliest on ties) is a
+    ``max(struct(...))`` aggregate, combined on the map side, not a per-team window.
+    ``streaks`` counts the team's winning runs.
+    """
+    base = team_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points", f"{day_segment_sql('match_date')} AS _seg")
+    totals = prefix_totals(
+        base,
+        keys=["team"],
+        segment="_seg",
+        order=["match_id", "is_home DESC"],
+        values={"_n": "CAST(1 AS BIGINT)", "_wins": "CAST(CASE WHEN result = 'W' THEN 1 ELSE 0 END AS BIGINT)"},
+        inclusive=True,
+    )
+    runs = (
+        totals.filter("result = 'W'")
+        .groupBy("team", F.expr("_n - _wins AS _island"))
+        .agg(
+            F.expr("count(1) AS _len"),
+            F.expr("min(_n) AS _start"),
+            F.expr("min_by(match_id, _n) AS _first"),
+            F.expr("max_by(match_id, _n) AS _last"),
+            F.expr("min_by(match_date, _n) AS _from"),
+            F.expr("max_by(match_date, _n) AS _to"),
+        )
+    )
+    best = runs.groupBy("team").agg(
+        F.expr("max(struct(_len, -_start AS _neg_start, _first, _last, _from, _to)) AS _best"),
+        F.expr("count(1) AS streaks"),
+    )
+    return best.selectExpr(
+        "team", "_best._len AS longest_win_streak", "_best._first AS first_match_id", "_best._last AS last_match_id",
+        "_best._from AS start_date", "_best._to AS end_date", "streaks",
+    )

@@ -247,3 +247,10 @@ def hot_team_name(spark: SparkSession, data_dir: str, team_id: str = HOT_TEAM_ID
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ten form rows of the team with id T-001."""
     return mm.recent_form(team_form(spark, data_dir), hot_team_name(spark, data_dir))
+
+
+def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's longest run of consecutive wins, with its first and last match."""
+    from pitchline.operators.form import win_streaks
+
+    return win_streaks(_log(spark, data_dir))
