@@ -6,8 +6,8 @@
 * ``upsert_match_stream`` keeps the latest version of every match in streaming
   state (``max(struct(key_id, ...))`` per match_id, update mode) and merges the
   changed matches into a conformed table that is bucketed by match_id, so a batch
-  rewrites only the buckets it touches. Team career records are recomputed for
-  the (team, code) keys a batch touches.
+  rewrites only the buckets it touches. Team career records take each batch as
+  additive deltas (new versions minus the versions they replace).
 * ``dedup_goal_stream`` flags goal events and drops repeated deliveries with a
   state entry for every key_id.
 
@@ -164,7 +164,7 @@ def upsert_match_stream(
         flat = batch.selectExpr("match_id", "_best.*")
         conformed = derive_results(conform_matches(flat, _now()))
         replaced = merge_bucketed(spark, conformed, conformed_dir, f"{staging_dir}/matches/{epoch}", buckets)
-        refresh_team_records(spark, conformed.unionByName(replaced), conformed_dir, team_dir, f"{staging_dir}/teams/{epoch}")
+        refresh_team_records(spark, conformed, replaced, team_dir, f"{staging_dir}/teams/{epoch}")
 
     return (
         latest.writeStream.outputMode("update")
@@ -175,19 +175,39 @@ def upsert_match_stream(
     )
 
 
-def refresh_team_records(spark: SparkSession, changed: DataFrame, conformed_dir: str, team_dir: str, staging: str) -> None:
-    """Recompute the career records of the (team, code) keys touched by changed matches."""
-    sides = team_match_log(changed).selectExpr("team AS _t", "team_code AS _c").distinct()
-    current = spark.read.parquet(conformed_dir).drop("_bucket")
-    log = team_match_log(current).join(sides, F.expr("team <=> _t AND team_code <=> _c"), "left_semi")
-    fresh = mm.team_performance(log)
+ADDITIVE = (
+    "total_matches", "total_wins", "total_draws", "total_losses", "total_goals_scored", "total_goals_conceded",
+    "home_matches", "home_wins", "away_matches", "away_wins",
+)
+
+
+def _contributions(matches: DataFrame, sign: int) -> DataFrame:
+    """Each (team, code)'s additive career counts from some matches, multiplied by ``sign``."""
+    counts = mm.team_performance(team_match_log(matches))
+    return counts.selectExpr("team", "team_code", *[f"{sign} * {c} AS {c}" for c in ADDITIVE])
+
+
+def refresh_team_records(spark: SparkSession, changed: DataFrame, replaced: DataFrame, team_dir: str, staging: str) -> None:
+    """Apply a batch's changes to the team career records as additive deltas.
+
+    New match versions add their counts and the versions they replace subtract
+    theirs, so a batch costs work proportional to the batch, not to the table.
+    Rates are derived again from the updated counts; a (team, code) left with no
+    matches is dropped.
+    """
+    from pitchline.functions.numeric import pct_sql
+
+    delta = _contributions(changed, 1).unionByName(_contributions(replaced, -1))
     if _exists(spark, team_dir):
-        existing = spark.read.parquet(team_dir)
-        kept = existing.join(sides, F.expr("team <=> _t AND team_code <=> _c"), "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    merged.write.mode("overwrite").parquet(staging)
+        delta = delta.unionByName(spark.read.parquet(team_dir).select("team", "team_code", *ADDITIVE))
+    totals = delta.groupBy("team", "team_code").agg(*[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in ADDITIVE])
+    records = totals.filter("total_matches > 0").selectExpr(
+        "team", "team_code", "total_matches", "total_wins", "total_draws", "total_losses",
+        f"{pct_sql('total_wins', 'total_matches')} AS win_rate",
+        "total_goals_scored", "total_goals_conceded", "total_goals_scored - total_goals_conceded AS goal_difference",
+        "home_matches", "home_wins", "away_matches", "away_wins",
+    )
+    records.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(team_dir)
 
 
