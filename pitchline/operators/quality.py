@@ -3,7 +3,7 @@
 Every check over one table is a single aggregation that yields a one-row frame;
 the rows of the report are produced from it with ``inline`` so the report stays a
 lazy DataFrame. Only a gate (``require_pass``) brings the few report rows to the
-driver.
+driver. Expressions are Spark SQL text, handed over in one call per list.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchline.functions.labels import timestamp_sql
+from pitchline.functions.labels import quote, timestamp_sql
+from pitchline.functions.numeric import pct_sql
 
 PROFILE_SCHEMA = "table_name string, check_name string, observed string, status string"
 RULE_SCHEMA = "rule string, passed boolean, detail string"
@@ -31,30 +32,27 @@ class StaleSourceError(RuntimeError):
     """The newest source row is older than the staleness limit in production."""
 
 
-def _rows(agg: DataFrame, entries: Sequence[Sequence[Column]], schema: str) -> DataFrame:
-    """Turn a one-row aggregate into report rows, one entry (a tuple of values) per row."""
+def _agg(df: DataFrame, aggs: Sequence[str]) -> DataFrame:
+    return df.agg(*[F.expr(a) for a in aggs])
+
+
+def _rows(agg: DataFrame, entries: Sequence[Sequence[str]], schema: str) -> DataFrame:
+    """Turn a one-row aggregate into report rows, one entry (a tuple of SQL values) per row."""
     fields = [(f.strip().split()[0], f.strip().split()[1]) for f in schema.split(",")]
     structs = [
-        F.struct(*[v.cast(t).alias(n) for v, (n, t) in zip(values, fields)]) for values in entries
+        "named_struct(" + ", ".join(f"'{n}', CAST({v} AS {t})" for v, (n, t) in zip(values, fields)) + ")"
+        for values in entries
     ]
-    return agg.select(F.inline(F.array(*structs)))
-
+    return agg.selectExpr(f"inline(array({', '.join(structs)}))")
 
-def _entry(*values: Column) -> tuple[Column, ...]:
-    return values
 
-
-def _text(c: Column) -> Column:
-    return c.cast("string")
+def _null_grade(nulls: str, rows: str) -> str:
+    """PASS when 0, WARN when below 5% of rows, FAIL otherwise."""
+    return f"CASE WHEN {nulls} = 0 THEN 'PASS' WHEN {nulls} * 100 < {rows} * 5 THEN 'WARN' ELSE 'FAIL' END"
 
 
-def _null_grade(nulls: Column, rows: Column) -> Column:
-    """PASS when 0, WARN when below 5% of rows, FAIL otherwise."""
-    return (
-        F.when(nulls == 0, F.lit("PASS"))
-        .when(nulls * 100 < rows * 5, F.lit("WARN"))
-        .otherwise(F.lit("FAIL"))
-    )
+def _text(expr: str) -> str:
+    return f"CAST({expr} AS STRING)"
 
 
 # ----------------------------------------------------------------------------- D1
@@ -77,30 +75,24 @@ BRONZE_CRITICAL = ("key_id", "match_id", "match_date", "home_team_name", "away_t
 
 def bronze_profile(parsed: DataFrame, table_name: str = "bronze_matches") -> DataFrame:
     """Rows, corrupt rows, duplicate keys, date range and graded nulls of the raw match feed."""
-    corrupt = (
-        F.count(F.col("_corrupt_record")) if "_corrupt_record" in parsed.columns else F.lit(0).cast("long")
-    )
-    agg = parsed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        corrupt.alias("corrupt"),
-        F.count_distinct(F.col("key_id")).alias("distinct_keys"),
-        F.min("match_date").alias("min_date"),
-        F.max("match_date").alias("max_date"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in BRONZE_CRITICAL],
+    corrupt = "count(_corrupt_record)" if "_corrupt_record" in parsed.columns else "CAST(0 AS BIGINT)"
+    agg = _agg(
+        parsed,
+        [
+            "count(1) AS rows", f"{corrupt} AS corrupt", "count(DISTINCT key_id) AS distinct_keys",
+            "min(match_date) AS min_date", "max(match_date) AS max_date",
+            *[f"count_if({c} IS NULL) AS null_{c}" for c in BRONZE_CRITICAL],
+        ],
     )
-    t = F.lit(table_name)
-    rows = F.col("rows")
-    dup = rows - F.col("distinct_keys")
+    t = quote(table_name)
     entries = [
-        _entry(t, F.lit("row_count"), _text(rows), F.lit("INFO")),
-        _entry(t, F.lit("corrupt_rows"), _text(F.col("corrupt")), F.lit("INFO")),
-        _entry(t, F.lit("duplicate_rows"), _text(dup), F.when(dup == 0, "PASS").otherwise("WARN")),
-        _entry(t, F.lit("min_date"), _text(F.col("min_date")), F.lit("INFO")),
-        _entry(t, F.lit("max_date"), _text(F.col("max_date")), F.lit("INFO")),
-    ] + [
-        _entry(t, F.lit(f"null_{c}"), _text(F.col(f"null_{c}")), _null_grade(F.col(f"null_{c}"), rows))
-        for c in BRONZE_CRITICAL
-    ]
+        (t, "'row_count'", _text("rows"), "'INFO'"),
+        (t, "'corrupt_rows'", _text("corrupt"), "'INFO'"),
+        (t, "'duplicate_rows'", _text("rows - distinct_keys"),
+         "CASE WHEN rows - distinct_keys = 0 THEN 'PASS' ELSE 'WARN' END"),
+        (t, "'min_date'", _text("min_date"), "'INFO'"),
+        (t, "'max_date'", _text("max_date"), "'INFO'"),
+    ] + [(t, f"'null_{c}'", _text(f"null_{c}"), _null_grade(f"null_{c}", "rows")) for c in BRONZE_CRITICAL]
     return _rows(agg, entries, PROFILE_SCHEMA)
 
 
@@ -112,39 +104,35 @@ SILVER_CRITICAL = ("match_id", "match_date", "home_team", "away_team", "home_goa
 
 def silver_profile(silver: DataFrame, today: date, table_name: str = "silver_matches") -> DataFrame:
     """Duplicates, graded nulls, negative and extreme goals and future dates of conformed matches."""
-    hg, ag = F.col("home_goals"), F.col("away_goals")
-    agg = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col("match_id")).alias("distinct_ids"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in SILVER_CRITICAL],
-        (F.count_if(hg < 0) + F.count_if(ag < 0)).alias("negative"),
-        (F.count_if(hg > 20) + F.count_if(ag > 20)).alias("extreme"),
-        F.count_if(F.col("match_date") > F.lit(today)).alias("future"),
-        F.min("match_date").alias("min_date"),
-        F.max("match_date").alias("max_date"),
+    agg = _agg(
+        silver,
+        [
+            "count(1) AS rows", "count(DISTINCT match_id) AS distinct_ids",
+            *[f"count_if({c} IS NULL) AS null_{c}" for c in SILVER_CRITICAL],
+            "count_if(home_goals < 0) + count_if(away_goals < 0) AS negative",
+            "count_if(home_goals > 20) + count_if(away_goals > 20) AS extreme",
+            f"count_if(match_date > DATE '{today.isoformat()}') AS future",
+            "min(match_date) AS min_date", "max(match_date) AS max_date",
+        ],
     )
-    t = F.lit(table_name)
-    rows = F.col("rows")
-    dup = rows - F.col("distinct_ids")
+    t = quote(table_name)
     entries = [
-        _entry(t, F.lit("row_count"), _text(rows), F.lit("INFO")),
-        _entry(t, F.lit("duplicate_match_ids"), _text(dup), F.when(dup == 0, "PASS").otherwise("WARN")),
-    ] + [
-        _entry(t, F.lit(f"null_{c}"), _text(F.col(f"null_{c}")), _null_grade(F.col(f"null_{c}"), rows))
-        for c in SILVER_CRITICAL
-    ] + [
-        _entry(t, F.lit("negative_goals"), _text(F.col("negative")), F.when(F.col("negative") > 0, "FAIL").otherwise("PASS")),
-        _entry(t, F.lit("extreme_goals"), _text(F.col("extreme")), F.when(F.col("extreme") > 0, "WARN").otherwise("PASS")),
-        _entry(t, F.lit("future_dates"), _text(F.col("future")), F.when(F.col("future") > 0, "FAIL").otherwise("PASS")),
-        _entry(t, F.lit("min_date"), _text(F.col("min_date")), F.lit("INFO")),
-        _entry(t, F.lit("max_date"), _text(F.col("max_date")), F.lit("INFO")),
+        (t, "'row_count'", _text("rows"), "'INFO'"),
+        (t, "'duplicate_match_ids'", _text("rows - distinct_ids"),
+         "CASE WHEN rows - distinct_ids = 0 THEN 'PASS' ELSE 'WARN' END"),
+        *[(t, f"'null_{c}'", _text(f"null_{c}"), _null_grade(f"null_{c}", "rows")) for c in SILVER_CRITICAL],
+        (t, "'negative_goals'", _text("negative"), "CASE WHEN negative > 0 THEN 'FAIL' ELSE 'PASS' END"),
+        (t, "'extreme_goals'", _text("extreme"), "CASE WHEN extreme > 0 THEN 'WARN' ELSE 'PASS' END"),
+        (t, "'future_dates'", _text("future"), "CASE WHEN future > 0 THEN 'FAIL' ELSE 'PASS' END"),
+        (t, "'min_date'", _text("min_date"), "'INFO'"),
+        (t, "'max_date'", _text("max_date"), "'INFO'"),
     ]
     return _rows(agg, entries, PROFILE_SCHEMA)
 
 
 def require_rows(profile: DataFrame) -> None:
     """Stop when a profile saw an empty input; every other finding only informs."""
-    row = profile.filter(F.col("check_name") == "row_count").select("observed").collect()
+    row = profile.filter("check_name = 'row_count'").select("observed").collect()
     if not row or int(row[0][0]) == 0:
         raise QualityGateError("input has no rows")
 
@@ -164,18 +152,14 @@ def freshness(
         return spark.createDataFrame(
             [(None, None, "no timestamp")], "newest timestamp, age_hours double, status string"
         )
-    now_lit = F.expr(timestamp_sql(now))
-    agg = df.agg(F.max(F.col(ts_col)).cast("timestamp").alias("newest"))
-    age = (F.unix_micros(now_lit) - F.unix_micros(F.col("newest"))).cast("double") / F.lit(3.6e9)
+    now_sql = timestamp_sql(now)
     limit_micros = int(round(max_hours * 3600 * 1_000_000))
-    stale = F.unix_micros(F.col("newest")) < F.unix_micros(now_lit) - F.lit(limit_micros)
-    return agg.select(
-        F.col("newest"),
-        age.alias("age_hours"),
-        F.when(F.col("newest").isNull(), F.lit("no timestamp"))
-        .when(stale, F.lit("stale"))
-        .otherwise(F.lit("fresh"))
-        .alias("status"),
+    agg = _agg(df, [f"CAST(max({ts_col}) AS TIMESTAMP) AS newest"])
+    return agg.selectExpr(
+        "newest",
+        f"CAST(unix_micros({now_sql}) - unix_micros(newest) AS DOUBLE) / 3.6e9 AS age_hours",
+        f"CASE WHEN newest IS NULL THEN 'no timestamp' "
+        f"WHEN unix_micros(newest) < unix_micros({now_sql}) - {limit_micros} THEN 'stale' ELSE 'fresh' END AS status",
     )
 
 
@@ -202,42 +186,33 @@ LINEAGE = ("_ingestion_timestamp", "_batch_id", "_row_hash")
 
 def bronze_contract(bronze: DataFrame, min_rows: int = 900, min_year: int = 1930) -> DataFrame:
     """Rules of the bronze contract, one row each with ``passed`` and a detail text."""
-    missing = [c for c in BRONZE_REQUIRED if c not in bronze.columns]
-    lineage_missing = [c for c in LINEAGE if c not in bronze.columns]
-    lineage_nulls = F.lit(0).cast("long")
-    for c in LINEAGE:
-        if c in bronze.columns:
-            lineage_nulls = lineage_nulls + F.count_if(F.col(c).isNull())
-    agg = bronze.agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_if(F.col("match_id").isNull()) if "match_id" in bronze.columns else F.lit(-1)).alias("null_ids"),
-        lineage_nulls.alias("lineage_nulls"),
-        (F.min("match_date") if "match_date" in bronze.columns else F.lit(None).cast("date")).alias("min_date"),
+    cols = set(bronze.columns)
+    missing = [c for c in BRONZE_REQUIRED if c not in cols]
+    lineage_missing = [c for c in LINEAGE if c not in cols]
+    lineage_nulls = " + ".join([f"count_if({c} IS NULL)" for c in LINEAGE if c in cols] or ["CAST(0 AS BIGINT)"])
+    agg = _agg(
+        bronze,
+        [
+            "count(1) AS rows",
+            ("count_if(match_id IS NULL)" if "match_id" in cols else "-1") + " AS null_ids",
+            f"{lineage_nulls} AS lineage_nulls",
+            ("min(match_date)" if "match_date" in cols else "CAST(NULL AS DATE)") + " AS min_date",
+        ],
+    )
+    lineage_ok = "lineage_nulls = 0" if not lineage_missing else "FALSE"
+    lineage_detail = (
+        "format_string('%d null lineage values', lineage_nulls)"
+        if not lineage_missing
+        else quote("missing: " + ", ".join(lineage_missing))
     )
-    rows, null_ids = F.col("rows"), F.col("null_ids")
-    min_date = F.col("min_date")
-    lineage_ok = F.lit(not lineage_missing) & (F.col("lineage_nulls") == 0)
-    earliest_ok = min_date.isNotNull() & (F.year(min_date) >= min_year)
     entries = [
-        _entry(F.lit("min_rows"), rows >= min_rows, F.format_string(f"%d rows, at least {min_rows} required", rows)),
-        _entry(F.lit("no_null_match_id"), null_ids == 0, F.format_string("%d rows with a null match_id", null_ids)),
-        _entry(
-            F.lit("required_columns"),
-            F.lit(not missing),
-            F.lit("all present" if not missing else "missing: " + ", ".join(missing)),
-        ),
-        _entry(
-            F.lit("lineage_populated"),
-            lineage_ok,
-            F.format_string("%d null lineage values", F.col("lineage_nulls"))
-            if not lineage_missing
-            else F.lit("missing: " + ", ".join(lineage_missing)),
-        ),
-        _entry(
-            F.lit("earliest_date"),
-            earliest_ok,
-            F.concat(F.lit("earliest match_date "), F.coalesce(min_date.cast("string"), F.lit("none"))),
-        ),
+        ("'min_rows'", f"rows >= {min_rows}", f"format_string('%d rows, at least {min_rows} required', rows)"),
+        ("'no_null_match_id'", "null_ids = 0", "format_string('%d rows with a null match_id', null_ids)"),
+        ("'required_columns'", "TRUE" if not missing else "FALSE",
+         quote("all present" if not missing else "missing: " + ", ".join(missing))),
+        ("'lineage_populated'", lineage_ok, lineage_detail),
+        ("'earliest_date'", f"coalesce(min_date IS NOT NULL AND year(min_date) >= {min_year}, FALSE)",
+         "concat('earliest match_date ', coalesce(CAST(min_date AS STRING), 'none'))"),
     ]
     return _rows(agg, entries, RULE_SCHEMA)
 
@@ -252,43 +227,36 @@ SILVER_REQUIRED = (
 
 def silver_contract(silver: DataFrame, bronze: DataFrame, min_kept_pct: int = 95) -> DataFrame:
     """Rules of the silver contract, checked against the bronze rows it came from."""
-    hg, ag = F.col("home_goals"), F.col("away_goals")
-    null_any = F.lit(False)
-    for c in SILVER_REQUIRED:
-        null_any = null_any | F.col(c).isNull()
-    s = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(null_any).alias("null_rows"),
-        F.count_if((F.col("match_outcome") != "draw") & ((F.col("winner") == "Draw") | F.col("winner").isNull())).alias(
-            "fake_winners"
-        ),
-        F.count_if((hg < 0) | (hg > 20) | (ag < 0) | (ag > 20)).alias("out_of_range"),
-        F.count_distinct("match_id").alias("distinct_ids"),
-        F.count_if(F.col("match_id").isNull()).alias("null_ids"),
-        F.count_if(F.col("_silver_processed_at").isNull()).alias("no_stamp"),
+    null_any = " OR ".join(f"{c} IS NULL" for c in SILVER_REQUIRED)
+    s = _agg(
+        silver,
+        [
+            "count(1) AS rows",
+            f"count_if({null_any}) AS null_rows",
+            "count_if(match_outcome <> 'draw' AND (winner = 'Draw' OR winner IS NULL)) AS fake_winners",
+            "count_if(home_goals < 0 OR home_goals > 20 OR away_goals < 0 OR away_goals > 20) AS out_of_range",
+            "count(DISTINCT match_id) AS distinct_ids",
+            "count_if(match_id IS NULL) AS null_ids",
+            "count_if(_silver_processed_at IS NULL) AS no_stamp",
+        ],
     )
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    agg = s.crossJoin(b)
-    rows, brows = F.col("rows"), F.col("bronze_rows")
-    dup = rows - F.col("distinct_ids") - F.when(F.col("null_ids") > 0, F.col("null_ids") - 1).otherwise(0)
+    agg = s.crossJoin(_agg(bronze, ["count(1) AS bronze_rows"]))
+    dup = "(rows - distinct_ids - CASE WHEN null_ids > 0 THEN null_ids - 1 ELSE 0 END)"
     entries = [
-        _entry(
-            F.lit("row_preservation"),
-            rows * 100 >= brows * min_kept_pct,
-            F.format_string(f"%d of %d bronze rows kept, at least {min_kept_pct}%% required", rows, brows),
-        ),
-        _entry(F.lit("no_nulls"), F.col("null_rows") == 0, F.format_string("%d rows with a null required column", F.col("null_rows"))),
-        _entry(F.lit("real_winner"), F.col("fake_winners") == 0, F.format_string("%d decided matches without a winner", F.col("fake_winners"))),
-        _entry(F.lit("goal_range"), F.col("out_of_range") == 0, F.format_string("%d rows with goals outside 0-20", F.col("out_of_range"))),
-        _entry(F.lit("unique_match_id"), dup == 0, F.format_string("%d repeated match_id rows", dup)),
-        _entry(F.lit("processed_timestamp"), F.col("no_stamp") == 0, F.format_string("%d rows without _silver_processed_at", F.col("no_stamp"))),
+        ("'row_preservation'", f"rows * 100 >= bronze_rows * {min_kept_pct}",
+         f"format_string('%d of %d bronze rows kept, at least {min_kept_pct}%% required', rows, bronze_rows)"),
+        ("'no_nulls'", "null_rows = 0", "format_string('%d rows with a null required column', null_rows)"),
+        ("'real_winner'", "fake_winners = 0", "format_string('%d decided matches without a winner', fake_winners)"),
+        ("'goal_range'", "out_of_range = 0", "format_string('%d rows with goals outside 0-20', out_of_range)"),
+        ("'unique_match_id'", f"{dup} = 0", f"format_string('%d repeated match_id rows', {dup})"),
+        ("'processed_timestamp'", "no_stamp = 0", "format_string('%d rows without _silver_processed_at', no_stamp)"),
     ]
     return _rows(agg, entries, RULE_SCHEMA)
 
 
 def require_pass(rules: DataFrame, what: str) -> None:
     """Raise unless every rule passed; the message lists each failed rule."""
-    failed = rules.filter(~F.coalesce(F.col("passed"), F.lit(False))).collect()
+    failed = rules.filter("NOT coalesce(passed, FALSE)").collect()
     if failed:
         raise QualityGateError(f"{what} failed: " + "; ".join(f"{r['rule']}: {r['detail']}" for r in failed))
 
@@ -312,37 +280,25 @@ def gold_contract(marts: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in marts.items():
         dims = GOLD_DIMENSIONS.get(name, ())
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in dims]
+        aggs = ["count(1) AS _rows", *[f"count_if({c} IS NULL) AS _null_{c}" for c in dims]]
+        t = quote(name)
+        entries = [("'EMPTY'", t, "NULL", "CASE WHEN _rows = 0 THEN 1 ELSE 0 END")]
+        entries += [("'NULLS'", t, quote(c), f"_null_{c}") for c in dims]
         if name == "team_form":
-            aggs.append(F.count_if((F.col("team_match_number") == 1) & F.col("form_5_wins").isNotNull()).alias("_leak"))
+            aggs.append("count_if(team_match_number = 1 AND form_5_wins IS NOT NULL) AS _leak")
+            entries.append(("'LEAKAGE'", t, "'form_5_wins'", "_leak"))
         if name == "team_performance":
-            aggs.append(F.count_if((F.col("win_rate") < 0) | (F.col("win_rate") > 100)).alias("_range"))
-        agg = df.agg(*aggs)
-        t = F.lit(name)
-        null_str = F.lit(None).cast("string")
-        entries = [_entry(F.lit("EMPTY"), t, null_str, F.when(F.col("_rows") == 0, F.lit(1)).otherwise(F.lit(0)).cast("long"))]
-        entries += [_entry(F.lit("NULLS"), t, F.lit(c), F.col(f"_null_{c}").cast("long")) for c in dims]
-        if name == "team_form":
-            entries.append(_entry(F.lit("LEAKAGE"), t, F.lit("form_5_wins"), F.col("_leak").cast("long")))
-        if name == "team_performance":
-            entries.append(_entry(F.lit("RANGE"), t, F.lit("win_rate"), F.col("_range").cast("long")))
-        parts.append(_rows(agg, entries, VIOLATION_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("count") > 0).withColumn(
-        "count", F.when(F.col("kind") == "EMPTY", F.lit(0)).otherwise(F.col("count")).cast("long")
+            aggs.append("count_if(win_rate < 0 OR win_rate > 100) AS _range")
+            entries.append(("'RANGE'", t, "'win_rate'", "_range"))
+        parts.append(_rows(_agg(df, aggs), entries, VIOLATION_SCHEMA))
+    return union_all(parts).filter("count > 0").selectExpr(
+        "kind", "table_name", "column_name", "CAST(CASE WHEN kind = 'EMPTY' THEN 0 ELSE count END AS BIGINT) AS count"
     )
 
 
 # ----------------------------------------------------------------------------- D8-D11
 
 
-def _check_rows(df: DataFrame, name: str, entries: list[Column], aggs: list[Column]) -> DataFrame:
-    return _rows(df.agg(*aggs), entries, CHECK_SCHEMA)
-
-
 def table_checks(
     df: DataFrame,
     name: str,
@@ -351,30 +307,28 @@ def table_checks(
     unique_keys: Sequence[str] | None = None,
     non_negative: Sequence[str] = (),
 ) -> DataFrame:
-    """Row count, null, duplicate-key and non-negative checks of one table in one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null]
-    aggs += [F.count_if(F.col(c) < 0).alias(f"_neg_{c}") for c in non_negative]
+    """Row count, null, duplicate-key and non-negative checks of one table in one aggregation (D8-D10).
+
+    A duplicate key is counted over whole key tuples, a null part counting as a value.
+    """
+    aggs = ["count(1) AS _rows"]
+    aggs += [f"count_if({c} IS NULL) AS _null_{c}" for c in not_null]
+    aggs += [f"count_if({c} < 0) AS _neg_{c}" for c in non_negative]
     if unique_keys:
-        aggs.append(F.count_distinct(F.struct(*[F.col(k) for k in unique_keys])).alias("_distinct"))
-    n = F.lit(name)
-    entries = [
-        _entry(n, F.lit("row_count"), F.col("_rows") >= min_rows, F.format_string(f"%d rows, at least {min_rows}", F.col("_rows")))
-    ]
-    entries += [
-        _entry(n, F.lit(f"no_nulls:{c}"), F.col(f"_null_{c}") == 0, F.format_string("%d nulls", F.col(f"_null_{c}")))
-        for c in not_null
-    ]
+        aggs.append(f"count(DISTINCT struct({', '.join(unique_keys)})) AS _distinct")
+    n = quote(name)
+    entries = [(n, "'row_count'", f"_rows >= {min_rows}", f"format_string('%d rows, at least {min_rows}', _rows)")]
+    entries += [(n, f"'no_nulls:{c}'", f"_null_{c} = 0", f"format_string('%d nulls', _null_{c})") for c in not_null]
     if unique_keys:
-        dup = F.col("_rows") - F.col("_distinct")
         entries.append(
-            _entry(n, F.lit("no_duplicates:" + ",".join(unique_keys)), dup == 0, F.format_string("%d repeated keys", dup))
+            (n, quote("no_duplicates:" + ",".join(unique_keys)), "_rows - _distinct = 0",
+             "format_string('%d repeated keys', _rows - _distinct)")
         )
     entries += [
-        _entry(n, F.lit(f"non_negative:{c}"), F.col(f"_neg_{c}") == 0, F.format_string("%d negative values", F.col(f"_neg_{c}")))
+        (n, f"'non_negative:{c}'", f"_neg_{c} = 0", f"format_string('%d negative values', _neg_{c})")
         for c in non_negative
     ]
-    return _check_rows(df, name, entries, aggs)
+    return _rows(_agg(df, aggs), entries, CHECK_SCHEMA)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -385,7 +339,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def require_checks(report: DataFrame, what: str) -> None:
-    failed = report.filter(~F.col("passed")).collect()
+    failed = report.filter("NOT passed").collect()
     if failed:
         raise QualityGateError(
             f"{what} blocked: " + "; ".join(f"{r['df_name']} {r['check']}: {r['detail']}" for r in failed)
@@ -397,9 +351,7 @@ def require_checks(report: DataFrame, what: str) -> None:
 
 def enrichment_coverage(df: DataFrame, name: str, col: str = "position_code") -> DataFrame:
     """Rows that received an enrichment value against all rows."""
-    from pitchline.functions.numeric import pct_sql
-
-    return df.agg(F.expr("count(1) AS total_rows"), F.expr(f"count({col}) AS rows_with_position")).selectExpr(
-        f"'{name}' AS table_name", "total_rows", "rows_with_position",
+    return _agg(df, ["count(1) AS total_rows", f"count({col}) AS rows_with_position"]).selectExpr(
+        f"{quote(name)} AS table_name", "total_rows", "rows_with_position",
         f"{pct_sql('rows_with_position', 'total_rows')} AS coverage_pct",
     )
