@@ -1,4 +1,4 @@
-"""Silver-layer operators: one clean row per match with result columns (P4, P5, W1)."""
+"""Silver-layer operators: one clean row per match with result columns."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ SILVER_COLUMNS = (
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the largest ``order_col`` (W1).
+    """One row per key: the row with the largest ``order_col``.
 
     A ``row_number`` over (key) ordered by ``order_col`` descending. Groups are a
     match's few versions, so no task sees a large group, and unlike an aggregate
@@ -33,7 +33,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
 
 
 def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:
-    """Select, rename and trim the match columns; null penalty scores become 0 (P4).
+    """Select, rename and trim the match columns; null penalty scores become 0.
 
     Names and codes are trimmed before any result is derived from them.
     """
@@ -80,7 +80,7 @@ RESULT_SQL = {
 
 
 def derive_results(matches: DataFrame) -> DataFrame:
-    """``winner``, ``match_outcome``, ``goal_difference``, ``decided_by_penalties``, ``total_goals`` (P5).
+    """``winner``, ``match_outcome``, ``goal_difference``, ``decided_by_penalties``, ``total_goals``.
 
     winner counts a shoot-out; match_outcome is by goals only, so a shoot-out is a draw
     there. Null goals give ``Draw`` and ``draw``.

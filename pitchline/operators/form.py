@@ -1,4 +1,4 @@
-"""Pre-match form per team (W2, W3).
+"""Pre-match form per team.
 
 Order per team: match_date (nulls first), then match_id. Form over the N previous
 matches counts only matches strictly before the current one, so a match never

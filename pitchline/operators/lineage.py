@@ -15,7 +15,7 @@ NULL_TOKEN = "~"
 
 
 def row_hash_sql(cols: Sequence[str], null_safe: bool = True) -> str:
-    """MD5 (32 lowercase hex characters) over the given columns in order (P2).
+    """MD5 (32 lowercase hex characters) over the given columns in order.
 
     With ``null_safe`` every value is written as ``<length>:<text>`` and a null as
     ``~``, so two rows share a hash exactly when all values are equal, nulls
@@ -34,7 +34,7 @@ def row_hash(cols: Sequence[str], null_safe: bool = True) -> Column:
 
 
 def add_lineage(df: DataFrame, batch_id: str, now: datetime, source_file: Column | str | None = None) -> DataFrame:
-    """Add ``_ingestion_timestamp`` (one run time), ``_source_file`` and ``_batch_id`` (P1)."""
+    """Add ``_ingestion_timestamp`` (one run time), ``_source_file`` and ``_batch_id``."""
     if source_file is None:
         source = F.input_file_name()
     elif isinstance(source_file, str):
@@ -58,7 +58,7 @@ def quarantine_reason(key: str = "match_id") -> Column:
 
 
 def split_quarantine(parsed: DataFrame, key: str = "match_id") -> tuple[DataFrame, DataFrame]:
-    """Clean rows (without ``_corrupt_record``) and held-back rows (with a reason) (P3).
+    """Clean rows (without ``_corrupt_record``) and held-back rows (with a reason).
 
     ``parsed`` should be materialised (a written table) when it comes from a CSV
     parse: malformed-row detection depends on the columns a query reads.

@@ -1,4 +1,4 @@
-"""Keyed lookups: appearance counts per key pair (J7) and point-in-time feature lookup (J9).
+"""Keyed lookups: appearance counts per key pair and point-in-time feature lookup.
 
 ``point_in_time_lookup`` is an as-of join: for every spine row, the latest
 feature row of the same key at or before the spine time. It never orders a whole

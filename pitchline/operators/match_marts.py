@@ -1,4 +1,4 @@
-"""Match marts over conformed matches and their team perspectives (A1-A9, J2-J4, W8, O3)."""
+"""Match marts over conformed matches and their team perspectives."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _agg(df: DataFrame, keys: Sequence[str], aggs: Sequence[str]) -> DataFrame:
 
 
 def team_performance(team_matches: DataFrame) -> DataFrame:
-    """Career record per (team, team_code) (A1)."""
+    """Career record per (team, team_code)."""
     agg = _agg(
         team_matches,
         ["team", "team_code"],
@@ -56,7 +56,7 @@ def team_performance(team_matches: DataFrame) -> DataFrame:
 
 
 def tournament_summary(matches: DataFrame) -> DataFrame:
-    """Per tournament totals (A2)."""
+    """Per tournament totals."""
     agg = _agg(
         matches,
         ["tournament_name"],
@@ -89,12 +89,12 @@ PAIR_SQL = (
 
 
 def with_pair(matches: DataFrame) -> DataFrame:
-    """Add the unordered pair (team_1 <= team_2) and each team's goals in that order (P13)."""
+    """Add the unordered pair (team_1 <= team_2) and each team's goals in that order."""
     return matches.selectExpr("*", *PAIR_SQL)
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
-    """Record of every unordered team pair, wins by ``winner`` (A3)."""
+    """Record of every unordered team pair, wins by ``winner``."""
     return _agg(
         with_pair(matches),
         ["team_1", "team_2"],
@@ -113,7 +113,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def home_advantage(matches: DataFrame) -> DataFrame:
-    """Home advantage by (era, stage_name, country_name) (A4)."""
+    """Home advantage by (era, stage_name, country_name)."""
     agg = _agg(
         matches.selectExpr("*", f"{era_sql('match_date')} AS era"),
         ["era", "stage_name", "country_name"],
@@ -138,7 +138,7 @@ def home_advantage(matches: DataFrame) -> DataFrame:
 
 
 def home_advantage_by_era(advantage: DataFrame) -> DataFrame:
-    """Home and away win percentages per era, re-aggregated from ``home_advantage`` (A5)."""
+    """Home and away win percentages per era, re-aggregated from ``home_advantage``."""
     agg = _agg(
         advantage,
         ["era"],
@@ -152,7 +152,7 @@ def home_advantage_by_era(advantage: DataFrame) -> DataFrame:
 
 
 def stage_performance(team_matches: DataFrame) -> DataFrame:
-    """Each team's record per stage category (A6)."""
+    """Each team's record per stage category."""
     agg = _agg(
         team_matches.selectExpr("*", f"{stage_category_sql('stage_name')} AS stage_category"),
         ["team", "team_code", "stage_category"],
@@ -179,7 +179,7 @@ KNOCKOUT_STAGES = ("quarter_final", "semi_final", "final")
 
 
 def knockout_specialists(stages: DataFrame, min_matches: int = 5, k: int = 10) -> DataFrame:
-    """Top k teams by win rate over qualifying quarter-final, semi-final and final rows (A7)."""
+    """Top k teams by win rate over qualifying quarter-final, semi-final and final rows."""
     kept = stages.filter(
         f"stage_category IN ({', '.join(quote(s) for s in KNOCKOUT_STAGES)}) AND matches_played >= {min_matches}"
     )
@@ -202,7 +202,7 @@ GAP_BUCKET_SQL = (
 
 
 def upset_analysis(matches: DataFrame, performance: DataFrame) -> DataFrame:
-    """Favourite and underdog by career win rate, gap bucket and upset flag per match (J2).
+    """Favourite and underdog by career win rate, gap bucket and upset flag per match.
 
     The rates side has one row per (team, team_code), bounded by the number of
     teams; adaptive execution broadcasts it when its measured size allows.
@@ -231,13 +231,13 @@ def upset_analysis(matches: DataFrame, performance: DataFrame) -> DataFrame:
 
 
 def upset_summary(upsets: DataFrame) -> DataFrame:
-    """Upset counts and rates per gap bucket (A8)."""
+    """Upset counts and rates per gap bucket."""
     agg = _agg(upsets, ["gap_bucket"], ["count(1) AS total_matches", "count_if(is_upset) AS upsets"])
     return agg.selectExpr("*", f"{pct_sql('upsets', 'total_matches')} AS upset_rate_pct")
 
 
 def era_trends(matches: DataFrame) -> DataFrame:
-    """Per-decade trends (A9); ``distinct_teams`` counts home teams only."""
+    """Per-decade trends; ``distinct_teams`` counts home teams only."""
     agg = _agg(
         matches.selectExpr("*", f"{era_sql('match_date')} AS era"),
         ["era"],
@@ -271,21 +271,21 @@ def era_trends(matches: DataFrame) -> DataFrame:
 
 
 def team_rankings(performance: DataFrame, min_matches: int = 5) -> DataFrame:
-    """Teams with enough matches ranked by win rate and goals, ties sharing a rank (W8)."""
+    """Teams with enough matches ranked by win rate and goals, ties sharing a rank."""
     kept = performance.filter(f"total_matches >= {min_matches}")
     ranked = global_rank(kept, "win_rate", "win_rate_rank", descending=True, dense=False)
     return global_rank(ranked, "total_goals_scored", "goals_rank", descending=True, dense=False)
 
 
 def tournament_dashboard(summary: DataFrame, eras: DataFrame) -> DataFrame:
-    """Tournament rows with their decade's home-win and close-match rates (J4)."""
+    """Tournament rows with their decade's home-win and close-match rates."""
     s = summary.selectExpr("*", f"{era_sql('start_date')} AS era")
     e = eras.selectExpr("era AS _era", "home_win_rate AS era_home_win_rate", "close_match_rate AS era_close_match_rate")
     return s.join(e, F.expr("era = _era"), "left").drop("_era")
 
 
 def recent_form(form: DataFrame, team: str, k: int = 10) -> DataFrame:
-    """One team's latest k pre-match form rows, newest first (O3)."""
+    """One team's latest k pre-match form rows, newest first."""
     return top_k(form.filter(f"team = {quote(team)}"), ["match_date DESC NULLS LAST", "match_id DESC"], k)
 
 
@@ -313,7 +313,7 @@ _FEATURE_SELECT = (
 
 
 def match_features(matches: DataFrame, form: DataFrame, h2h: DataFrame) -> DataFrame:
-    """Model feature row per match: both sides' form and rest plus the pair's full head-to-head (J3).
+    """Model feature row per match: both sides' form and rest plus the pair's full head-to-head.
 
     The head-to-head figures include this and later meetings.
     """
@@ -359,7 +359,7 @@ def prior_meetings(matches: DataFrame) -> DataFrame:
 
 
 def point_in_time_features(matches: DataFrame, form: DataFrame) -> DataFrame:
-    """As ``match_features`` but head-to-head counts only the pair's earlier meetings (J3, leak-free)."""
+    """As ``match_features`` but head-to-head counts only the pair's earlier meetings (leak-free)."""
     sides = _side_features(form)
     prior = prior_meetings(matches)
     j = matches.join(sides, "match_id", "left").join(prior, "match_id", "left")

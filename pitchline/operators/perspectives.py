@@ -1,4 +1,4 @@
-"""Two-sided contest to participant rows (U1).
+"""Two-sided contest to participant rows.
 
 A match row has a home and an away side. ``unfold_sides`` turns it into one row per
 side with a single pass over the input (``inline(array(struct, struct))``) instead

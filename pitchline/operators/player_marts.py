@@ -1,4 +1,4 @@
-"""Player analysis: per-player aggregates, enrichment and gold tables (A16-A23, J5-J8, W6, W7, P14, U2).
+"""Player analysis: per-player aggregates, enrichment and gold tables.
 
 A player key is (player_id, family_name, given_name, team_name) as given, so a
 career splits by team name; own goals count for the player who scored them.
@@ -30,7 +30,7 @@ def bypass_null_key(df: DataFrame, key: str, build, added: Sequence[tuple[str, s
 
 
 def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
-    """``gender``: Female when the player's row has female = 1, Male for any other value, null without a row (J5).
+    """``gender``: Female when the player's row has female = 1, Male for any other value, null without a row.
 
     Players hold one row per player_id; the dimension side is reduced to
     (player_id, gender) before the join.
@@ -42,7 +42,7 @@ def enrich_with_gender(df: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def squad_positions(squads: DataFrame) -> DataFrame:
-    """One position per (player_id, tournament_id): the smallest position code, then name (U2)."""
+    """One position per (player_id, tournament_id): the smallest position code, then name."""
     return (
         squads.filter("position_code IS NOT NULL")
         .groupBy("player_id", "tournament_id")
@@ -52,7 +52,7 @@ def squad_positions(squads: DataFrame) -> DataFrame:
 
 
 def enrich_with_position(df: DataFrame, squads: DataFrame) -> DataFrame:
-    """Squad position of (player_id, tournament_id); null when the squad lists none (J6)."""
+    """Squad position of (player_id, tournament_id); null when the squad lists none."""
     pos = squad_positions(squads).selectExpr(
         "player_id AS _s_player_id", "tournament_id AS _s_tournament_id", "position_name", "position_code"
     )
@@ -66,12 +66,12 @@ def _aggregate(events: DataFrame, per_tournament: bool, aggs: Sequence[str]) ->
 
 
 def goals_per_player(goals: DataFrame, per_tournament: bool) -> DataFrame:
-    """``num_goals`` per player key (and tournament) (A16, A17)."""
+    """``num_goals`` per player key (and tournament)."""
     return _aggregate(goals, per_tournament, ["count(1) AS num_goals"])
 
 
 def bookings_per_player(bookings: DataFrame, per_tournament: bool) -> DataFrame:
-    """Bookings, yellow cards and straight red cards per player key (A18, A19)."""
+    """Bookings, yellow cards and straight red cards per player key."""
     return _aggregate(
         bookings,
         per_tournament,
@@ -80,7 +80,7 @@ def bookings_per_player(bookings: DataFrame, per_tournament: bool) -> DataFrame:
 
 
 def substitutions_per_player(subs: DataFrame, per_tournament: bool) -> DataFrame:
-    """Times subbed on and off per player key (A20, A21)."""
+    """Times subbed on and off per player key."""
     return _aggregate(
         subs,
         per_tournament,
@@ -89,7 +89,7 @@ def substitutions_per_player(subs: DataFrame, per_tournament: bool) -> DataFrame
 
 
 def penalties_per_player(kicks: DataFrame, per_tournament: bool) -> DataFrame:
-    """Shoot-out kicks scored and taken per player key (A22, A23)."""
+    """Shoot-out kicks scored and taken per player key."""
     return _aggregate(
         kicks,
         per_tournament,
@@ -111,7 +111,7 @@ def enrich(df: DataFrame, players: DataFrame, squads: DataFrame | None) -> DataF
 
 
 def top_scorers(goals_by_tournament: DataFrame, n: int = 10) -> DataFrame:
-    """Top scorers per tournament with ties kept: rank by goals (1, 2, 2, 4) and keep rank <= n (W6).
+    """Top scorers per tournament with ties kept: rank by goals (1, 2, 2, 4) and keep rank <= n.
 
     A tournament's group is its scorers, bounded by its squads; the rank filter is
     planned as a per-group limit before the window.
@@ -126,7 +126,7 @@ def top_scorers(goals_by_tournament: DataFrame, n: int = 10) -> DataFrame:
 
 
 def latest_position(squads: DataFrame) -> DataFrame:
-    """Each player's position in their greatest tournament_id; smallest position code on ties (W7)."""
+    """Each player's position in their greatest tournament_id; smallest position code on ties."""
     order = "tournament_id DESC NULLS LAST, position_code ASC NULLS LAST, position_name ASC NULLS LAST"
     return (
         squads.filter("player_id IS NOT NULL")
@@ -162,7 +162,7 @@ def player_career_summary(
     player_kicks: DataFrame,
     squads: DataFrame,
 ) -> DataFrame:
-    """Career line per scoring player and team (J8); non-scorers are absent."""
+    """Career line per scoring player and team; non-scorers are absent."""
     b = _per_player_team(
         player_bookings.withColumnRenamed("num_bookings", "career_bookings"),
         ["career_bookings", "yellow_cards", "red_cards"],

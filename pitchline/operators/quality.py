@@ -1,4 +1,4 @@
-"""Data-quality profiles, contracts and checks (D1-D12).
+"""Data-quality profiles, contracts and checks.
 
 Every check over one table is a single aggregation that yields a one-row frame;
 the rows of the report are produced from it with ``inline`` so the report stays a
@@ -55,7 +55,7 @@ def _text(expr: str) -> str:
     return f"CAST({expr} AS STRING)"
 
 
-# ----------------------------------------------------------------------------- D1
+# ----------------------------------------------------------------------------- schema drift
 
 
 def schema_drift(spark: SparkSession, actual_columns: Sequence[str], layout: StructType) -> DataFrame:
@@ -67,7 +67,7 @@ def schema_drift(spark: SparkSession, actual_columns: Sequence[str], layout: Str
     return spark.createDataFrame(rows, "column_name string, drift string")
 
 
-# ----------------------------------------------------------------------------- D2
+# ----------------------------------------------------------------------------- bronze profile
 
 
 BRONZE_CRITICAL = ("key_id", "match_id", "match_date", "home_team_name", "away_team_name", "result")
@@ -96,7 +96,7 @@ def bronze_profile(parsed: DataFrame, table_name: str = "bronze_matches") -> Dat
     return _rows(agg, entries, PROFILE_SCHEMA)
 
 
-# ----------------------------------------------------------------------------- D3
+# ----------------------------------------------------------------------------- silver profile
 
 
 SILVER_CRITICAL = ("match_id", "match_date", "home_team", "away_team", "home_goals", "away_goals", "winner")
@@ -137,7 +137,7 @@ def require_rows(profile: DataFrame) -> None:
         raise QualityGateError("input has no rows")
 
 
-# ----------------------------------------------------------------------------- D4
+# ----------------------------------------------------------------------------- freshness
 
 
 def freshness(
@@ -172,7 +172,7 @@ def enforce_freshness(report: DataFrame, environment: str) -> str:
     return status
 
 
-# ----------------------------------------------------------------------------- D5
+# ----------------------------------------------------------------------------- bronze contract
 
 
 BRONZE_REQUIRED = (
@@ -217,7 +217,7 @@ def bronze_contract(bronze: DataFrame, min_rows: int = 900, min_year: int = 1930
     return _rows(agg, entries, RULE_SCHEMA)
 
 
-# ----------------------------------------------------------------------------- D6
+# ----------------------------------------------------------------------------- silver contract
 
 
 SILVER_REQUIRED = (
@@ -261,7 +261,7 @@ def require_pass(rules: DataFrame, what: str) -> None:
         raise QualityGateError(f"{what} failed: " + "; ".join(f"{r['rule']}: {r['detail']}" for r in failed))
 
 
-# ----------------------------------------------------------------------------- D7
+# ----------------------------------------------------------------------------- gold contract
 
 
 GOLD_DIMENSIONS: dict[str, tuple[str, ...]] = {
@@ -296,7 +296,7 @@ def gold_contract(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------------------- D8-D11
+# ----------------------------------------------------------------------------- table checks
 
 
 def table_checks(
@@ -307,7 +307,7 @@ def table_checks(
     unique_keys: Sequence[str] | None = None,
     non_negative: Sequence[str] = (),
 ) -> DataFrame:
-    """Row count, null, duplicate-key and non-negative checks of one table in one aggregation (D8-D10).
+    """Row count, null, duplicate-key and non-negative checks of one table in one aggregation.
 
     A duplicate key is counted over whole key tuples, a null part counting as a value.
     """
@@ -346,7 +346,7 @@ def require_checks(report: DataFrame, what: str) -> None:
         )
 
 
-# ----------------------------------------------------------------------------- D12
+# ----------------------------------------------------------------------------- enrichment coverage
 
 
 def enrichment_coverage(df: DataFrame, name: str, col: str = "position_code") -> DataFrame:

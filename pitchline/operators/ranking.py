@@ -1,4 +1,4 @@
-"""Global ranks and top-k (W4, O2).
+"""Global ranks and top-k.
 
 A rank over a whole table needs one ordered pass. Instead of ordering every row
 in a single task, the ranks are computed on the *distinct values* of the ranked

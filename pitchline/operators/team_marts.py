@@ -1,4 +1,4 @@
-"""Team analysis: flagged event tables and team marts (P6-P10, P15, P16, W4, W5, A10-A15).
+"""Team analysis: flagged event tables and team marts.
 
 Scores combine ratios that are first rounded to two decimals. They are summed in
 exact hundredths, so thresholds and ranks never depend on binary rounding.
@@ -20,7 +20,7 @@ def distinct_events(events: DataFrame, key: str = "key_id") -> DataFrame:
 
 
 def with_year(df: DataFrame) -> DataFrame:
-    """``year`` of ``match_date`` (P6)."""
+    """``year`` of ``match_date``."""
     cols = [f"`{c}`" for c in df.columns if c != "year"]
     return df.selectExpr(*cols, "year(match_date) AS year")
 
@@ -30,12 +30,12 @@ def _flags(df: DataFrame, flags: dict[str, str]) -> DataFrame:
 
 
 def goal_flags(goals: DataFrame) -> DataFrame:
-    """Goals with year and ``is_early_goal`` (minute <= 15) (P7)."""
+    """Goals with year and ``is_early_goal`` (minute <= 15)."""
     return _flags(goals, {"is_early_goal": "minute_regulation <= 15"})
 
 
 def booking_flags(bookings: DataFrame) -> DataFrame:
-    """Bookings with year and card, sending-off and timing flags (P8).
+    """Bookings with year and card, sending-off and timing flags.
 
     ``is_red_card`` counts straight reds and second yellows.
     """
@@ -54,7 +54,7 @@ def booking_flags(bookings: DataFrame) -> DataFrame:
 
 
 def substitution_flags(subs: DataFrame) -> DataFrame:
-    """Substitutions with year, timing and in / out flags (P9)."""
+    """Substitutions with year, timing and in / out flags."""
     return _flags(
         subs,
         {
@@ -67,7 +67,7 @@ def substitution_flags(subs: DataFrame) -> DataFrame:
 
 
 def penalty_flags(kicks: DataFrame) -> DataFrame:
-    """Shoot-out kicks with scored / missed flags; a null outcome is a miss (P10)."""
+    """Shoot-out kicks with scored / missed flags; a null outcome is a miss."""
     scored = flag_sql("converted = 1")
     return with_year(distinct_events(kicks)).selectExpr(
         "*", f"{scored} AS converted_clean", f"{scored} AS is_penalty_scored", f"1 - {scored} AS is_penalty_missed"
@@ -78,7 +78,7 @@ def penalty_flags(kicks: DataFrame) -> DataFrame:
 
 
 def team_goal_ranking(goal_events: DataFrame) -> DataFrame:
-    """Teams by all-time goals credited, dense-ranked, leader flagged (A10)."""
+    """Teams by all-time goals credited, dense-ranked, leader flagged."""
     agg = goal_events.groupBy("team_name", "team_code").agg(F.expr("count(1) AS total_goals"))
     return rank_and_flag(agg, "total_goals", "rank", "is_top_team").select(
         "team_name", "team_code", "total_goals", "rank", "is_top_team"
@@ -86,7 +86,7 @@ def team_goal_ranking(goal_events: DataFrame) -> DataFrame:
 
 
 def top_team_per_year(goal_events: DataFrame) -> DataFrame:
-    """The single highest-scoring team of each year (W5).
+    """The single highest-scoring team of each year.
 
     Ties go to fewer matches played, then the smaller team name and code. The
     window runs over the aggregated (year, team) table, whose size is bounded by
@@ -133,7 +133,7 @@ def _discipline_agg(flags: DataFrame, keys: list[str], split_reds: bool, dates:
 
 
 def team_discipline_by_year(booking_events: DataFrame) -> DataFrame:
-    """Team discipline per year, ranked both ways across all years (A11)."""
+    """Team discipline per year, ranked both ways across all years."""
     keys = ["team_id", "team_name", "team_code", "year"]
     agg = _discipline_agg(booking_events, keys, split_reds=True, dates=True)
     ranked = rank_and_flag(agg, "_score", "rank", "is_most_aggressive_team", descending=True)
@@ -147,7 +147,7 @@ def team_discipline_by_year(booking_events: DataFrame) -> DataFrame:
 
 
 def team_discipline(booking_events: DataFrame) -> DataFrame:
-    """All-time team discipline, ranked most and least aggressive (A12)."""
+    """All-time team discipline, ranked most and least aggressive."""
     agg = _discipline_agg(booking_events, ["team_name", "team_code"], split_reds=False, dates=False)
     ranked = rank_and_flag(agg, "_score", "aggression_rank", "is_most_aggressive_team", descending=True)
     ranked = rank_and_flag(ranked, "_score", "discipline_rank", "is_most_disciplined_team", descending=False)
@@ -159,7 +159,7 @@ def team_discipline(booking_events: DataFrame) -> DataFrame:
 
 
 def team_tactics(sub_events: DataFrame) -> DataFrame:
-    """Substitution habits per team and year with a tactical score and manager type (A13)."""
+    """Substitution habits per team and year with a tactical score and manager type."""
     agg = _agg(
         sub_events,
         ["team_id", "team_name", "team_code", "year"],
@@ -215,7 +215,7 @@ def _penalty_agg(kick_events: DataFrame, keys: list[str], dates: bool) -> DataFr
 
 
 def team_penalties_by_year(kick_events: DataFrame) -> DataFrame:
-    """Shoot-out finishing per team and year: clinical score, class and two ranks (A14)."""
+    """Shoot-out finishing per team and year: clinical score, class and two ranks."""
     agg = _penalty_agg(kick_events, ["team_id", "team_name", "team_code", "year"], dates=True)
     agg = agg.selectExpr("*", "_rate * 5 + _per * 2 AS _score").selectExpr(
         "*",
@@ -233,7 +233,7 @@ def team_penalties_by_year(kick_events: DataFrame) -> DataFrame:
 
 
 def team_penalties(kick_events: DataFrame) -> DataFrame:
-    """All-time shoot-out kicks, conversion and volume rank per team (A15)."""
+    """All-time shoot-out kicks, conversion and volume rank per team."""
     agg = _penalty_agg(kick_events, ["team_name", "team_code"], dates=False)
     ranked = rank_and_flag(agg, "total_penalties", "penalty_rank", "is_most_penalty_team", descending=True)
     return ranked.select(

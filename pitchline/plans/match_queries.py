@@ -72,7 +72,7 @@ def match_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_rows(
     ctx: RunContext, counts: DataFrame, violations: DataFrame, staleness_hours: float | None
 ) -> DataFrame:
-    """One audit row per table of a run: rows, violations and PASS / FAIL (S11)."""
+    """One audit row per table of a run: rows, violations and PASS / FAIL."""
     per_table = violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     j = counts.join(per_table, "table_name", "left")
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("long")

@@ -235,7 +235,7 @@ VIEW_SQL: dict[str, str] = {
 
 
 def publish_views(spark: SparkSession, ctx: RunContext) -> list[str]:
-    """Publish the three views over the gold marts (S10)."""
+    """Publish the three views over the gold marts."""
     db = ctx.database("gold")
     names = []
     for name, sql in VIEW_SQL.items():

@@ -148,7 +148,7 @@ SUITE = {
 
 
 def quality_report(aggs: dict[str, DataFrame]) -> DataFrame:
-    """Row count, null, duplicate-key and non-negative checks over the eight aggregates (D11)."""
+    """Row count, null, duplicate-key and non-negative checks over the eight aggregates."""
     frames = []
     for name, (not_null, non_negative) in SUITE.items():
         keys = list(pm.PLAYER_KEY) + (["tournament_id"] if name in PER_TOURNAMENT else [])

@@ -115,5 +115,5 @@ def bind_layout(
 
 
 def read_source(spark: SparkSession, path: str, layout: StructType, keep_corrupt: bool = False) -> DataFrame:
-    """Read a source file under a layout, binding columns by header name (S1, S2)."""
+    """Read a source file under a layout, binding columns by header name."""
     return bind_layout(read_raw(spark, path), layout, keep_corrupt=keep_corrupt)

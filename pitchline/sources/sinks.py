@@ -20,7 +20,7 @@ class KeyViolation(ValueError):
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Idempotent overwrite of a Parquet folder (S5)."""
+    """Idempotent overwrite of a Parquet folder."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,7 +36,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a catalog table's rows and schema, creating its namespace if missing (S6)."""
+    """Replace a catalog table's rows and schema, creating its namespace if missing."""
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
@@ -47,7 +47,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 
 
 def overwrite_merging_schema(df: DataFrame, name: str) -> None:
-    """Replace rows; the published schema becomes the old columns plus the new ones (S7).
+    """Replace rows; the published schema becomes the old columns plus the new ones.
 
     Only the old table's schema is read, never its rows, so the plan does not read
     the table it overwrites.
@@ -88,7 +88,7 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
 
 def upsert(source: DataFrame, name: str, keys: Sequence[str], staging_suffix: str = "__staging") -> None:
-    """Upsert ``source`` into table ``name`` by ``keys`` (S8).
+    """Upsert ``source`` into table ``name`` by ``keys``.
 
     Matched keys take all of the source row's values, new keys are inserted and no
     row is deleted. A source with a null key part or a repeated key is rejected and
@@ -142,7 +142,7 @@ def publish_table(
     table_comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
 ) -> int:
-    """Write through replace, schema-merging replace or upsert; annotate; return the row count (S9).
+    """Write through replace, schema-merging replace or upsert; annotate; return the row count.
 
     ``mode``: ``replace`` (rows and schema), ``full`` (rows replaced, schema merged)
     or ``incremental`` (upsert by ``keys``).
