@@ -202,3 +202,33 @@ def appearance_counts(appearances: DataFrame) -> DataFrame:
         F.expr("count_if(starter = 1) AS starts"),
         F.expr("count_if(substitute = 1) AS sub_appearances"),
     )
+
+
+def scoring_rates(goals: DataFrame, appearances: DataFrame, min_matches: int = 5) -> DataFrame:
+    """Goals per match played for every player with at least ``min_matches`` matches, ranked.
+
+    Matches played are the distinct match ids of a player's appearance rows; goals
+    are the player's goals excluding own goals. The rate is rounded half up to two
+    decimals and ranked over all kept players, ties sharing a rank (1, 2, 2, 4).
+    """
+    from pitchline.functions.numeric import ratio_sql
+    from pitchline.operators.ranking import global_rank
+
+    played = (
+        distinct_events(appearances)
+        .filter("player_id IS NOT NULL")
+        .groupBy("player_id")
+        .agg(F.expr("count(DISTINCT match_id) AS matches_played"))
+    )
+    scored = (
+        distinct_events(goals)
+        .filter("player_id IS NOT NULL AND coalesce(own_goal, 0) <> 1")
+        .groupBy(F.expr("player_id AS _g_player_id"))
+        .agg(F.expr("count(1) AS goals"))
+    )
+    kept = played.filter(f"matches_played >= {min_matches}").join(scored, F.expr("player_id = _g_player_id"), "left")
+    rates = kept.selectExpr(
+        "player_id", "matches_played", "coalesce(goals, 0) AS goals",
+        f"{ratio_sql('coalesce(goals, 0)', 'matches_played', 2)} AS goals_per_match",
+    )
+    return global_rank(rates, "goals_per_match", "rate_rank", descending=True, dense=False)

@@ -235,3 +235,8 @@ def player_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = default_context(spark)
     src = _sources(spark, data_dir, ["goals", "bookings", "substitutions", "penalty_kicks", "players", "squads"])
     return publish_player_gold(spark, build_aggregates(src), src["squads"], ctx)
+
+
+def player_scoring_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals per match played for players with at least five matches, ranked."""
+    return pm.scoring_rates(source(spark, data_dir, "goals"), source(spark, data_dir, "player_appearances"))

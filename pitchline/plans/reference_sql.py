@@ -805,3 +805,19 @@ QUALITY_SQL: dict[str, str] = {
         )
     ),
 }
+
+
+PLAYER_SQL["player_scoring_rates"] = f"""
+SELECT player_id, matches_played, goals, goals_per_match,
+       CAST(rank() OVER (ORDER BY goals_per_match DESC NULLS LAST) AS INTEGER) AS rate_rank
+FROM (
+    SELECT p.player_id, p.matches_played, CAST(coalesce(g.goals, 0) AS BIGINT) AS goals,
+           {ratio('coalesce(g.goals, 0)', 'p.matches_played', 2)} AS goals_per_match
+    FROM (SELECT player_id, count(DISTINCT match_id) AS matches_played
+          FROM {_distinct('player_appearances')} a WHERE player_id IS NOT NULL GROUP BY player_id) p
+    LEFT JOIN (SELECT player_id, count(*) AS goals FROM {_distinct('goals')} g
+               WHERE player_id IS NOT NULL AND coalesce(own_goal, 0) <> 1 GROUP BY player_id) g
+           ON g.player_id = p.player_id
+    WHERE p.matches_played >= 5
+) r
+"""
