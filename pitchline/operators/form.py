@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.numeric import pct_sql, ratio_sql
-from pitchline.operators.sequence import day_segment_sql, prefix_totals, trailing_pairs
+from pitchline.operators.sequence import day_id_segment_sql, prefix_totals, trailing_pairs
 
 FORM_COLUMNS = (
     "team", "team_code", "match_id", "match_date", "result", "goals_scored", "goals_conceded",
@@ -38,7 +38,7 @@ def match_sequence(team_matches: DataFrame) -> DataFrame:
     Each team is split into calendar-day segments, so a team that plays a large
     share of all matches is numbered by many tasks, not one.
     """
-    seg = team_matches.selectExpr("*", f"{day_segment_sql('match_date')} AS _seg")
+    seg = team_matches.selectExpr("*", f"{day_id_segment_sql('match_date', 'match_id')} AS _seg")
     numbered = prefix_totals(
         seg,
         keys=["team"],
@@ -138,7 +138,9 @@ def win_streaks(team_matches: DataFrame) -> DataFrame:
     ``max(struct(...))`` aggregate, combined on the map side, not a per-team window.
     ``streaks`` counts the team's winning runs.
     """
-    base = team_matches.selectExpr(*_BASE, f"{POINTS_SQL} AS points", f"{day_segment_sql('match_date')} AS _seg")
+    base = team_matches.selectExpr(
+        *_BASE, f"{POINTS_SQL} AS points", f"{day_id_segment_sql('match_date', 'match_id')} AS _seg"
+    )
     totals = prefix_totals(
         base,
         keys=["team"],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.labels import era_sql, quote, stage_category_sql
 from pitchline.functions.numeric import pct_sql, ratio_sql, tenths_sql
 from pitchline.operators.ranking import global_rank, top_k
-from pitchline.operators.sequence import day_segment_sql, prefix_totals
+from pitchline.operators.sequence import day_id_segment_sql, prefix_totals
 
 PERFORMANCE_COLUMNS = (
     "team", "team_code", "total_matches", "total_wins", "total_draws", "total_losses", "win_rate",
@@ -337,7 +337,7 @@ def prior_meetings(matches: DataFrame) -> DataFrame:
     m = matches.selectExpr(
         "match_id", "match_date", "winner",
         "least(home_team, away_team) AS team_1", "greatest(home_team, away_team) AS team_2",
-        f"{day_segment_sql('match_date')} AS _seg",
+        f"{day_id_segment_sql('match_date', 'match_id')} AS _seg",
     )
     dated = "match_date IS NOT NULL"
     totals = prefix_totals(

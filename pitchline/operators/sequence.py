@@ -5,7 +5,8 @@ plays in a quarter of all matches would make that task a quarter of the job. The
 operators here split each key into *segments* (for example one calendar day) that
 are contiguous in the order:
 
-* ``prefix_totals`` adds, per key, running totals in order. Per-segment totals are
+* ``prefix_totals`` adds, per key, running totals in order. Segments are calendar
+  days, further split by a fixed-length id prefix. Per-segment totals are
   aggregated first (map-side combined), their offsets are a running sum over the
   small (key, segment) table, and the within-segment part is a window over
   (key, segment) only.
@@ -26,11 +27,23 @@ from pyspark.sql import functions as F
 NULL_SEGMENT = -(2**62)
 
 
+ID_PREFIX_LENGTH = 8
+
+
 def day_segment_sql(date_expr: str) -> str:
     """Segment key of a date: days since 1970-01-01, a null date ordered first."""
     return f"coalesce(CAST(unix_date({date_expr}) AS BIGINT), {NULL_SEGMENT})"
 
 
+def day_id_segment_sql(date_expr: str, id_expr: str, prefix_length: int = ID_PREFIX_LENGTH) -> str:
+    """Segment key of (date, id) order: the day, then a fixed-length prefix of the id.
+
+    Fixed-length prefixes compare like the ids they start, so segments stay
+    contiguous in (date, id) order while a busy day is split into id ranges.
+    """
+    return f"named_struct('day', {day_segment_sql(date_expr)}, 'id', substring({id_expr}, 1, {prefix_length}))"
+
+
 def _cols(names: Sequence[str]) -> str:
     return ", ".join(f"`{n}`" for n in names)
 
