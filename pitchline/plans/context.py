@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-ROOT_CONF = "spark.pitchline.storage.root"
+from pitchline.sources.sinks import ROOT_CONF, storage_root
 
 
 def _now() -> datetime:
@@ -48,15 +48,6 @@ class RunContext:
         return self.today or self.now.date()
 
 
-def storage_root(spark: SparkSession) -> str:
-    """Folder for Parquet outputs: ``spark.pitchline.storage.root`` or a folder in the warehouse."""
-    root = spark.conf.get(ROOT_CONF, None)
-    if root:
-        return root
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/pitchline_files"
-
-
 def default_context(spark: SparkSession, **overrides) -> RunContext:
     return RunContext(root=storage_root(spark), **overrides)
 

@@ -1,10 +1,14 @@
 """Sinks: Parquet folders and catalog tables, with replace, schema-merging and upsert modes.
 
-Catalog tables are Parquet tables of the session catalog. Parquet tables have no
-transaction log, so an upsert is staged: the merged rows are written to a staging
-table first and the target is then replaced from it. That is single-writer and
-not atomic across the two steps; a failure before the replace leaves the target
-untouched.
+Catalog tables are external Parquet tables: each one's rows live in a folder under
+the storage root (``spark.pitchline.storage.root``, by default a folder in the
+warehouse), and the catalog entry is (re)registered over that folder after every
+write. A new session, or a catalog that forgot its entries, therefore finds the
+published rows where it expects them instead of tripping over an existing folder.
+Parquet tables have no transaction log, so an upsert is staged: the merged rows
+are written to a staging table first and the target is then replaced from it.
+That is single-writer and not atomic across the two steps; a failure before the
+replace leaves the target untouched.
 """
 
 from __future__ import annotations
@@ -27,6 +31,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+ROOT_CONF = "spark.pitchline.storage.root"
+
+
+def storage_root(spark: SparkSession) -> str:
+    """Folder for Parquet outputs: ``spark.pitchline.storage.root`` or a folder in the warehouse."""
+    root = spark.conf.get(ROOT_CONF, None)
+    if root:
+        return root
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/pitchline_files"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds the rows of catalog table ``name`` (``database.table``)."""
+    database, _, table = name.rpartition(".")
+    return f"{storage_root(spark).rstrip('/')}/tables/{database or 'default'}/{table}"
+
+
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
@@ -35,15 +56,22 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+def _register(spark: SparkSession, name: str, location: str, replace: bool) -> None:
+    """Point the catalog entry of ``name`` at its folder (dropping an external entry keeps the files)."""
+    if replace and table_exists(spark, name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def replace_table(df: DataFrame, name: str) -> None:
     """Replace a catalog table's rows and schema, creating its namespace if missing."""
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    writer = df.write.mode("overwrite").format("parquet").option("overwriteSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    location = table_location(spark, name)
+    df.write.mode("overwrite").parquet(location)
+    _register(spark, name, location, replace=True)
 
 
 def overwrite_merging_schema(df: DataFrame, name: str) -> None:
@@ -170,4 +198,6 @@ def append_table(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    df.write.mode("append").format("parquet").saveAsTable(name)
+    location = table_location(spark, name)
+    df.write.mode("append").parquet(location)
+    _register(spark, name, location, replace=False)

@@ -60,3 +60,19 @@ def test_failed_gold_gate_leaves_tables_unchanged(spark, scratch):
     kinds = {(r["kind"], r["table_name"], r["column_name"]) for r in result.violations.collect()}
     assert ("NULLS", "team_form", "match_date") in kinds
     assert not spark.catalog.tableExists(f"{ctx.database('gold')}.team_form")
+
+
+def test_republish_when_the_catalog_forgot_the_table(spark):
+    from pitchline.sources.sinks import append_table, replace_table
+
+    name = f"pitchline_test.forgotten_{uuid.uuid4().hex[:8]}"
+    replace_table(spark.createDataFrame([(1, "a")], "k int, v string"), name)
+    spark.sql(f"DROP TABLE {name}")  # the entry goes, the folder stays, as in a new session
+    replace_table(spark.createDataFrame([(2, "b")], "k int, v string"), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(2, "b")]
+
+    log = f"pitchline_test.log_{uuid.uuid4().hex[:8]}"
+    append_table(spark.createDataFrame([(1,)], "n int"), log)
+    spark.sql(f"DROP TABLE {log}")
+    append_table(spark.createDataFrame([(2,)], "n int"), log)
+    assert sorted(r[0] for r in spark.table(log).collect()) == [1, 2]
