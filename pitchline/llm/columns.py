@@ -17,6 +17,10 @@ def document_bytes(documents: DataFrame) -> DataFrame:
     )
 
 
+def _array(values, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:
     """Apply ``make`` to each Arrow batch of ``df``; it returns one list or array per output column."""
     target = df.sparkSession.createDataFrame([], schema).schema
@@ -29,7 +33,7 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, list]]
         for batch in batches:
             made = make(batch)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(made[n], type=arrow.field(n).type) for n in names], schema=arrow
+                [_array(made[n], arrow.field(n).type) for n in names], schema=arrow
             )
 
     return df.mapInArrow(run, target)

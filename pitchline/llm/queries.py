@@ -8,7 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchline.llm.decontamination import leaks
+from pitchline.llm.html_content import page_texts
 from pitchline.llm.packing import pack_documents
+from pitchline.llm.quality_rules import judge
+from pitchline.llm.repeated_text import without_repeats
 from pitchline.llm.simhash import near_duplicates
 from pitchline.llm.token_files import read_token_files, token_digests, write_token_files
 from pitchline.llm.tokens import word_tokenizer
@@ -18,6 +22,27 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return judge(_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_texts(_table(spark, data_dir, "pages"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and checksum of every document once strings seen earlier in the corpus are removed."""
+    kept = without_repeats(_table(spark, data_dir, "documents"))
+    return kept.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training windows of 2048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), word_tokenizer())
