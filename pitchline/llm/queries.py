@@ -7,9 +7,12 @@ its operator with the parameters meant for production.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchline.llm import language_id, quality_votes, toxicity
 from pitchline.llm.decontamination import leaks
 from pitchline.llm.html_content import page_texts
+from pitchline.llm.labelled import fold
 from pitchline.llm.packing import pack_documents
 from pitchline.llm.quality_rules import judge
 from pitchline.llm.repeated_text import without_repeats
@@ -32,6 +35,31 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three folds of the labels."""
+    documents, held = _table(spark, data_dir, "documents"), fold(3) == 1
+    labels = _table(spark, data_dir, "labels").where(~held).selectExpr("doc_id", "toxic AS label")
+    return toxicity.toxicity(documents, toxicity.fit(documents, labels)).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds."""
+    documents, held = _table(spark, data_dir, "documents"), fold(4) == 2
+    model = language_id.fit(documents, documents.where(~held).selectExpr("doc_id", "lang AS label"))
+    return language_id.languages(documents, model).select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four of five folds of the labels."""
+    documents, held = _table(spark, data_dir, "documents"), fold(5) == 0
+    labels = _table(spark, data_dir, "labels").where(~held).selectExpr("doc_id", "quality AS label")
+    return quality_votes.quality(documents, quality_votes.fit(documents, labels)).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= quality_votes.GOOD).cast("int").alias("predicted")
+    )
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return page_texts(_table(spark, data_dir, "pages"))

@@ -280,8 +280,11 @@ def _cut(found: DataFrame) -> DataFrame:
             start, until = (own.field(n).to_numpy(zero_copy_only=False) for n in ("start", "until"))
             _, start, until = _spans(np.zeros(len(start), np.int64), start, np.minimum(until, sizes[i]))
             edges = [0, *np.stack((start, until), 1).ravel().tolist(), sizes[i]]
-            texts[i] = b"".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
-            removed[i], runs[i] = sizes[i] - len(texts[i]), len(start)
+            parts = [texts[i][a:b] for a, b in zip(edges[::2], edges[1::2])]
+            removed[i], runs[i] = sizes[i] - sum(map(len, parts)), len(start)
+            if "row" in batch.schema.names:  # whole characters only
+                parts = [p.decode("utf-8", "ignore").encode() for p in parts]
+            texts[i] = b"".join(parts)
         rest = {"row": batch.column("row")} if "row" in batch.schema.names else {}
         return {
             "doc_id": batch.column("doc_id"), "kept": texts, "n_bytes": sizes, "n_removed": removed, "n_spans": runs
@@ -298,7 +301,7 @@ def without_repeats(documents: DataFrame, whole_rows: bool = False) -> DataFrame
     in a document with a smaller doc_id, or further up in the same one. Strings are
     judged on the input, may overlap, and never cross documents. Returns ``doc_id``, the
     bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs), and with
-    ``whole_rows`` the input row as the struct ``row``.
+    ``whole_rows`` the other columns as the struct ``row``; then characters cut in half go too.
 
     A null text is empty. Rows that share a doc_id and text count as one document, so they
     don't remove each other. Rows without a doc_id are returned whole and remove nothing.
@@ -329,3 +332,14 @@ def without_repeats(documents: DataFrame, whole_rows: bool = False) -> DataFrame
         .agg(F.collect_list(F.struct("start", "until")).alias("spans"))
     )
     return _cut(texts.join(spans.hint("shuffle_hash"), "doc_id", "left"))
+
+
+def unrepeated(documents: DataFrame) -> DataFrame:
+    """``documents`` with the same columns, repeats cut out of ``text`` and ``n_chars``, if there is one, counted anew.
+
+    Null texts become empty ones; a document that repeats others throughout stays as an empty text.
+    """
+    found = without_repeats(documents, whole_rows=True)
+    text = F.col("kept").cast("string")
+    new = {"text": text, "n_chars": F.char_length(text).cast(dict(documents.dtypes).get("n_chars", "long"))}
+    return found.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns])
