@@ -21,8 +21,10 @@ def _array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
 
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``make`` to each Arrow batch of ``df``; it returns one list or array per output column."""
+def map_batches(
+    df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, list]], schema: str, rows: int = 1000
+) -> DataFrame:
+    """Apply ``make`` to ``df``, at most ``rows`` rows at a time; it returns one list or array per output column."""
     target = df.sparkSession.createDataFrame([], schema).schema
     names = target.names
 
@@ -30,7 +32,7 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, list]]
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(target)
-        for batch in batches:
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
             made = make(batch)
             yield pa.RecordBatch.from_arrays(
                 [_array(made[n], arrow.field(n).type) for n in names], schema=arrow

@@ -36,7 +36,7 @@ class _Words(dict):
     whether it is a unit.
     """
 
-    limit = 400_000
+    limit = 250_000
 
     def __init__(self):
         super().__init__()

@@ -160,6 +160,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
         documents.where("doc_id IS NOT NULL"),
         make,
         "key long, entry long, doc_id long, start long, until long, common long",
+        rows=4000,
     )
 
 

@@ -16,7 +16,7 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Punctuation that ends a match wherever a letter or digit comes before it.
 CLOSING = b".,!?;:*#$%&"
 #: Words kept before the cache starts anew, which bounds a worker's memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class _WordIds(dict):

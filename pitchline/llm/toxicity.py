@@ -28,7 +28,7 @@ SIGNS = 4
 #: Words of a passage over which likelihoods are compared.
 PASSAGE = 8
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|-_=+/\\~`^@"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class _Hashes(dict):
