@@ -64,7 +64,7 @@ def test_without_labels_nothing_is_rejected(corpus):
     assert quality_votes.quality(corpus.where("false"), None).count() == 0
 
 
-ITEM = "Anna Smith buys 12 kg of apples for her shop. Later Anna gives 5 apples to Peter and keeps the rest at home."
+ITEM = "Today Anna buys 12 kg of apples for her shop. Later Anna gives 5 apples to Peter and keeps the rest at home."
 
 
 @pytest.mark.parametrize(
