@@ -1,9 +1,4 @@
-"""Approximate aggregates: distinct players per decade and goal-minute quartiles.
-
-HyperLogLog++ (``approx_count_distinct``) gives the per-era estimate in one pass.
-Eras whose estimate is small are recounted exactly: their rows are few by
-definition, and the set of such eras is bounded by the number of decades.
-"""
+"""Approximate aggregates: distinct players per decade and goal-minute quartiles."""
 
 from __future__ import annotations
 
@@ -12,24 +7,18 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.labels import era_sql
 
-EXACT_BELOW = 200
+#: Binary logarithm of the values that a sketch keeps; up to so many distinct ones it is exact.
+SKETCH_SIZE = 14
 
 
-def distinct_players_by_era(appearances: DataFrame, rsd: float = 0.02, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Appearances (exact) and distinct non-null players (estimate, exact when small) per era."""
-    rows = appearances.selectExpr(f"{era_sql('match_date')} AS era", "player_id")
-    estimate = rows.groupBy("era").agg(
-        F.expr("count(1) AS appearances"), F.expr(f"approx_count_distinct(player_id, {rsd}) AS _estimate")
-    )
-    small = estimate.filter(f"_estimate < {exact_below}").selectExpr("era AS _small_era")
-    exact = (
-        rows.join(F.broadcast(small), F.expr("era <=> _small_era"), "left_semi")
+def distinct_players_by_era(appearances: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Appearances (exact) and distinct non-null players (from a theta sketch) per era, in one pass."""
+    return (
+        appearances.selectExpr(f"{era_sql('match_date')} AS era", "player_id")
         .groupBy("era")
-        .agg(F.expr("count(DISTINCT player_id) AS _exact"))
-        .withColumnRenamed("era", "_exact_era")
+        .agg(F.expr("count(1) AS appearances"), F.expr(f"theta_sketch_agg(player_id, {size}) AS sketch"))
+        .selectExpr("era", "appearances", "CAST(coalesce(theta_sketch_estimate(sketch), 0) AS BIGINT) AS approx_players")
     )
-    j = estimate.join(exact, F.expr("era <=> _exact_era"), "left")
-    return j.selectExpr("era", "appearances", "CAST(coalesce(_exact, _estimate) AS BIGINT) AS approx_players")
 
 
 def minute_quartiles(goal_events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.numeric import pct_sql, ratio_sql
-from pitchline.operators.sequence import day_id_segment_sql, prefix_totals, trailing_pairs
+from pitchline.operators.sequence import in_blocks, prefix_totals
 
 FORM_COLUMNS = (
     "team", "team_code", "match_id", "match_date", "result", "goals_scored", "goals_conceded",
@@ -33,48 +33,31 @@ POINTS_SQL = "CAST(CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS INT
 
 
 def match_sequence(team_matches: DataFrame) -> DataFrame:
-    """Add ``team_match_number`` (1-based position per team in date, id order).
-
-    Each team is split into calendar-day segments, so a team that plays a large
-    share of all matches is numbered by many tasks, not one.
-    """
-    seg = team_matches.selectExpr("*", f"{day_id_segment_sql('match_date', 'match_id')} AS _seg")
+    """Add ``team_match_number`` (1-based position per team in date, id order)."""
     numbered = prefix_totals(
-        seg,
+        team_matches,
         keys=["team"],
-        segment="_seg",
-        order=["match_id", "is_home DESC"],
+        order=["match_date", "match_id"],
+        ties=["is_home DESC"],
         values={"team_match_number": "CAST(1 AS BIGINT)"},
         inclusive=True,
     )
-    cols = [c for c in numbered.columns if c not in ("_seg", "team_match_number")]
-    return numbered.selectExpr(*cols, "CAST(team_match_number AS INT) AS team_match_number")
+    return numbered.selectExpr(*team_matches.columns, "CAST(team_match_number AS INT) AS team_match_number")
 
 
 def _form_from_numbered(numbered: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Trailing-window form of rows that already carry ``team_match_number`` and ``points``."""
-    widest = max(windows)
     short = min(windows)
-    carry = ["result", "points", "goals_scored", "goals_conceded", "match_date"]
-    pairs = trailing_pairs(numbered, keys=["team"], position="team_match_number", width=widest, carry=carry)
-
-    aggs = []
+    ordered = "PARTITION BY team, _block ORDER BY team_match_number"
+    aggs = [f"lag({c}) OVER ({ordered}) AS {n}" for c, n in (("result", "prev_result"), ("match_date", "_prev_date"))]
     for n in windows:
-        inside = f"_lag <= {n}"
-        aggs += [
-            f"count(CASE WHEN {inside} THEN 1 END) AS form_{n}_matches",
-            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'W' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_wins",
-            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'D' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_draws",
-            f"CAST(sum(CASE WHEN {inside} THEN (CASE WHEN _p_result = 'L' THEN 1 ELSE 0 END) END) AS BIGINT) AS form_{n}_losses",
-            f"CAST(sum(CASE WHEN {inside} THEN _p_points END) AS BIGINT) AS form_{n}_points",
-            f"CAST(sum(CASE WHEN {inside} THEN _p_goals_scored END) AS BIGINT) AS form_{n}_goals_scored",
-            f"CAST(sum(CASE WHEN {inside} THEN _p_goals_conceded END) AS BIGINT) AS form_{n}_goals_conceded",
-        ]
-    aggs += [
-        "max(CASE WHEN _lag = 1 THEN _p_result END) AS prev_result",
-        "max(CASE WHEN _lag = 1 THEN _p_match_date END) AS _prev_date",
-    ]
-    grouped = pairs.groupBy(*numbered.columns, "_block").agg(*[F.expr(a) for a in aggs])
+        past = f"OVER ({ordered} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+        aggs.append(f"count(1) {past} AS form_{n}_matches")
+        for name, letter in (("wins", "W"), ("draws", "D"), ("losses", "L")):
+            aggs.append(f"sum(CASE WHEN result = '{letter}' THEN 1L ELSE 0L END) {past} AS form_{n}_{name}")
+        for name in ("points", "goals_scored", "goals_conceded"):
+            aggs.append(f"CAST(sum({name}) {past} AS BIGINT) AS form_{n}_{name}")
+    grouped = in_blocks(numbered, "team_match_number", max(windows)).selectExpr("*", *aggs).filter("NOT _copy").drop("_copy")
 
     derived = {
         "days_since_last_match": "CAST(datediff(match_date, _prev_date) AS INT)",
@@ -138,14 +121,11 @@ def win_streaks(team_matches: DataFrame) -> DataFrame:
     ``max(struct(...))`` aggregate, combined on the map side, not a per-team window.
     ``streaks`` counts the team's winning runs.
     """
-    base = team_matches.selectExpr(
-        *_BASE, f"{POINTS_SQL} AS points", f"{day_id_segment_sql('match_date', 'match_id')} AS _seg"
-    )
     totals = prefix_totals(
-        base,
+        team_matches.selectExpr(*_BASE),
         keys=["team"],
-        segment="_seg",
-        order=["match_id", "is_home DESC"],
+        order=["match_date", "match_id"],
+        ties=["is_home DESC"],
         values={"_n": "CAST(1 AS BIGINT)", "_wins": "CAST(CASE WHEN result = 'W' THEN 1 ELSE 0 END AS BIGINT)"},
         inclusive=True,
     )

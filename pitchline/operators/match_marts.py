@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.labels import era_sql, quote, stage_category_sql
 from pitchline.functions.numeric import pct_sql, ratio_sql, tenths_sql
 from pitchline.operators.ranking import global_rank, top_k
-from pitchline.operators.sequence import day_id_segment_sql, prefix_totals
+from pitchline.operators.sequence import prefix_totals
 
 PERFORMANCE_COLUMNS = (
     "team", "team_code", "total_matches", "total_wins", "total_draws", "total_losses", "win_rate",
@@ -331,20 +331,17 @@ def prior_meetings(matches: DataFrame) -> DataFrame:
     """Per match, the pair's meetings and wins strictly before it in (match_date, match_id) order.
 
     Null-dated matches neither count as earlier meetings nor get any (all 0).
-    Pairs are split into calendar-day segments, so a frequent pairing is spread
-    over many tasks.
+    A frequent pairing is spread over many tasks.
     """
     m = matches.selectExpr(
         "match_id", "match_date", "winner",
         "least(home_team, away_team) AS team_1", "greatest(home_team, away_team) AS team_2",
-        f"{day_id_segment_sql('match_date', 'match_id')} AS _seg",
     )
     dated = "match_date IS NOT NULL"
     totals = prefix_totals(
         m,
         keys=["team_1", "team_2"],
-        segment="_seg",
-        order=["match_id"],
+        order=["match_date", "match_id"],
         values={
             "total_meetings": f"CAST(CASE WHEN {dated} THEN 1 ELSE 0 END AS BIGINT)",
             "h2h_team1_wins": f"CAST(CASE WHEN {dated} AND winner = team_1 THEN 1 ELSE 0 END AS BIGINT)",

@@ -1,20 +1,15 @@
 """Ordered per-key computations that stay balanced when one key is hot.
 
 A ``Window.partitionBy(team)`` sends every row of a team to one task; a team that
-plays in a quarter of all matches would make that task a quarter of the job. The
-operators here split each key into *segments* (for example one calendar day) that
-are contiguous in the order:
-
-* ``prefix_totals`` adds, per key, running totals in order. Segments are calendar
-  days, further split by a fixed-length id prefix. Per-segment totals are
-  aggregated first (map-side combined), their offsets are a running sum over the
-  small (key, segment) table, and the within-segment part is a window over
-  (key, segment) only.
-* ``trailing_pairs`` pairs each row with the rows 1..width positions before it.
-  Positions are grouped into blocks of ``width``; a row's predecessors lie in its own
-  block or the one before, so an equi-join on (key, block) with a range residual
-  finds them. Every join group holds at most ``width`` rows per side, so no task
-  sees more than a bounded slice of a hot key.
+plays in a quarter of all matches would make that task a quarter of the job. Two
+operators avoid it:
+
+* ``prefix_totals`` sorts all rows by range, which cuts a hot key into as many pieces as
+  it needs at boundaries taken from the data. Totals run within a piece, and the few
+  totals of whole pieces tell where each one starts.
+* ``in_blocks`` gives numbered rows to blocks of a fixed number of positions and copies the
+  last few of each block into the next, so that an ordinary window over (key, block)
+  sees all the rows before a row that it may ask for.
 """
 
 from __future__ import annotations
@@ -24,24 +19,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_SEGMENT = -(2**62)
+from pitchline.sources.scratch import stored
 
-
-ID_PREFIX_LENGTH = 8
-
-
-def day_segment_sql(date_expr: str) -> str:
-    """Segment key of a date: days since 1970-01-01, a null date ordered first."""
-    return f"coalesce(CAST(unix_date({date_expr}) AS BIGINT), {NULL_SEGMENT})"
-
-
-def day_id_segment_sql(date_expr: str, id_expr: str, prefix_length: int = ID_PREFIX_LENGTH) -> str:
-    """Segment key of (date, id) order: the day, then a fixed-length prefix of the id.
-
-    Fixed-length prefixes compare like the ids they start, so segments stay
-    contiguous in (date, id) order while a busy day is split into id ranges.
-    """
-    return f"named_struct('day', {day_segment_sql(date_expr)}, 'id', substring({id_expr}, 1, {prefix_length}))"
+#: Positions of a key that one window sorts together.
+BLOCK = 1000
 
 
 def _cols(names: Sequence[str]) -> str:
@@ -51,69 +32,49 @@ def _cols(names: Sequence[str]) -> str:
 def prefix_totals(
     df: DataFrame,
     keys: Sequence[str],
-    segment: str,
     order: Sequence[str],
     values: Mapping[str, str],
     inclusive: bool,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Add running totals of ``values`` (SQL expressions) per key in (segment, order) order.
+    """Add running totals of ``values`` (SQL expressions) per key in the order of the columns ``order``.
 
-    ``inclusive`` counts the row itself; otherwise only earlier rows count. The
-    order items (SQL text) must make rows unique within (key, segment). Totals of
-    no rows are 0.
+    ``inclusive`` counts the row itself; otherwise only earlier rows count. Nulls come
+    first; ``ties`` (SQL text) orders rows that are equal in ``order``. Totals of no rows are 0.
+    The sorted rows are written once to the shared folder, as their pieces must not
+    change between the two steps.
     """
     names = list(values)
-    cols = df.columns
-    base = df.selectExpr("*", *[f"{values[n]} AS _v_{n}" for n in names])
+    sorted_rows = df.selectExpr("*", *[f"{values[n]} AS _v_{n}" for n in names]).repartitionByRange(*keys, *order)
+    pieces = stored(sorted_rows.withColumn("_piece", F.spark_partition_id()), "sorted")
 
-    seg_totals = base.groupBy(*keys, segment).agg(*[F.expr(f"sum(_v_{n}) AS _v_{n}") for n in names])
-    before = f"PARTITION BY {_cols(keys)} ORDER BY `{segment}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = seg_totals.selectExpr(
+    whole = pieces.groupBy(*keys, "_piece").agg(*[F.expr(f"sum(_v_{n}) AS _v_{n}") for n in names])
+    before = f"PARTITION BY {_cols(keys)} ORDER BY _piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    starts = whole.selectExpr(
         *[f"`{k}` AS `_o_{k}`" for k in keys],
-        f"`{segment}` AS _o_segment",
+        "_piece AS _o_piece",
         *[f"coalesce(sum(_v_{n}) OVER ({before}), 0) AS _o_{n}" for n in names],
     )
-
     upper = "CURRENT ROW" if inclusive else "1 PRECEDING"
     within = (
-        f"PARTITION BY {_cols([*keys, segment])} ORDER BY {', '.join(order)} "
+        f"PARTITION BY {_cols([*keys, '_piece'])} ORDER BY {', '.join([*order, *ties])} "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND {upper}"
     )
-    ranked = base.selectExpr("*", *[f"coalesce(sum(_v_{n}) OVER ({within}), 0) AS _w_{n}" for n in names])
-    cond = " AND ".join([f"`{k}` <=> `_o_{k}`" for k in keys] + [f"`{segment}` <=> _o_segment"])
-    joined = ranked.join(offsets, F.expr(cond), "inner")
-    return joined.selectExpr(*[f"`{c}`" for c in cols], *[f"_w_{n} + _o_{n} AS `{n}`" for n in names])
+    running = pieces.selectExpr("*", *[f"coalesce(sum(_v_{n}) OVER ({within}), 0) AS _w_{n}" for n in names])
+    same = " AND ".join([f"`{k}` <=> `_o_{k}`" for k in keys] + ["_piece = _o_piece"])
+    return running.join(starts, F.expr(same)).selectExpr(
+        *[f"`{c}`" for c in df.columns], *[f"_w_{n} + _o_{n} AS `{n}`" for n in names]
+    )
 
 
-def trailing_pairs(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    width: int,
-    carry: Sequence[str],
-) -> DataFrame:
-    """Left-join every row to the rows 1..``width`` positions before it within its key.
+def in_blocks(df: DataFrame, position: str, width: int, block: int = BLOCK) -> DataFrame:
+    """Add ``_block`` and ``_copy``: every row in its own block, the last ``width`` of each also in the next.
 
-    ``position`` numbers rows from 1 per key. Output: every column of ``df``, plus
-    ``_block``, ``_lag`` (1..width, null when the row has no predecessor) and each
-    ``carry`` column of the predecessor as ``_p_<name>``. Group by the input
-    columns and ``_block`` to aggregate per row without another shuffle.
+    ``position`` numbers rows from 1 per key. A window over (key, ``_block``) in this order
+    sees the ``width`` rows before every row whose ``_copy`` is false; drop the others after it.
     """
-    block = f"CAST((`{position}` - 1) div {width} AS BIGINT)"
-    targets = df.selectExpr("*", f"{block} AS _block")
-    providers = df.selectExpr(
-        *[f"`{k}` AS `_pk_{k}`" for k in keys],
-        f"`{position}` AS _p_pos",
-        *[f"`{c}` AS `_p_{c}`" for c in carry],
-        f"explode(array({block}, {block} + 1)) AS _p_block",
-    )
-    cond = " AND ".join(
-        [f"`{k}` <=> `_pk_{k}`" for k in keys]
-        + ["_block = _p_block", f"_p_pos < `{position}`", f"_p_pos >= `{position}` - {width}"]
-    )
-    joined = targets.join(providers, F.expr(cond), "left")
-    return joined.selectExpr(
-        *[f"`{c}`" for c in targets.columns],
-        f"`{position}` - _p_pos AS _lag",
-        *[f"`_p_{c}`" for c in carry],
+    own = f"CAST((`{position}` - 1) div {block} AS BIGINT)"
+    late = f"(`{position}` - 1) % {block} >= {block} - {width}"
+    return df.selectExpr("*", f"explode(if({late}, array({own}, {own} + 1), array({own}))) AS _block").selectExpr(
+        "*", f"_block != {own} AS _copy"
     )

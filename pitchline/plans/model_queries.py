@@ -171,15 +171,16 @@ def outcome_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline and tuned runs side by side with the tuned model's macro-F1 gain."""
+    """Recorded baseline and tuned runs on these rows side by side, with the tuned model's macro-F1 gain.
+
+    Reads the runs table only; fails if either run has yet to be made.
+    """
     ctx = default_context(spark)
     key = fingerprint(training_rows(spark, data_dir))
-    if latest_run(spark, ctx, "baseline", key) is None:
-        train_baseline(spark, data_dir, ctx)
-    if latest_run(spark, ctx, "tuned", key) is None:
-        run_tuning(spark, data_dir, ctx)
     runs = {}
     for name in ("baseline", "tuned"):
         r = latest_run(spark, ctx, name, key)
+        if r is None:
+            raise LookupError(f"no {name} run is recorded for these training rows")
         runs[name] = (r["params"], r["train_rows"], r["test_rows"], r["accuracy"], r["macro_f1"])
     return md.compare_runs(spark, runs)

@@ -189,7 +189,7 @@ def publish_player_aggregates(
     """Stage the eight enriched aggregates, gate them with the suite, then publish them."""
     staged = {}
     for name, df in build_aggregates(sources).items():
-        path = ctx.folder("player", "silver", name)
+        path = ctx.folder("staging", ctx.run_id, "player", name)
         write_parquet(df, path)
         staged[name] = spark.read.parquet(path)
     report = quality_report(staged)
@@ -201,9 +201,10 @@ def publish_player_aggregates(
     if published:
         ensure_namespace(spark, ctx.database("player"))
         for name, df in staged.items():
+            write_parquet(df, ctx.folder("player", "silver", name))
             replace_table(df, ctx.table("player", name))
     else:
-        log.warning("player quality suite failed %d checks; catalog tables left unchanged", len(failed))
+        log.warning("player quality suite failed %d checks; published rows left unchanged", len(failed))
     counts = _counts(spark, [(name, df.count()) for name, df in staged.items()], "table_name")
     return counts, report, published
 

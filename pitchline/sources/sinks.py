@@ -1,23 +1,28 @@
 """Sinks: Parquet folders and catalog tables, with replace, schema-merging and upsert modes.
 
-Catalog tables are external Parquet tables: each one's rows live in a folder under
-the storage root (``spark.pitchline.storage.root``, by default a folder in the
-warehouse), and the catalog entry is (re)registered over that folder after every
-write. A new session, or a catalog that forgot its entries, therefore finds the
-published rows where it expects them instead of tripping over an existing folder.
-Parquet tables have no transaction log, so an upsert is staged: the merged rows
-are written to a staging table first and the target is then replaced from it.
-That is single-writer and not atomic across the two steps; a failure before the
-replace leaves the target untouched.
+A catalog table is an external Parquet table under the storage root
+(``spark.pitchline.storage.root``, by default a folder in the warehouse). Every write
+goes to a folder of its own, and the last one that was completed is the table. So a
+write that fails halfway changes nothing, readers keep the rows they began with, and
+two writers never touch each other's files. Tables are found by these folders, not by
+the session's catalog, which may have forgotten them; the catalog entry is renewed
+whenever it is needed. Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.sources.scratch import stored
+
+
+_registering = threading.Lock()
+
 
 class KeyViolation(ValueError):
     """A source handed to an upsert has a null or repeated key."""
@@ -52,38 +57,51 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of the table's completed writes, in the order in which they were completed."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_location(spark, name)}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    done = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
+    return [path for _, path in done]
 
 
-def _register(spark: SparkSession, name: str, location: str, replace: bool) -> None:
-    """Point the catalog entry of ``name`` at its folder (dropping an external entry keeps the files)."""
-    if replace and table_exists(spark, name):
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {name}")
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the table has rows published by any session; if so, its catalog entry is renewed."""
+    done = versions(spark, name)
+    if not done:
+        return spark.catalog.tableExists(name)
+    if not spark.catalog.tableExists(name):
+        _register(spark, name, done)
+    return True
 
 
-def replace_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table's rows and schema, creating its namespace if missing."""
-    spark = df.sparkSession
+def _register(spark: SparkSession, name: str, done: Sequence[str]) -> None:
+    """Point the catalog entry at the table's last version, or for a log at all of its parts."""
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    location = table_location(spark, name)
-    df.write.mode("overwrite").parquet(location)
-    _register(spark, name, location, replace=True)
+    if done[-1].rpartition("/")[2].startswith("part-"):
+        where = f"OPTIONS (path '{table_location(spark, name)}', recursiveFileLookup 'true')"
+    else:
+        where = f"LOCATION '{done[-1]}'"
+    with _registering:  # threads of one session share its catalog
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet {where}")
 
 
-def overwrite_merging_schema(df: DataFrame, name: str) -> None:
-    """Replace rows; the published schema becomes the old columns plus the new ones.
+def replace_table(df: DataFrame, name: str) -> str:
+    """Replace a catalog table's rows and schema, creating its namespace if missing; returns the new version."""
+    spark = df.sparkSession
+    path = f"{table_location(spark, name)}/all-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _register(spark, name, versions(spark, name))
+    return path
 
-    Only the old table's schema is read, never its rows, so the plan does not read
-    the table it overwrites.
-    """
+
+def overwrite_merging_schema(df: DataFrame, name: str) -> None:
+    """Replace rows; the published schema becomes the old columns plus the new ones."""
     spark = df.sparkSession
     if table_exists(spark, name):
-        old = spark.table(name).schema
-        empty = spark.createDataFrame([], old)
+        empty = spark.createDataFrame([], spark.table(name).schema)
         df = empty.unionByName(df, allowMissingColumns=True)
     replace_table(df, name)
 
@@ -115,28 +133,32 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(source.select(*target.columns), allowMissingColumns=False)
 
 
-def upsert(source: DataFrame, name: str, keys: Sequence[str], staging_suffix: str = "__staging") -> None:
+def upsert(source: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Upsert ``source`` into table ``name`` by ``keys``.
 
     Matched keys take all of the source row's values, new keys are inserted and no
     row is deleted. A source with a null key part or a repeated key is rejected and
     the target is left unchanged. Re-applying the same source gives the same table.
+    If another writer completed a version meanwhile, the merge is repeated on it.
     """
     spark = source.sparkSession
+    source = stored(source, "upsert")
     null_rows, repeats = check_source_keys(source, keys)
     if null_rows or repeats:
         raise KeyViolation(
             f"upsert into {name} rejected: {null_rows} rows with a null key, {repeats} repeated keys"
         )
-    if not table_exists(spark, name):
-        replace_table(source, name)
-        return
-    target = spark.table(name)
-    merged = merge_by_key(target, source.select(*target.columns), keys)
-    staging = name + staging_suffix
-    replace_table(merged, staging)
-    replace_table(spark.table(staging), name)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    while True:
+        before = versions(spark, name)
+        merged = source
+        if before:
+            target = spark.read.parquet(before[-1])
+            merged = merge_by_key(target, source.select(*target.columns), keys)
+        written = replace_table(merged, name).rpartition("/")[2]
+        names = [v.rpartition("/")[2] for v in versions(spark, name)]
+        earlier = names[: names.index(written)]
+        if earlier == [v.rpartition("/")[2] for v in before]:
+            return
 
 
 def _quote(text: str) -> str:
@@ -194,10 +216,7 @@ def publish_table(
 
 
 def append_table(df: DataFrame, name: str) -> None:
-    """Append rows to a catalog table, creating it (and its namespace) on first use."""
+    """Add rows to a log table, creating it (and its namespace) on first use."""
     spark = df.sparkSession
-    if "." in name:
-        ensure_namespace(spark, name.split(".")[0])
-    location = table_location(spark, name)
-    df.write.mode("append").parquet(location)
-    _register(spark, name, location, replace=False)
+    df.write.parquet(f"{table_location(spark, name)}/part-{uuid.uuid4().hex}")
+    _register(spark, name, versions(spark, name))

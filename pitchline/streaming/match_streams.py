@@ -4,10 +4,11 @@
   folders, one sub-folder per batch id written with overwrite, so a batch that is
   replayed after a failure replaces its own output: no row is lost or repeated.
 * ``upsert_match_stream`` keeps the latest version of every match in streaming
-  state (``max(struct(key_id, ...))`` per match_id, update mode) and merges the
-  changed matches into a conformed table that is bucketed by match_id, so a batch
-  rewrites only the buckets it touches. Team career records take each batch as
-  additive deltas (new versions minus the versions they replace).
+  state (``max(struct(key_id, ...))`` per match_id, update mode). A batch adds the
+  matches that it changed, and what they change in the teams' career counts, each in a
+  folder named for the batch. Both follow from earlier batches alone, so a batch that is
+  replayed after a stop, wherever it stopped, writes the same rows again.
+  ``current_matches`` and ``team_records`` read the two as tables.
 * ``dedup_goal_stream`` flags goal events and drops repeated deliveries with a
   state entry for every key_id.
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitchline.functions.numeric import pct_sql
 from pitchline.operators import match_marts as mm
 from pitchline.operators.conform import conform_matches, derive_results
 from pitchline.operators.lineage import add_lineage, row_hash_sql, split_quarantine
@@ -95,48 +97,16 @@ def ingest_match_stream(
     )
 
 
-def _bucket_sql(buckets: int) -> str:
-    return f"pmod(xxhash64(match_id), {buckets})"
+def _latest(versions: DataFrame) -> DataFrame:
+    """The last version of every match among the rows of several batches."""
+    columns = [c for c in versions.columns if c != BATCH_COLUMN]
+    best = versions.groupBy("match_id").agg(F.expr(f"max_by(struct({', '.join(columns)}), {BATCH_COLUMN}) AS best"))
+    return best.select("best.*")
 
 
-def merge_bucketed(spark: SparkSession, updates: DataFrame, target_dir: str, staging_dir: str, buckets: int) -> DataFrame:
-    """Replace the rows of ``updates``' match ids in the touched buckets of a bucketed folder.
-
-    The merged buckets and the replaced rows are written to ``staging_dir`` first,
-    then the touched buckets of the target are overwritten from there. Returns the
-    previous versions of the updated matches (read from the staging copy).
-    """
-    keyed = updates.selectExpr("*", f"{_bucket_sql(buckets)} AS _bucket")
-    touched = [r["_bucket"] for r in keyed.select("_bucket").distinct().collect()]
-    if not touched:
-        return spark.createDataFrame([], updates.schema)
-    has_target = _exists(spark, target_dir)
-    if has_target:
-        current = spark.read.parquet(target_dir).filter(F.col("_bucket").isin(touched))
-        ids = keyed.selectExpr("match_id AS _u_id")
-        kept = current.join(ids, F.expr("match_id = _u_id"), "left_anti")
-        replaced = current.join(ids, F.expr("match_id = _u_id"), "left_semi").drop("_bucket")
-        merged = kept.unionByName(keyed)
-    else:
-        merged = keyed
-        replaced = spark.createDataFrame([], updates.schema)
-    replaced.write.mode("overwrite").parquet(f"{staging_dir}/replaced")
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{staging_dir}/merged")
-    (
-        spark.read.parquet(f"{staging_dir}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target_dir)
-    )
-    return spark.read.parquet(f"{staging_dir}/replaced")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def current_matches(spark: SparkSession, conformed_dir: str) -> DataFrame:
+    """The conformed match table: one row per match, in its latest version."""
+    return _latest(spark.read.parquet(conformed_dir))
 
 
 def upsert_match_stream(
@@ -145,9 +115,7 @@ def upsert_match_stream(
     conformed_dir: str,
     team_dir: str,
     checkpoint_dir: str,
-    staging_dir: str,
     max_files_per_trigger: int = 1,
-    buckets: int = 16,
     run_tag: str = "stream",
 ) -> StreamingQuery:
     """Keep the conformed match table and team records current from arriving match files.
@@ -161,10 +129,9 @@ def upsert_match_stream(
     latest = bronze.groupBy("match_id").agg(F.expr(f"max(struct({payload})) AS _best"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        flat = batch.selectExpr("match_id", "_best.*")
-        conformed = derive_results(conform_matches(flat, _now()))
-        replaced = merge_bucketed(spark, conformed, conformed_dir, f"{staging_dir}/matches/{epoch}", buckets)
-        refresh_team_records(spark, conformed, replaced, team_dir, f"{staging_dir}/teams/{epoch}")
+        changed = derive_results(conform_matches(batch.selectExpr("match_id", "_best.*"), _now()))
+        changed.write.mode("overwrite").parquet(f"{conformed_dir}/{BATCH_COLUMN}={epoch}")
+        write_team_changes(spark, conformed_dir, team_dir, epoch)
 
     return (
         latest.writeStream.outputMode("update")
@@ -187,28 +154,27 @@ def _contributions(matches: DataFrame, sign: int) -> DataFrame:
     return counts.selectExpr("team", "team_code", *[f"{sign} * {c} AS {c}" for c in ADDITIVE])
 
 
-def refresh_team_records(spark: SparkSession, changed: DataFrame, replaced: DataFrame, team_dir: str, staging: str) -> None:
-    """Apply a batch's changes to the team career records as additive deltas.
+def write_team_changes(spark: SparkSession, conformed_dir: str, team_dir: str, epoch: int) -> None:
+    """Write what a batch changes in the career counts: its matches' counts minus those of the versions they replace."""
+    versions = spark.read.parquet(conformed_dir)
+    changed = versions.filter(f"{BATCH_COLUMN} = {epoch}").drop(BATCH_COLUMN)
+    ids = changed.selectExpr("match_id AS _id")
+    replaced = _latest(versions.filter(f"{BATCH_COLUMN} < {epoch}").join(ids, F.expr("match_id = _id"), "left_semi"))
+    changes = _contributions(changed, 1).unionByName(_contributions(replaced, -1))
+    changes.write.mode("overwrite").parquet(f"{team_dir}/{BATCH_COLUMN}={epoch}")
 
-    New match versions add their counts and the versions they replace subtract
-    theirs, so a batch costs work proportional to the batch, not to the table.
-    Rates are derived again from the updated counts; a (team, code) left with no
-    matches is dropped.
-    """
-    from pitchline.functions.numeric import pct_sql
 
-    delta = _contributions(changed, 1).unionByName(_contributions(replaced, -1))
-    if _exists(spark, team_dir):
-        delta = delta.unionByName(spark.read.parquet(team_dir).select("team", "team_code", *ADDITIVE))
-    totals = delta.groupBy("team", "team_code").agg(*[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in ADDITIVE])
-    records = totals.filter("total_matches > 0").selectExpr(
+def team_records(spark: SparkSession, team_dir: str) -> DataFrame:
+    """Career record per (team, code), summed over the changes of all batches; teams left without a match are dropped."""
+    totals = spark.read.parquet(team_dir).groupBy("team", "team_code").agg(
+        *[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in ADDITIVE]
+    )
+    return totals.filter("total_matches > 0").selectExpr(
         "team", "team_code", "total_matches", "total_wins", "total_draws", "total_losses",
         f"{pct_sql('total_wins', 'total_matches')} AS win_rate",
         "total_goals_scored", "total_goals_conceded", "total_goals_scored - total_goals_conceded AS goal_difference",
         "home_matches", "home_wins", "away_matches", "away_wins",
     )
-    records.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(team_dir)
 
 
 def dedup_goal_stream(

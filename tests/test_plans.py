@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from pitchline.operators import sequence
 from pitchline.plans import match_queries, player_queries, quality_queries, team_queries
 
 QUERIES = [
@@ -27,7 +28,8 @@ def test_no_python_evaluation_or_cartesian_product(spark, small_dir, module, nam
         assert operator not in plan, f"{name} plans {operator}"
 
 
-def test_form_scan_reads_only_needed_columns(spark, small_dir):
+def test_form_scan_reads_only_needed_columns(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sequence, "stored", lambda df, name: df)  # else the scan is in an earlier job
     plan = match_queries.team_form(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(match_id)]" in plan
     for unused in ("stadium_name", "score_penalties", "match_name", "result:"):

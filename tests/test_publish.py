@@ -6,6 +6,7 @@ import os
 import uuid
 from datetime import date
 
+from pitchline.plans.matches import COLUMN_COMMENTS
 from pitchline.operators import match_marts as mm
 from pitchline.operators.conform import silver_matches
 from pitchline.operators.form import team_form
@@ -42,7 +43,7 @@ def test_gold_refresh_publishes_marts_and_views(spark, scratch):
     props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.team_performance").collect()}
     assert props["pitchline.run_id"] == ctx.run_id
     comments = {r[0]: r[2] for r in spark.sql(f"DESCRIBE TABLE {db}.team_performance").collect()}
-    assert comments["win_rate"].startswith("Win percentage")
+    assert comments["win_rate"] == COLUMN_COMMENTS["win_rate"]
 
     # A rerun with fewer columns keeps the union of old and new columns.
     spark.createDataFrame([("x",)], "team string")
