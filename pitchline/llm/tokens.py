@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from unicodedata import category
+from unicodedata import category, is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: The id that ends each document.
 END_ID = 1
@@ -15,8 +16,8 @@ END_ID = 1
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Punctuation that ends a match wherever a letter or digit comes before it.
 CLOSING = b".,!?;:*#$%&"
-#: Words kept before the cache starts anew, which bounds a worker's memory.
-CACHED_WORDS = 250_000
+#: Words that a worker keeps, which bounds its memory; the first ones seen include the frequent ones.
+CACHED_WORDS = 400_000
 
 
 class _WordIds(dict):
@@ -25,17 +26,23 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(CLOSING)
         if len(core) < len(word) and category(core.decode("utf-8", "replace")[-1:] or " ")[0] in "LN":
             ids = self[core] + self[word[len(core) :]]
-        elif word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
         else:
             text = word.decode("utf-8", "replace")
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+            if word.isalpha():
+                found = [t.id for t in self.model.tokenize(text)]
+            elif text.isalpha() and text.islower() and is_normalized("NFC", text):  # a match by itself
+                found = [t.id for t in self.model.tokenize(self.letters.pre_tokenize_str(text)[0][0])]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
 
@@ -59,8 +66,6 @@ class Encoder:
         if self.words is None or b"<|" in text:  # special tokens are matched before letters change case
             ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes() + end
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
         return b"".join(map(self.words.__getitem__, text.lower().split())) + end
 
 
