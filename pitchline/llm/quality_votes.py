@@ -53,8 +53,11 @@ class Neighbours:
     def __init__(self, counts: np.ndarray, labels: np.ndarray, rarity: np.ndarray):
         self.rarity, self.labels = rarity, labels.astype(np.float32)
         rows = _weighted(counts, rarity)
-        values, vectors = np.linalg.eigh(rows.T.astype(np.float64) @ rows)
-        self.topics = vectors[:, -LATENT:].astype(np.float32)
+        found = np.random.default_rng(1).standard_normal((rows.shape[1], LATENT + 16), np.float32)
+        for _ in range(8):  # subspace iteration, which needs no matrix of terms by terms
+            found = np.linalg.qr(rows.T @ (rows @ found))[0]
+        turn = np.linalg.svd(rows @ found, full_matrices=False)[2]
+        self.topics = (found @ turn.T)[:, :LATENT]
         self.vectors = self._placed(rows)
 
     def _placed(self, rows: np.ndarray) -> np.ndarray:

@@ -107,8 +107,8 @@ def _continuations(documents: DataFrame, words: np.ndarray) -> np.ndarray:
 
     merged = map_batches(document_bytes(documents), make, "place int, marks long").groupBy("place")
     out = np.zeros(len(words))
-    for place, n in merged.agg(F.bit_count(F.bit_or("marks"))).collect():
-        out[place] = -64 * np.log1p(-min(n, 63) / 64)
+    found = merged.agg(F.bit_count(F.bit_or("marks")).alias("n")).toArrow()
+    out[found["place"].to_numpy()] = -64 * np.log1p(-np.minimum(found["n"].to_numpy(), 63) / 64)
     return out
 
 
@@ -185,7 +185,7 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> Toxici
     if sample.agg(F.countDistinct("label")).first()[0] < 2:
         return None
     learned = sample.where(f"NOT {held}").dropDuplicates(["text", "label"])
-    rows = _counted(learned).where(f"toxic + ordinary >= {LEAST}").toPandas().sort_values("key")
+    rows = _counted(learned).where(f"toxic + ordinary >= {LEAST}").toArrow().to_pandas().sort_values("key")
     one, two, three = (rows[rows.kind == k] for k in (1, 2, 3))
     words = (one.key.to_numpy(np.int64) >> 31, one.key.to_numpy(np.int64) & 0x7FFFFFFF)
     two = two[two.before.isin(words[0])]
