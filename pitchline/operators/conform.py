@@ -32,10 +32,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
     return ranked.filter("_latest = 1").drop("_latest")
 
 
-def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:
+def conform_matches(bronze: DataFrame, now: datetime, carry: Sequence[str] = ()) -> DataFrame:
     """Select, rename and trim the match columns; null penalty scores become 0.
 
-    Names and codes are trimmed before any result is derived from them.
+    Names and codes are trimmed before any result is derived from them. ``carry`` names
+    further columns of the source row to keep as they are.
     """
     return bronze.selectExpr(
         "match_id",
@@ -59,6 +60,7 @@ def conform_matches(bronze: DataFrame, now: datetime) -> DataFrame:
         "_batch_id",
         "_row_hash",
         f"{timestamp_sql(now)} AS _silver_processed_at",
+        *carry,
     )
 
 
@@ -79,17 +81,17 @@ RESULT_SQL = {
 }
 
 
-def derive_results(matches: DataFrame) -> DataFrame:
+def derive_results(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``winner``, ``match_outcome``, ``goal_difference``, ``decided_by_penalties``, ``total_goals``.
 
     winner counts a shoot-out; match_outcome is by goals only, so a shoot-out is a draw
     there. Null goals give ``Draw`` and ``draw``.
     """
-    exprs = [f"{RESULT_SQL[c]} AS {c}" if c in RESULT_SQL else c for c in SILVER_COLUMNS]
+    exprs = [f"{RESULT_SQL[c]} AS {c}" if c in RESULT_SQL else c for c in (*SILVER_COLUMNS, *carry)]
     return matches.selectExpr(*exprs)
 
 
-def silver_matches(bronze: DataFrame, now: datetime) -> DataFrame:
+def silver_matches(bronze: DataFrame, now: datetime, carry: Sequence[str] = ()) -> DataFrame:
     """Bronze rows to the conformed match table: latest row per match_id, trimmed, with results."""
     latest = keep_latest(bronze.filter("match_id IS NOT NULL"), ["match_id"], "key_id")
-    return derive_results(conform_matches(latest, now))
+    return derive_results(conform_matches(latest, now, carry), carry)

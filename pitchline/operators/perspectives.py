@@ -36,8 +36,11 @@ def unfold_sides(
     return df.selectExpr(*shared, f"inline(array({side(home)}, {side(away)}))")
 
 
-def team_match_log(matches: DataFrame) -> DataFrame:
-    """Each conformed match from both teams' perspectives, with W/D/L from ``match_outcome``."""
+def team_match_log(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each conformed match from both teams' perspectives, with W/D/L from ``match_outcome``.
+
+    ``carry`` names further match columns to keep on both rows.
+    """
     home = {
         "team": "home_team",
         "team_code": "home_team_code",
@@ -56,5 +59,5 @@ def team_match_log(matches: DataFrame) -> DataFrame:
         "is_home": "FALSE",
         "result": "CASE match_outcome WHEN 'home_win' THEN 'L' WHEN 'away_win' THEN 'W' ELSE 'D' END",
     }
-    shared = ["match_id", "match_date", "tournament_name", "stage_name", "extra_time", "penalty_shootout"]
-    return unfold_sides(matches, home, away, shared).select(*TEAM_MATCH_COLUMNS)
+    shared = ["match_id", "match_date", "tournament_name", "stage_name", "extra_time", "penalty_shootout", *carry]
+    return unfold_sides(matches, home, away, shared).select(*TEAM_MATCH_COLUMNS, *carry)

@@ -10,6 +10,7 @@ contract leaves the published table as it was.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,9 +148,9 @@ def conform_match_layer(spark: SparkSession, bronze: DataFrame, ctx: RunContext,
     return SilverConform(silver, fresh, profile, contract, published)
 
 
-def conformed_matches(spark: SparkSession, source: str, ctx: RunContext) -> DataFrame:
-    """Lazy silver matches straight from the feed."""
-    return silver_matches(bronze_rows(spark, source, ctx), ctx.now)
+def conformed_matches(spark: SparkSession, source: str, ctx: RunContext, carry: Sequence[str] = ()) -> DataFrame:
+    """Lazy silver matches straight from the feed, with the feed's ``carry`` columns added as they are."""
+    return silver_matches(bronze_rows(spark, source, ctx), ctx.now, carry)
 
 
 # ----------------------------------------------------------------------------- gold

@@ -1,4 +1,4 @@
-"""Source layouts of the nine tournament datasets.
+"""Source layouts of the ten tournament datasets.
 
 Every dataset has one layout; columns are bound by name, never by position, and
 every column is nullable. Minutes and 0/1 flags are integers after landing.
@@ -106,6 +106,10 @@ PENALTY_KICKS = _layout(
     "key_id bigint, penalty_kick_id string, " + _EVENT_CONTEXT + ", converted int"
 )
 
+HOST_COUNTRIES = _layout(
+    "key_id bigint, tournament_id string, tournament_name string, team_id string, team_name string, team_code string"
+)
+
 LAYOUTS: dict[str, StructType] = {
     "matches": MATCHES,
     "teams": TEAMS,
@@ -116,6 +120,7 @@ LAYOUTS: dict[str, StructType] = {
     "bookings": BOOKINGS,
     "substitutions": SUBSTITUTIONS,
     "penalty_kicks": PENALTY_KICKS,
+    "host_countries": HOST_COUNTRIES,
 }
 
 # Natural key of each dataset.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 DATASETS = (
     "matches", "teams", "players", "squads", "player_appearances", "goals", "bookings",
-    "substitutions", "penalty_kicks",
+    "substitutions", "penalty_kicks", "host_countries",
 )
 
 _DUCK_TO_SPARK = {
@@ -22,6 +22,7 @@ _DUCK_TO_SPARK = {
     "DATE": "date",
     "BOOLEAN": "boolean",
     "TIMESTAMP": "timestamp",
+    "VARCHAR[]": "array<string>",
 }
 
 
@@ -35,6 +36,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
