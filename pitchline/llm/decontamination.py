@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from zlib import crc32
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from pitchline.llm.columns import document_bytes, map_batches
 from pitchline.sources.scratch import stored
@@ -26,13 +27,15 @@ UNITS = frozenset(
     b"cent cents dollar dollars euro euros usd eur gbp".split()
 )
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|-_=+/\\~`^@"
+DIGITS = frozenset(b"0123456789")
+ENDS = frozenset(b".!?:")
 _BASE = 0x9E3779B97F4A7C15
 
 
 class _Words(dict):
-    """The number of each word as written; ``facts`` has a row for each number.
+    """The number of each word as written; ``facts`` has four values for each number.
 
-    A row holds the literal value, the word's own kind, whether it ends a sentence and
+    They are the literal value, the word's own kind, whether it ends a sentence and
     whether it is a unit.
     """
 
@@ -40,21 +43,23 @@ class _Words(dict):
 
     def __init__(self):
         super().__init__()
-        self.facts = np.zeros((1 << 16, 4), np.int64)
+        self.facts = array("q")
+
+    def clear(self) -> None:
+        super().clear()
+        self.facts = array("q")
 
     def __missing__(self, word: bytes) -> int:
         core = word.strip(MARKS)
         low = core.lower()
-        literal = (crc32(low) << 20 ^ crc32(low[::-1]) << 4) + 16 if core else 0
+        literal = xxh3_64_intdigest(low) >> 1 | 16 if core else 0
         kind = 0
-        if any(48 <= c <= 57 for c in core):
+        if not DIGITS.isdisjoint(core):
             kind = NUMBER
-        elif len(core) > 1 and core.decode("utf-8", "replace").istitle():
+        elif len(core) > 1 and not 97 <= core[0] <= 122 and core.decode("utf-8", "replace").istitle():
             kind = NAME
         n = self[word] = len(self)
-        if n == len(self.facts):
-            self.facts = np.concatenate((self.facts, np.zeros_like(self.facts)))
-        self.facts[n] = literal, kind, word[-1:] in b".!?:", low in UNITS
+        self.facts.extend((literal, kind, word[-1] in ENDS, low in UNITS))
         return n
 
 
@@ -72,7 +77,7 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     which = list(map(_words.__getitem__, text.replace(b"\n", b" . ").split()))
     if not which:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    literal, kind, ends, unit = _words.facts[which].T
+    literal, kind, ends, unit = np.frombuffer(_words.facts, np.int64).reshape(-1, 4)[which].T
     begins = np.concatenate(([1], ends[:-1]))
     kind = np.where((kind == NAME) & (begins == 1), 0, kind)
     kind = np.where((unit == 1) & (np.concatenate(([0], kind[:-1])) == NUMBER), UNIT, kind)
@@ -94,9 +99,10 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             n = len(codes) - WINDOW + 1
             if n < 1 or doc_id is None:
                 continue
-            hashed = np.zeros(n, np.uint64)
+            hashed, unsigned = np.zeros(n, np.uint64), codes.view(np.uint64)
             for i in range(WINDOW):
-                hashed = (hashed ^ codes[i : i + n].astype(np.uint64)) * np.uint64(_BASE)
+                hashed ^= unsigned[i : i + n]
+                hashed *= np.uint64(_BASE)
                 hashed ^= hashed >> np.uint64(29)
             hashed = hashed.view(np.int64)
             free = np.concatenate(([0], np.cumsum(codes <= UNIT)))
