@@ -19,6 +19,7 @@ from pitchline.plans import matches as layers
 from pitchline.plans.context import RunContext, default_context
 from pitchline.sources.layouts import MATCHES
 from pitchline.sources.readers import dataset_path, read_dataset, read_raw
+from pitchline.sources.scratch import stored
 from pitchline.sources.sinks import append_table, set_properties
 
 HOT_TEAM_ID = "T-001"
@@ -64,8 +65,9 @@ def match_silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the eight match marts and three views; one row count per mart; audit rows appended."""
     ctx = _ctx(spark)
-    result = layers.refresh_gold(spark, silver(spark, data_dir, ctx), ctx)
-    record_audit(spark, ctx, result, silver(spark, data_dir, ctx))
+    source = stored(silver(spark, data_dir, ctx), "silver_matches")
+    result = layers.refresh_gold(spark, source, ctx)
+    record_audit(spark, ctx, result, source)
     return result.counts
 
 
@@ -101,7 +103,7 @@ def record_audit(spark: SparkSession, ctx: RunContext, result: layers.GoldRefres
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full gold refresh and return the audit rows it appended."""
     ctx = _ctx(spark)
-    src = silver(spark, data_dir, ctx)
+    src = stored(silver(spark, data_dir, ctx), "silver_matches")
     result = layers.refresh_gold(spark, src, ctx)
     return record_audit(spark, ctx, result, src)
 

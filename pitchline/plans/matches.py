@@ -36,7 +36,8 @@ from pitchline.operators.quality import (
 from pitchline.plans.context import RunContext
 from pitchline.sources.layouts import MATCHES
 from pitchline.sources.readers import CORRUPT_COLUMN, bind_layout, read_raw
-from pitchline.sources.sinks import publish_table, replace_table, write_parquet
+from pitchline.sources.scratch import stored
+from pitchline.sources.sinks import publish_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,13 @@ def bronze_rows(spark: SparkSession, source: str, ctx: RunContext) -> DataFrame:
     return clean
 
 
+def report_profile(profile: DataFrame, layer: str) -> None:
+    """Log every finding of a layer's profile; an empty layer stops the run."""
+    for row in profile.collect():
+        log.info("%s profile: %s", layer, row.asDict())
+    require_rows(profile)
+
+
 @dataclass
 class BronzeLanding:
     bronze: DataFrame
@@ -81,14 +89,12 @@ def land_match_feed(spark: SparkSession, source: str, ctx: RunContext, publish:
     parsed, drift = parse_match_feed(spark, source, ctx)
     for row in drift.collect():
         log.warning("schema drift: %s column %s", row["drift"], row["column_name"])
-    staged_path = ctx.folder("staging", ctx.run_id, "bronze_parse")
-    write_parquet(parsed, staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = stored(parsed, "bronze_parse")
 
     clean, held = split_quarantine(staged)
     quarantine = held.select(*QUARANTINE_COLUMNS)
     profile = bronze_profile(staged)
-    require_rows(profile)
+    report_profile(profile, "bronze")
     contract = bronze_contract(clean)
     passed = all(r["passed"] for r in contract.collect())
     published = False
@@ -126,11 +132,9 @@ def conform_match_layer(spark: SparkSession, bronze: DataFrame, ctx: RunContext,
     status = enforce_freshness(fresh, ctx.environment)
     if status != "fresh":
         log.warning("bronze freshness: %s", status)
-    staged_path = ctx.folder("staging", ctx.run_id, "silver_matches")
-    write_parquet(silver_matches(bronze, ctx.now), staged_path)
-    silver = spark.read.parquet(staged_path)
+    silver = stored(silver_matches(bronze, ctx.now), "silver_matches")
     profile = silver_profile(silver, ctx.as_of)
-    require_rows(profile)
+    report_profile(profile, "silver")
     contract = silver_contract(silver, bronze)
     passed = all(r["passed"] for r in contract.collect())
     published = False
@@ -284,9 +288,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, ctx: RunContext, publis
     stamp = F.expr(timestamp_sql(ctx.now))
     staged: dict[str, DataFrame] = {}
     for name, df in gold_marts(silver).items():
-        path = ctx.folder("staging", ctx.run_id, "gold", name)
-        write_parquet(df.withColumn("_gold_processed_at", stamp), path)
-        staged[name] = spark.read.parquet(path)
+        staged[name] = stored(df.withColumn("_gold_processed_at", stamp), name)
     violations = gold_contract(staged)
     found = violations.collect()
     counts = {name: df.count() for name, df in staged.items()}

@@ -10,7 +10,8 @@ from pitchline.operators import player_marts as pm
 from pitchline.operators.quality import enrichment_coverage, table_checks, union_all
 from pitchline.plans.context import RunContext, default_context
 from pitchline.plans.team_queries import source
-from pitchline.sources.sinks import ensure_namespace, replace_table, write_parquet
+from pitchline.sources.scratch import stored
+from pitchline.sources.sinks import ensure_namespace, replace_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -172,9 +173,8 @@ def land_player_sources(spark: SparkSession, data_dir: str, ctx: RunContext) ->
     """Write the eight player-analysis datasets as typed Parquet folders; rows read per dataset."""
     rows = []
     for name in PLAYER_SOURCES:
-        path = ctx.folder("player", "bronze", name)
-        write_parquet(source(spark, data_dir, name), path)
-        rows.append((name, spark.read.parquet(path).count()))
+        landed = write_version(source(spark, data_dir, name), ctx.folder("player", "bronze", name))
+        rows.append((name, landed.count()))
     return _counts(spark, rows, "dataset")
 
 
@@ -189,9 +189,7 @@ def publish_player_aggregates(
     """Stage the eight enriched aggregates, gate them with the suite, then publish them."""
     staged = {}
     for name, df in build_aggregates(sources).items():
-        path = ctx.folder("staging", ctx.run_id, "player", name)
-        write_parquet(df, path)
-        staged[name] = spark.read.parquet(path)
+        staged[name] = stored(df, name)
     report = quality_report(staged)
     failed = report.filter("NOT passed").collect()
     coverage = coverage_report(staged).collect()
@@ -201,7 +199,7 @@ def publish_player_aggregates(
     if published:
         ensure_namespace(spark, ctx.database("player"))
         for name, df in staged.items():
-            write_parquet(df, ctx.folder("player", "silver", name))
+            write_version(df, ctx.folder("player", "silver", name))
             replace_table(df, ctx.table("player", name))
     else:
         log.warning("player quality suite failed %d checks; published rows left unchanged", len(failed))

@@ -13,7 +13,7 @@ from pitchline.operators import team_marts as tm
 from pitchline.plans.context import RunContext, default_context
 from pitchline.sources.layouts import LAYOUTS
 from pitchline.sources.readers import bind_layout, dataset_path, read_raw
-from pitchline.sources.sinks import ensure_namespace, replace_table, write_parquet
+from pitchline.sources.sinks import ensure_namespace, replace_table, write_version
 
 TEAM_SOURCES = ("teams", "squads", "goals", "bookings", "substitutions", "penalty_kicks")
 
@@ -96,9 +96,7 @@ def land_team_sources(spark: SparkSession, data_dir: str, ctx: RunContext) -> Da
     rows = []
     for name in TEAM_SOURCES:
         df = source(spark, data_dir, name)
-        path = ctx.folder("team", "bronze", name)
-        write_parquet(df, path)
-        rows.append((name, spark.read.parquet(path).count()))
+        rows.append((name, write_version(df, ctx.folder("team", "bronze", name)).count()))
     return _counts(spark, rows, "dataset")
 
 
@@ -119,9 +117,8 @@ def write_team_flags(spark: SparkSession, landed: dict[str, DataFrame], ctx: Run
     """Write the four flagged event tables from landed datasets; one row count per table."""
     rows = []
     for table, (dataset, build) in FLAG_BUILDERS.items():
-        path = ctx.folder("team", "silver", table)
-        write_parquet(build(landed[dataset]), path)
-        rows.append((table, spark.read.parquet(path).count()))
+        written = write_version(build(landed[dataset]), ctx.folder("team", "silver", table))
+        rows.append((table, written.count()))
     return _counts(spark, rows, "table_name")
 
 
@@ -148,9 +145,7 @@ def publish_team_marts(spark: SparkSession, flags: dict[str, DataFrame], ctx: Ru
     ensure_namespace(spark, ctx.database("team"))
     rows = []
     for mart, (flag_table, build) in MART_BUILDERS.items():
-        path = ctx.folder("team", "gold", mart)
-        write_parquet(build(flags[flag_table]), path)
-        written = spark.read.parquet(path)
+        written = write_version(build(flags[flag_table]), ctx.folder("team", "gold", mart))
         replace_table(written, ctx.table("team", mart))
         rows.append((mart, spark.table(ctx.table("team", mart)).count()))
     return _counts(spark, rows, "table_name")

@@ -36,6 +36,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new version inside ``folder`` and read them back; earlier versions stay as they are."""
+    path = f"{folder}/all-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the version in ``folder`` that was completed last."""
+    return spark.read.parquet(completed(spark, folder)[-1])
+
+
 ROOT_CONF = "spark.pitchline.storage.root"
 
 
@@ -59,7 +71,12 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 def versions(spark: SparkSession, name: str) -> list[str]:
     """Folders of the table's completed writes, in the order in which they were completed."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_location(spark, name)}/*/_SUCCESS")
+    return completed(spark, table_location(spark, name))
+
+
+def completed(spark: SparkSession, folder: str) -> list[str]:
+    """Completed writes inside ``folder``, the last one at the end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     done = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
     return [path for _, path in done]
