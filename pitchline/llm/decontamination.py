@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from pitchline.llm.columns import document_bytes, map_batches
 from pitchline.sources.scratch import stored
 
-#: Template words in a window.
+#: Words in a window.
 WINDOW = 8
 #: Share of an item's words that matching windows must cover.
 COVERED = 0.5
@@ -51,7 +51,7 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> int:
         core = word.strip(MARKS)
-        low = core.lower()
+        low = core.lower() if core.isascii() else core.decode("utf-8", "replace").casefold().encode()
         literal = xxh3_64_intdigest(low) >> 1 | 16 if core else 0
         kind = 0
         if not DIGITS.isdisjoint(core):
@@ -70,7 +70,7 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(template, values): a code per word, with placeholders for numbers, names and units, and its literal value.
 
     A capitalised word is a name unless it begins a sentence or line, a unit counts only after
-    a number. Case and punctuation are left out.
+    a number. Punctuation is left out, and so is case in the values and in the codes of other words.
     """
     if len(_words) > _words.limit:
         _words.clear()
@@ -85,85 +85,139 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, literal)[said], literal[said]
 
 
-def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """(window, doc_id, start, slots, length) of each template window in which at least half the words are literal.
+def _windows(texts: DataFrame, sizes: frozenset[int] = frozenset(), wanted: np.ndarray | None = None) -> DataFrame:
+    """(window, doc_id, start, length, values, slots) of each window, by the hash of its words and by that of its template.
 
-    ``slots`` has the literal values behind the placeholders, 0 elsewhere. Given ``wanted``, in
-    ascending order, only those windows are returned.
+    Windows have WINDOW words or, in a shorter text, all of them; ``sizes`` names other numbers
+    of words. Templates count only at full size, with at least one placeholder and at most half
+    of them. ``values`` has the literal values of the words, ``slots`` those behind placeholders
+    and 0 elsewhere. Given ``wanted``, in ascending order, only those windows are returned.
     """
+    if wanted is not None:
+        likely = np.zeros(1 << 22, bool)  # by the first 22 bits, which spares most windows the search
+        likely[wanted.view(np.uint64) >> np.uint64(42)] = True
 
     def make(batch):
-        parts = [(np.empty(0, np.int64),) * 4 + (np.empty((0, WINDOW), np.int64),)]
+        parts = [(np.empty(0, np.int64),) * 4 + (np.empty((0, WINDOW), np.int64),) * 2]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             codes, values = template(text.as_py())
-            n = len(codes) - WINDOW + 1
-            if n < 1 or doc_id is None:
+            n = len(codes)
+            if not n or doc_id is None:
                 continue
-            hashed, unsigned = np.zeros(n, np.uint64), codes.view(np.uint64)
-            for i in range(WINDOW):
-                hashed ^= unsigned[i : i + n]
+            words = np.stack((values, codes)).view(np.uint64)
+            hashed = np.zeros_like(words)
+            for size in range(1, min(WINDOW, n) + 1):
+                hashed = hashed[:, : n - size + 1] ^ words[:, size - 1 :]
                 hashed *= np.uint64(_BASE)
                 hashed ^= hashed >> np.uint64(29)
-            hashed = hashed.view(np.int64)
-            free = np.concatenate(([0], np.cumsum(codes <= UNIT)))
-            fits = 2 * (free[WINDOW:] - free[:-WINDOW]) <= WINDOW
-            if wanted is not None:
-                at = np.minimum(np.searchsorted(wanted, hashed), len(wanted) - 1)
-                fits &= wanted[at] == hashed
-            at = np.flatnonzero(fits)
-            if len(at):
-                slots = np.where(codes <= UNIT, values, 0)[at[:, None] + np.arange(WINDOW)]
-                parts.append((hashed[at], np.full(len(at), doc_id), at, np.full(len(at), len(codes)), slots))
-        window, doc_id, start, length, slots = (np.concatenate(x) for x in zip(*parts))
-        return {"window": window, "doc_id": doc_id, "start": start, "length": length, "slots": list(slots)}
-
-    return map_batches(texts, make, "window long, doc_id long, start long, length long, slots array<long>")
+                if size not in (sizes or (min(WINDOW, n),)):
+                    continue
+                found = hashed if size == WINDOW else hashed[:1]
+                changed, at = np.nonzero(np.ones(found.shape, bool) if wanted is None else likely[found >> np.uint64(42)])
+                window = found[changed, at].view(np.int64)
+                if wanted is not None and len(at):
+                    known = wanted[np.minimum(np.searchsorted(wanted, window), len(wanted) - 1)] == window
+                    changed, at, window = changed[known], at[known], window[known]
+                if not len(at):
+                    continue
+                within = at[:, None] + np.arange(size)
+                free = codes[within] <= UNIT
+                fits = (changed == 0) | free.any(1) & (2 * free.sum(1) <= WINDOW)
+                at, said = at[fits], np.pad(values[within[fits]], ((0, 0), (0, WINDOW - size)))
+                slots = said * np.pad(free[fits], ((0, 0), (0, WINDOW - size)))
+                parts.append((window[fits], np.full(len(at), doc_id), at, np.full(len(at), n), said, slots))
+        window, doc_id, start, length, said, slots = (np.concatenate(x) for x in zip(*parts))
+        return {
+            "window": window, "doc_id": doc_id, "start": start, "length": length, "values": list(said), "slots": list(slots)
+        }
+
+    return map_batches(
+        texts, make, "window long, doc_id long, start long, length long, values array<long>, slots array<long>"
+    )
+
+
+def _judged(passages: DataFrame) -> DataFrame:
+    """``passages`` with the number of values that differ and whether each stands for one other throughout."""
+
+    def make(batch):
+        changed, agree = [], []
+        for slots in batch.column("slots").to_pylist():
+            pairs = {(s["was"], s["now"]) for s in slots}
+            changed.append(sum(was != now for was, now in pairs))
+            agree.append(all(len({p[side] for p in pairs}) == len(pairs) for side in (0, 1)))
+        kept = ("doc_id", "item_id", "item_words", "matched_words")
+        return {n: batch.column(n) for n in kept} | {"changed_slots": changed, "agree": agree}
+
+    return map_batches(
+        passages,
+        make,
+        "doc_id long, item_id long, item_words long, matched_words long, changed_slots long, agree boolean",
+    )
+
+
+def _words_in(starts: str) -> str:
+    """SQL for the number of an item's words in the windows that begin at ``starts``, in ascending order."""
+    lengths = f"transform({starts}, (s, i) -> least({WINDOW}, coalesce(get({starts}, i + 1) - s, {WINDOW})))"
+    return f"least(item_words, aggregate({lengths}, 0L, (total, n) -> total + n))"
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """(doc_id, item_id, item_words, matched_words, changed_slots) of the benchmark items that documents hold.
 
-    Both sides become templates, whose windows are joined by hash. Windows of one document
-    and item that lie equally far apart form a passage; it counts if it covers at least the
-    share ``covered`` of the item's words and if its slots agree: each value of the item
-    stands for one value of the document throughout, and the other way round. So a question
-    with other names or numbers is found, while a chance mix of them is not.
-    ``changed_slots`` counts the values that differ.
-
-    Null or short texts match nothing, repeated items are each reported, repeated documents
-    once, and an empty table on either side gives no rows. Items of fewer than WINDOW words
-    can't be found.
+    Windows of both sides are joined by hash, once by their words without case and once as
+    templates. Windows of one document and item that lie equally far apart form a passage. It
+    counts if it covers at least the share ``covered`` of the item's words and if its slots
+    agree: each value of the item stands for one value of the document throughout, and the
+    other way round. So a question with other names or
+    numbers is found, while a chance mix of them is not. ``changed_slots`` counts the values
+    that differ.
+
+    Items of fewer than WINDOW words are found only unchanged and whole, wherever their words
+    occur in a row. Texts that are null or without words match nothing, repeated items are each
+    reported, repeated documents once, and an empty table on either side gives no rows.
     """
     items = benchmark.selectExpr("item_id AS doc_id", "text")
     known = stored(_windows(document_bytes(items)), "benchmark-windows")
+    sizes = frozenset(r[0] for r in known.selectExpr(f"least(length, {WINDOW})").distinct().collect())
     distinct = known.select("window").distinct()
     wanted = None
     if distinct.count() <= HELD_WINDOWS:
         wanted = np.sort(np.array([r[0] for r in distinct.collect()], np.int64))
         if not len(wanted):
             wanted = np.zeros(1, np.int64)
-    found = _windows(document_bytes(documents), wanted).drop("length")
+    found = _windows(document_bytes(documents), sizes, wanted).drop("length", "slots")
     known = known.selectExpr(
-        "window", "doc_id AS item_id", "start AS item_start", "length AS item_words", "slots AS item_slots"
+        "window", "doc_id AS item_id", "start AS item_start", "length AS item_words", "slots"
     )
-    return (
+    passages = (
         found.join(known, "window")
-        .groupBy("doc_id", "item_id", "item_words", F.expr("start - item_start").alias("shift"))
+        .selectExpr(
+            "doc_id",
+            "item_id",
+            "item_words",
+            "start - item_start AS shift",
+            "item_start",
+            "filter(transform(slots, (v, i) -> struct(item_start + i AS at, v AS was, values[i] AS now)), s -> s.was != 0)"
+            " AS slots",
+        )
+        .groupBy("doc_id", "item_id", "item_words", "shift")
         .agg(
             F.sort_array(F.collect_set("item_start")).alias("starts"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+            F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         )
         .selectExpr(
             "doc_id",
             "item_id",
             "item_words",
-            f"aggregate(transform(starts, (s, i) -> least({WINDOW}, coalesce(get(starts, i + 1) - s, {WINDOW}))),"
-            " 0L, (total, n) -> total + n) AS matched_words",
-            "filter(pairs, p -> p.slots != 0) AS pairs",
+            f"{_words_in('starts')} AS matched_words",
+            "slots",
         )
         .where(f"matched_words >= {covered} * item_words")
-        .where("size(pairs) = size(array_distinct(pairs.slots)) AND size(pairs) = size(array_distinct(pairs.item_slots))")
+    )
+    return (
+        _judged(passages)
+        .where("agree")
         .groupBy("doc_id", "item_id", "item_words")
-        .agg(F.expr("max_by(struct(matched_words, size(filter(pairs, p -> p.slots != p.item_slots)) AS changed_slots), matched_words)").alias("best"))
-        .select("doc_id", "item_id", "item_words", "best.matched_words", F.col("best.changed_slots").cast("long").alias("changed_slots"))
+        .agg(F.expr("max_by(struct(matched_words, changed_slots), struct(matched_words, -changed_slots))").alias("best"))
+        .select("doc_id", "item_id", "item_words", "best.matched_words", "best.changed_slots")
     )

@@ -73,6 +73,7 @@ ITEM = "Today Anna buys 12 kg of apples for her shop. Later Anna gives 5 apples
         (f"some words before it {ITEM} and some words after it", 0),
         (ITEM.replace("Anna", "Maria").replace("12", "40").replace("Peter", "Oscar"), 3),
         (ITEM.replace("Later Anna", "Later Maria"), None),
+        (ITEM.lower(), 0),
         (" ".join(ITEM.split()[:7]), None),
         ("quite another text about rivers and the hills near the sea that nobody has ever asked about", None),
         (None, None),
@@ -86,6 +87,24 @@ def test_leaks_are_found_with_other_names_and_numbers(spark, text, changed):
     assert found == ([] if changed is None else [(1, 7, changed)])
 
 
+SUMS = "Add 12 34 56 78 90 11 and 13 17 19 23 29 31"
+
+
+@pytest.mark.parametrize(
+    "item, text, found",
+    [
+        (SUMS, f"so {SUMS} it says", True),
+        ("What is the capital of France?", "They ask: what is the capital of France? Nobody knows.", True),
+        ("What is the capital of France?", "What is the capital of the north?", False),
+        ("Die Äpfel und Birnen liegen im Korb auf dem Tisch", "die äpfel und birnen liegen im korb auf dem tisch", True),
+    ],
+)
+def test_copies_are_found_whatever_their_slots(spark, item, text, found):
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert leaks(documents, items).count() == found
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
 <nav><a href=/>Home</a></nav><div class="ad">Buy</div><article><h1>Head &amp; line</h1><p>First <b>bo</b>ld
  text that is long enough to count as dense.<p>Ok.</p><div class="comments"><p>Reader says hello there</p></div>
