@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -136,22 +137,37 @@ def _windows(texts: DataFrame, sizes: frozenset[int] = frozenset(), wanted: np.n
     )
 
 
+def agreeing(slots: list[tuple[int, int]]) -> int:
+    """How many of the (item value, document value) pairs agree with each other.
+
+    Two values may have become one, or one have become two, by chance. So of the pairs that share
+    a value on one side the most frequent agree, for the side on which more do.
+    """
+    counts, sums = Counter(slots), []
+    for side in (0, 1):
+        most = Counter()
+        for pair, n in counts.items():
+            most[pair[side]] = max(most[pair[side]], n)
+        sums.append(most.total())
+    return max(sums)
+
+
 def _judged(passages: DataFrame) -> DataFrame:
-    """``passages`` with the number of values that differ and whether each stands for one other throughout."""
+    """``passages`` with the number of values that differ and whether more slots agree than disagree."""
 
     def make(batch):
         changed, agree = [], []
         for slots in batch.column("slots").to_pylist():
-            pairs = {(s["was"], s["now"]) for s in slots}
-            changed.append(sum(was != now for was, now in pairs))
-            agree.append(all(len({p[side] for p in pairs}) == len(pairs) for side in (0, 1)))
-        kept = ("doc_id", "item_id", "item_words", "matched_words")
+            pairs = [(s["was"], s["now"]) for s in slots]
+            changed.append(sum(was != now for was, now in set(pairs)))
+            agree.append(not pairs or 2 * agreeing(pairs) > len(pairs))
+        kept = ("doc_id", "item_id", "item_words", "matched_words", "same_words")
         return {n: batch.column(n) for n in kept} | {"changed_slots": changed, "agree": agree}
 
     return map_batches(
         passages,
         make,
-        "doc_id long, item_id long, item_words long, matched_words long, changed_slots long, agree boolean",
+        "doc_id long, item_id long, item_words long, matched_words long, same_words long, changed_slots long, agree boolean",
     )
 
 
@@ -166,9 +182,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED)
 
     Windows of both sides are joined by hash, once by their words without case and once as
     templates. Windows of one document and item that lie equally far apart form a passage. It
-    counts if it covers at least the share ``covered`` of the item's words and if its slots
-    agree: each value of the item stands for one value of the document throughout, and the
-    other way round. So a question with other names or
+    counts if its unchanged windows cover at least the share ``covered`` of the item's words,
+    or if all its windows do and more of its slots agree than disagree: a value of the item
+    should stand for one value of the document throughout. So a question with other names or
     numbers is found, while a chance mix of them is not. ``changed_slots`` counts the values
     that differ.
 
@@ -187,7 +203,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED)
             wanted = np.zeros(1, np.int64)
     found = _windows(document_bytes(documents), sizes, wanted).drop("length", "slots")
     known = known.selectExpr(
-        "window", "doc_id AS item_id", "start AS item_start", "length AS item_words", "slots"
+        "window", "doc_id AS item_id", "start AS item_start", "length AS item_words", "values AS item_values", "slots"
     )
     passages = (
         found.join(known, "window")
@@ -197,12 +213,14 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED)
             "item_words",
             "start - item_start AS shift",
             "item_start",
+            "IF(values = item_values, item_start, NULL) AS same_start",
             "filter(transform(slots, (v, i) -> struct(item_start + i AS at, v AS was, values[i] AS now)), s -> s.was != 0)"
             " AS slots",
         )
         .groupBy("doc_id", "item_id", "item_words", "shift")
         .agg(
             F.sort_array(F.collect_set("item_start")).alias("starts"),
+            F.sort_array(F.collect_set("same_start")).alias("same_starts"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         )
         .selectExpr(
@@ -210,13 +228,14 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED)
             "item_id",
             "item_words",
             f"{_words_in('starts')} AS matched_words",
+            f"{_words_in('same_starts')} AS same_words",
             "slots",
         )
         .where(f"matched_words >= {covered} * item_words")
     )
     return (
         _judged(passages)
-        .where("agree")
+        .where(f"agree OR same_words >= {covered} * item_words")
         .groupBy("doc_id", "item_id", "item_words")
         .agg(F.expr("max_by(struct(matched_words, changed_slots), struct(matched_words, -changed_slots))").alias("best"))
         .select("doc_id", "item_id", "item_words", "best.matched_words", "best.changed_slots")

@@ -72,7 +72,7 @@ ITEM = "Today Anna buys 12 kg of apples for her shop. Later Anna gives 5 apples
     [
         (f"some words before it {ITEM} and some words after it", 0),
         (ITEM.replace("Anna", "Maria").replace("12", "40").replace("Peter", "Oscar"), 3),
-        (ITEM.replace("Later Anna", "Later Maria"), None),
+        (ITEM.replace("Later Anna", "Later Maria"), 1),
         (ITEM.lower(), 0),
         (" ".join(ITEM.split()[:7]), None),
         ("quite another text about rivers and the hills near the sea that nobody has ever asked about", None),
@@ -93,6 +93,13 @@ SUMS = "Add 12 34 56 78 90 11 and 13 17 19 23 29 31"
 @pytest.mark.parametrize(
     "item, text, found",
     [
+        ("Tom has 3 apples and 5 pears in the old basket", "Tom has 4 apples and 4 pears in the old basket", True),
+        ("There are 2 cats and 2 dogs in the old house", "There are 3 cats and 5 dogs in the old house", True),
+        (
+            "first Anna met Peter at home then Anna saw Peter at work",
+            "first Maria met Oscar at home then Oscar saw Maria at work",
+            False,
+        ),
         (SUMS, f"so {SUMS} it says", True),
         ("What is the capital of France?", "They ask: what is the capital of France? Nobody knows.", True),
         ("What is the capital of France?", "What is the capital of the north?", False),
