@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -16,7 +16,7 @@ LEFT_OUT = frozenset(
     "head script style noscript template svg math nav footer aside form button select textarea iframe object canvas "
     "audio video dialog menu".split()
 )
-#: Words in a class, id or role that mark what surrounds an article.
+#: Class names, ids and roles that mark what surrounds an article.
 SURROUNDINGS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar "
     "navigation breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent gdpr notice notices popup "
@@ -30,19 +30,33 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Elements whose beginning ends an open paragraph.
+BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Open elements that the beginning of a sibling ends, unless one of LISTS lies between.
+SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+LISTS = ("ul", "ol", "menu", "dir", "dl", "table")
 #: Weights of a line and its two neighbours on either side: a Gaussian with a deviation of one line.
 KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region) of each line from the parser's events, leaving surroundings out."""
+    """Collects (text, tags, region) of each line from the parser's events, leaving surroundings out.
+
+    What a marked element holds is collected too and dropped at its end, unless an article began in it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.left_out, self.depth = "", 0
+        self.open: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.left_out = -1  # place of the open element that is left out, or -1
+        self.marked: list[tuple[int, int, int, int]] = []  # place, and the lines, tags and regions before it
         self.main: list[int] = []
         self.regions = 0
 
@@ -52,47 +66,84 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts.clear()
 
-    def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not self.main:
-            return True
-        if tag in ("html", "body", "main"):
-            return False
+    def end_from(self, place: int) -> bool:
+        """End the open elements from ``place`` on; true if the first of them was a surrounding one."""
+        dropped = self.left_out == place
+        if self.left_out >= place:
+            self.left_out = -1
+        while self.marked and self.marked[-1][0] >= place:
+            first, lines, self.tags, regions = self.marked.pop()
+            self.parts.clear()
+            del self.lines[lines:], self.main[regions:]
+            dropped |= first == place
+        while len(self.open) > place:
+            self.places[self.open.pop()].pop()
+        return dropped
+
+    def _last(self, tags: tuple[str, ...]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def _end_optional(self, tag: str) -> None:
+        """End the paragraph or sibling that ``tag`` ends without an end tag."""
+        if tag in BLOCKS and (place := self._last(("p",))) > self.left_out:
+            self.end_from(place)
+        if tag in SIBLINGS and (place := self._last(SIBLINGS[tag])) > max(self.left_out, self._last(LISTS)):
+            self.end_from(place)
+
+    def _is_marked(self, attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
-            if name in ("class", "id", "role") and not SURROUNDINGS.isdisjoint(re.findall("[a-z]+", (value or "").lower())):
+            if name in ("class", "id", "role") and not SURROUNDINGS.isdisjoint((value or "").lower().split()):
                 return True
             if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
                 return True
         return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.left_out:
-            if tag in MAIN and self.left_out in ("nav", "header", "head"):  # the end tag is missing
-                self.left_out, self.depth = "", 0
+        self._end_optional(tag)
+        if self.left_out >= 0:
+            if tag in MAIN and self.open[self.left_out] in ("nav", "header", "head"):  # the end tag is missing
+                self.end_from(self.left_out)
             else:
-                self.depth += tag == self.left_out
+                if tag not in VOID:
+                    self._begin(tag)
                 return
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
         if tag in VOID:
             return
-        if self._surrounds(tag, attrs):
-            self.left_out, self.depth = tag, 1
+        nested = bool(self.places["article"])  # such as a reader's comment
+        if tag in MAIN and not nested:
+            self.marked.clear()
+        self._begin(tag)
+        if tag in LEFT_OUT and tag != "form" or tag == "header" and not self.main:
             self.end_line()
-        elif tag in MAIN:
+            self.left_out = len(self.open) - 1
+            return
+        if tag == "form" or tag not in ("html", "body") and (nested or tag not in MAIN) and self._is_marked(attrs):
+            self.end_line()
+            self.marked.append((len(self.open) - 1, len(self.lines), self.tags, len(self.main)))
+        if tag in MAIN:
             self.regions += 1
             self.main.append(self.regions)
 
+    def _begin(self, tag: str) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append(tag)
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.left_out:
-            self.depth -= tag == self.left_out
-            if not self.depth or tag in ("body", "html"):
-                self.left_out, self.depth = "", 0
+        hidden = self.left_out >= 0
+        if (place := self._last((tag,))) >= 0:
+            if not hidden and tag not in INLINE:
+                self.end_line()
+            if self.end_from(place):
+                return
+        if self.left_out >= 0:
             return
         if tag not in INLINE:
             self.end_line()
@@ -101,7 +152,7 @@ class _Lines(HTMLParser):
             self.main.pop()
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
+        if self.left_out < 0:
             self.parts.append(data)
 
 
@@ -111,12 +162,15 @@ def main_text(html: str) -> str:
     The ratio of characters to tags is taken for each line, smoothed over its neighbours
     and split at the threshold between the two clusters of lines, the dense and the sparse.
     A marked-up article that has a dense line is taken whole, with its short lines. On a page
-    without one, everything from the first dense line to the last is.
+    without one, everything from the first dense line to the last is. Elements that a class, id or
+    role marks as surroundings are left out, unless they are or hold the article; what is marked
+    inside an article is left out with the articles in it, such as comments.
     """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
+    parser.end_from(0)
     if not parser.lines:
         return ""
     texts, tags, regions = zip(*parser.lines)

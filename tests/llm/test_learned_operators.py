@@ -125,3 +125,24 @@ def test_article_is_taken_whole_and_without_surroundings(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
     got = {r.page_id: (r.text, r.n_chars) for r in page_texts(pages).collect()}
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("plain words on a page", 21), 4: ("", 0)}
+
+
+STORY = "A story that is long enough to count as dense text on this page."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body><div class="layout has-sidebar"><article><p>{STORY}</p></article></div>',
+        f'<body><article class="post comments-open"><p>{STORY}</p></article>',
+        f'<body><div class="banner"><p>Buy</p><div id="overlay"><main class="hidden"><p>{STORY}</p></main></div></div>',
+        f'<body><form><div class="ad">Buy</div><main><p>{STORY}</p></main></form>',
+        f'<body><p class="notice">Closed today<p>{STORY}</p>',
+        f'<body><div><p class="notice">Closed today</div>{STORY}',
+        f'<body><ul><li class="ad">Buy<li>{STORY}</ul>',
+        f'<body><ul><li class="ad">Buy<ul><li>More</ul></ul><p>{STORY}',
+        f'<body><article><p>{STORY}</p><div class="comments"><article><p>{STORY}</p></article></div></article>',
+    ],
+)
+def test_marks_leave_out_only_what_surrounds_the_article(page):
+    assert main_text(page) == STORY
