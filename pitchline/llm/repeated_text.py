@@ -6,8 +6,9 @@ the places where phrases begin, by content alone, and so densely that every stri
 places. A trigger with the bytes around it, as far as a string that holds it can reach,
 is an entry of the dictionary; the parse is the list of places where entries occur.
 An entry that occurs again is settled by the parse alone. Only the first occurrences of
-different entries with one trigger are compared: their suffixes are sorted, and among
-equal ones corpus order tells which came first.
+different entries with one trigger are compared: the 64-bit hashes of their strings of
+``LENGTH`` bytes are sorted, and among equal ones corpus order tells which came first.
+Equal hashes count as equal text.
 """
 
 from __future__ import annotations
