@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchline.llm.decontamination import leaks
 from pitchline.llm.packing import pack_documents
@@ -30,8 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies, and all documents without an id."""
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("last"))  # rows may share an id
+    return docs.join(copies.where("last < doc_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

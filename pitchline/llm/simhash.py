@@ -94,7 +94,7 @@ def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 2) ->
     Documents link if their fingerprints differ in at most ``distance`` bits (0, 1 or
     2); ``component_id`` is the smallest doc_id that a chain of links reaches, the
     document itself included. Documents without words have fingerprint zero and link
-    like any others.
+    like any others. Documents without a doc_id link to nothing and have a null ``component_id``.
 
     An inverted index finds the links. Two fingerprints within ``distance`` bits share
     at least ``8 - distance`` of their eight bytes in place, so the posting lists are
@@ -106,7 +106,7 @@ def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 2) ->
     if distance not in (0, 1, 2):
         raise ValueError("distance is 0, 1 or 2")
     prints = stored(fingerprints(documents, width), "fingerprints")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
+    distinct = prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
     masks = [
         sum(0xFF << 8 * i for i in kept) for kept in combinations(range(BYTES), BYTES - distance)
     ]
@@ -125,6 +125,8 @@ def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 2) ->
     classes = firsts.join(moved, firsts.first_bits == moved.moved_bits, "left").selectExpr(
         "first_bits", "coalesce(component, first_id) AS component_id"
     )
-    return prints.join(classes, prints.bits == classes.first_bits).selectExpr(
-        "doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "component_id"
+    return prints.join(classes, prints.bits == classes.first_bits, "left").selectExpr(
+        "doc_id",
+        "lower(lpad(hex(bits), 16, '0')) AS fingerprint",
+        "IF(doc_id IS NULL, NULL, component_id) AS component_id",
     )

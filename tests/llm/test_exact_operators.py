@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from pitchline.llm import packing, quality_rules, repeated_text, token_files
 from pitchline.llm.components import components
 from pitchline.llm.simhash import near_duplicates
@@ -116,6 +117,18 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert got == {d: (prints[d], root[d]) for d in prints}
 
 
+def test_documents_without_id_are_no_copies(spark):
+    words = "many plain words that stand in this text once and are all kept as they are".split()
+    texts = [(1, " ".join(words)), (2, " ".join(words)), (None, " ".join(words)), (None, "a text of its own"), (None, None), (4, "")]
+    texts += [(None, "x " * n) for n in range(3, 9)] + [(None, f"x x x {w}") for w in words]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = near_duplicates(documents).collect()
+    assert len(groups) == len(texts)
+    assert {(r.doc_id, r.component_id) for r in groups} == {(1, 1), (2, 1), (4, 4), (None, None)}
+    kept = drop_near_copies(spark, documents, "").collect()
+    assert Counter(map(tuple, kept)) == Counter(t for t in texts if t[0] != 2)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
