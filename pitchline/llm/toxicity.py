@@ -89,26 +89,27 @@ def _counted(sample: DataFrame) -> DataFrame:
 
 
 def _continuations(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How many different words come before each of ``words``, estimated over all documents.
+    """How many different words come before each of ``words``, estimated over all documents to within a few percent.
 
-    Each batch marks the words before in 64 places; the marks of all batches are merged, and
-    the share of free places tells the number.
+    Each batch gives its different pairs of words; a sketch per word, whose size doesn't depend
+    on the corpus, counts them.
     """
 
     def make(batch):
-        marks = np.zeros(len(words) + 1, np.uint64)
+        pairs = [np.empty(0, np.int64)]
         for text in batch.column("text"):
             found, _ = word_hashes(text.as_py())
             if len(found) > 1:
-                place = (found[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
-                np.bitwise_or.at(marks, _look(words, found[1:]), np.uint64(1) << place)
-        seen = np.flatnonzero(marks[:-1])
-        return {"place": seen, "marks": marks[seen].view(np.int64)}
-
-    merged = map_batches(document_bytes(documents), make, "place int, marks long").groupBy("place")
+                place = _look(words, found[1:])
+                known = place < len(words)
+                pairs.append(place[known] << 32 | found[:-1][known])
+        different = np.unique(np.concatenate(pairs))
+        return {"place": different >> 32, "before": different & 0xFFFFFFFF}
+
+    pairs = map_batches(document_bytes(documents), make, "place int, before long")
+    found = pairs.groupBy("place").agg(F.approx_count_distinct("before").alias("n")).toArrow()
     out = np.zeros(len(words))
-    found = merged.agg(F.bit_count(F.bit_or("marks")).alias("n")).toArrow()
-    out[found["place"].to_numpy()] = -64 * np.log1p(-np.minimum(found["n"].to_numpy(), 63) / 64)
+    out[found["place"].to_numpy()] = found["n"].to_numpy()
     return out
 
 

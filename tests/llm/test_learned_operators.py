@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from pitchline.llm import language_id, quality_votes, toxicity
@@ -44,6 +45,14 @@ def test_toxic_texts_are_told_from_ordinary_ones(corpus):
     assert sum((s >= toxicity.TOXIC) == y for s, y in held) > 0.95 * len(held)
 
 
+def test_words_before_are_counted_without_a_ceiling(spark):
+    texts = [(i, " ".join(f"w{i}x{j} the" for j in range(100)) + " few") for i in range(50)]
+    words = np.sort(toxicity.word_hashes(b"the few")[0])
+    counts = toxicity._continuations(spark.createDataFrame(texts, "doc_id long, text string"), words)
+    the, few = (counts[words == toxicity.word_hashes(w)[0]][0] for w in (b"the", b"few"))
+    assert 4000 < the < 6000 and few == 1
+
+
 def test_marked_up_junk_is_told_from_prose(corpus):
     model = quality_votes.fit(corpus, corpus.where("doc_id % 5 != 0").selectExpr("doc_id", "good AS label"))
     rows = quality_votes.quality(corpus, model).join(corpus.where("doc_id % 5 = 0 AND good IS NOT NULL"), "doc_id").collect()
