@@ -19,6 +19,7 @@ from pitchline.llm.repeated_text import without_repeats
 from pitchline.llm.simhash import near_duplicates
 from pitchline.llm.token_files import read_token_files, token_digests, write_token_files
 from pitchline.llm.tokens import word_tokenizer
+from pitchline.llm.vector_groups import near_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids, as read back from the token files."""
     files = write_token_files(_table(spark, data_dir, "documents"), word_tokenizer())
     return token_digests(read_token_files(files))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of near copies of every embedding."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
