@@ -16,13 +16,15 @@ def fold(folds: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """(doc_id, text, label) of at most ``limit`` documents with a label in ``labels`` (doc_id, label).
 
-    The choice depends on the ids alone, so it is the same on every run. Only the ids are
+    The choice depends on the ids alone, so it is the same on every run, and of several labels
+    of a document the smallest counts. Only the ids are
     sorted; they are few enough to go to every task that reads the texts.
     """
     chosen = (
         labels.where("label IS NOT NULL AND doc_id IS NOT NULL")
         .select(F.col("doc_id").cast("long").alias("doc_id"), "label")
-        .dropDuplicates(["doc_id"])
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )

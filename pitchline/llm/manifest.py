@@ -100,6 +100,7 @@ def manifest(
     leaves = documents.selectExpr(
         f"`{group}` AS tree", f"`{order}` AS id", f"{row_hash(fields)} AS hash", f"{row_hash(later)} AS found_hash"
     )
+    leaves = stored(leaves, "leaves")  # sorting by range reads its input twice
     leaves = prefix_totals(leaves, ["tree"], ["id", "hash"], {"position": "1L"}, inclusive=False, ties=["found_hash"])
     levels = _levels(leaves.selectExpr("tree", "position", "struct(id, hash, found_hash) AS node"))
     groups = levels[-1].selectExpr("0 AS whole", "tree AS member", "hash")

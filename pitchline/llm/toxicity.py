@@ -7,7 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.llm.columns import document_bytes, map_batches
@@ -18,6 +18,8 @@ from pitchline.sources.scratch import stored
 LEARNED = 20_000
 #: Labelled documents that hold a word, pair or word beginning before it gets a count of its own.
 LEAST = 3
+#: One in so many documents of each class is kept for fitting the score's curve.
+HELD = 5
 #: Letters of a word's beginning, on which rare words fall back.
 BEGINNING = 4
 DISCOUNT = 0.75
@@ -120,6 +122,16 @@ def _smoothed(counts: np.ndarray, base: np.ndarray) -> np.ndarray:
     return np.maximum(counts - DISCOUNT, 0) / totals + left * base
 
 
+def _logistic(x: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``x`` by ridge logistic regression, where each row counts for its share."""
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = x.T @ (shares * (p - labels)) + 0.5 * w
+        w -= np.linalg.solve((x * (shares * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(w)), slope)
+    return w
+
+
 class ToxicityModel:
     """Kneser-Ney models of toxic and ordinary text, and how their difference makes a score.
 
@@ -158,17 +170,24 @@ class ToxicityModel:
         return total[-1] / len(ratio), (total[size:] - total[:-size]).max() / size, top.mean(), top[-1]
 
     def learn(self, signs: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the logistic curve that turns signs into a score."""
+        """Fit the logistic curve that turns signs into a score.
+
+        Few toxic examples say little about where the curve lies. So no sign may count against
+        toxicity, and the curve is lowered until an ordinary text needs to lie three standard
+        deviations above the mean to count as toxic.
+        """
         self.centre, self.spread = signs.mean(0), np.maximum(signs.std(0), 1e-6)
         x = np.column_stack((np.ones(len(signs)), (signs - self.centre) / self.spread))
         odds = np.sqrt((labels == 0).sum() / (labels == 1).sum())  # toxic examples are few, so each counts for more
-        share = np.where(labels == 1, odds, 1)
-        w = np.zeros(x.shape[1])
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-x @ w))
-            slope = x.T @ (share * (p - labels)) + 0.5 * w
-            w -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(w)), slope)
-        self.weights = w
+        used = np.arange(x.shape[1])
+        w = _logistic(x, labels, np.where(labels == 1, odds, 1))
+        while (w[1:] < 0).any():
+            used = np.delete(used, 1 + w[1:].argmin())
+            w = _logistic(x[:, used], labels, np.where(labels == 1, odds, 1))
+        ordinary = (x[:, used] @ w)[labels == 0]
+        w[0] -= max(0, ordinary.mean() + 3 * ordinary.std() - np.log(TOXIC / (1 - TOXIC)))
+        self.weights = np.zeros(x.shape[1])
+        self.weights[used] = w
 
     def score(self, text: bytes) -> float:
         x = (np.array(self.signs(text)) - self.centre) / self.spread
@@ -176,16 +195,19 @@ class ToxicityModel:
 
 
 def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> ToxicityModel | None:
-    """Learn from at most ``limit`` documents of ``labels`` (doc_id, label 1 if toxic); None unless both labels occur.
+    """Learn from at most ``limit`` documents of ``labels`` (doc_id, label 1 if toxic).
 
-    Words and pairs are counted on four fifths of them, and the score's curve is fitted on
-    the rest. The counts to fall back on cover all documents.
+    Words and pairs are counted on four fifths of each class, and the score's curve is fitted on
+    the rest. The counts to fall back on cover all documents. Unless each class has two different
+    texts at least, there is nothing to fit the curve on, and the model is None.
     """
-    sample = stored(labelled_sample(documents, labels, limit), "toxicity-sample")
-    held = "pmod(xxhash64(doc_id, 5), 5) = 0"
-    if sample.agg(F.countDistinct("label")).first()[0] < 2:
+    sample = stored(labelled_sample(documents, labels, limit), "toxicity-sample").where("label IN (0, 1)")
+    sample = sample.dropDuplicates(["text", "label"])
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "doc_id"))
+    sample = stored(sample.withColumn("held", turn % HELD == 2), "toxicity-sample")
+    if sample.where("held").agg(F.countDistinct("label")).first()[0] < 2:
         return None
-    learned = sample.where(f"NOT {held}").dropDuplicates(["text", "label"])
+    learned = sample.where("NOT held")
     rows = _counted(learned).where(f"toxic + ordinary >= {LEAST}").toArrow().to_pandas().sort_values("key")
     one, two, three = (rows[rows.kind == k] for k in (1, 2, 3))
     words = (one.key.to_numpy(np.int64) >> 31, one.key.to_numpy(np.int64) & 0x7FFFFFFF)
@@ -203,9 +225,8 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> Toxici
         signs = np.array([model.signs(t.as_py()) for t in batch.column("text")]).reshape(-1, SIGNS)
         return {"label": batch.column("label")} | {f"sign{i}": signs[:, i] for i in range(SIGNS)}
 
-    known = map_batches(sample.where(held), make, schema).toPandas()
-    if known.label.nunique() == 2:
-        model.learn(known.drop(columns="label").to_numpy(), known.label.to_numpy(float))
+    known = map_batches(sample.where("held"), make, schema).toPandas()
+    model.learn(known.drop(columns="label").to_numpy(), known.label.to_numpy(float))
     return model
 
 

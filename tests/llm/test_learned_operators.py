@@ -45,6 +45,25 @@ def test_toxic_texts_are_told_from_ordinary_ones(corpus):
     assert sum((s >= toxicity.TOXIC) == y for s, y in held) > 0.95 * len(held)
 
 
+@pytest.mark.parametrize("toxic, seed", [(8, 1), (8, 2), (8, 3), (8, 4), (3, 5), (2, 6), (1, 7)])
+def test_few_toxic_examples_leave_clean_texts_alone(spark, toxic, seed):
+    """Made-up documents of which few have invented insults, wherever these fall."""
+    draw = random.Random(seed)
+    words = prose(draw, "abcdefghnopqrstu", 900)
+    rows, bad = [], set(draw.sample(range(400), toxic))
+    for i in range(400):
+        text = draw.choices(words, k=draw.randint(30, 200))
+        if i in bad:
+            text[10:10] = draw.choices(("vilezz", "rottezz", "grimezz", "nastezz"), k=6)
+        rows.append((i, " ".join(text), int(i in bad)))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(corpus, corpus.selectExpr("doc_id", "toxic AS label"))
+    kept = {r.doc_id for r in toxicity.without_toxic(corpus, model).collect()}
+    assert len(set(range(400)) - bad - kept) <= 4
+    if toxic == 8:
+        assert len(bad & kept) <= 2
+
+
 def test_words_before_are_counted_without_a_ceiling(spark):
     texts = [(i, " ".join(f"w{i}x{j} the" for j in range(100)) + " few") for i in range(50)]
     words = np.sort(toxicity.word_hashes(b"the few")[0])
