@@ -28,9 +28,14 @@ class _WordIds(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def _normal(self, word: bytes) -> str:
+        """The word as the tokenizer splits it; some letters become two characters there, of which the last is none."""
+        text = word.decode("utf-8", "replace")
+        return text if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(CLOSING)
-        if len(core) < len(word) and category(core.decode("utf-8", "replace")[-1:] or " ")[0] in "LN":
+        if len(core) < len(word) and category(self._normal(core)[-1:] or " ")[0] in "LN":
             ids = self[core] + self[word[len(core) :]]
         else:
             text = word.decode("utf-8", "replace")

@@ -16,7 +16,7 @@ from corpus_pipeline import drop_near_copies
 from pitchline.llm import packing, quality_rules, repeated_text, token_files
 from pitchline.llm.components import components
 from pitchline.llm.simhash import near_duplicates
-from pitchline.llm.tokens import word_tokenizer
+from pitchline.llm.tokens import encoder, word_tokenizer
 
 DOCUMENTS = "doc_id long, text string, start string, score string"
 
@@ -73,6 +73,18 @@ def test_repeats_match_a_scan_of_all_strings(documents, rows, monkeypatch, toget
     assert got == without_earlier(rows)
 
 
+def test_ids_of_odd_letters_match_the_tokenizer():
+    """Random strings, with letters that become two characters in lower case before closing marks."""
+    draw, path = random.Random(6), word_tokenizer()
+    tokenizer, own = Tokenizer.from_file(path), encoder(path)
+    blocks = (0x20, 0x250), (0x300, 0x530), (0x600, 0x6FF), (0x1E00, 0x2100), (0x3040, 0x30FF), (0xFB00, 0xFB50), (0x1F600, 0x1F640)
+    odd = [chr(c) for low, high in blocks for c in range(low, high)]
+    made = ["".join(draw.choice(draw.choice((odd, "abİIıéß .,!?;:'\n"))) for _ in range(draw.randint(1, 14))) for _ in range(5000)]
+    for text in ["TÜRKİYE CUMHURİYETİ.", "İ", "İ!!", *made]:
+        ids = np.frombuffer(own.encode(text.encode()), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], ascii(text)
+
+
 def test_long_texts_are_parsed_in_blocks_alike(monkeypatch):
     text = (" ".join(str(random.Random(5).random()) for _ in range(1)) * 3 + "".join(map(str, range(3000)))).encode()
     whole = repeated_text.parse(text)
