@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,12 +28,21 @@ SURROUNDINGS = frozenset(
     "trending comment comments reply replies disqus discussion widget toolbar pagination pager copyright disclaimer "
     "complementary contentinfo form hidden".split()
 )
+#: Of these, the ones that also count as a part of a name, such as ``ad-slot`` or ``commentList``.
+PARTS = SURROUNDINGS - frozenset("header search share form hidden copyright discussion widget overlay promotion social".split())
+#: Parts that make a name a statement about a page, such as ``has-sidebar`` or ``comments-open``.
+STATES = frozenset("has with no without not is open closed enabled disabled".split())
+#: Parts of the names of what readers write, which may be longer than the article.
+READERS = frozenset("comment comments reply replies disqus".split())
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Elements that hold text rather than other blocks. An id is a place to link to there.
+LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote".split()) | INLINE
 #: Elements whose beginning ends an open paragraph.
 BLOCKS = frozenset(
     "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 "
@@ -42,29 +55,57 @@ LISTS = ("ul", "ol", "menu", "dir", "dl", "table")
 KERNEL = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 
+@lru_cache(maxsize=10_000)
+def marks(names: str) -> int:
+    """Whether class names, an id or a role mark surroundings (1) or what readers write (2), or neither (0)."""
+    found = 0
+    for name in names.split():
+        parts = {p.lower() for p in NAME_PART.findall(name)}
+        if name.lower() in SURROUNDINGS or not PARTS.isdisjoint(parts) and STATES.isdisjoint(parts):
+            found = max(found, 1 if READERS.isdisjoint(parts) else 2)
+    return found
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    region: int  # number of the article that holds it, or 0
+    within: tuple[int, ...]  # the elements that hold it, from the outermost
+    linked: bool  # all of it is links
+    title: bool
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, region) of each line from the parser's events, leaving surroundings out.
+    """Collects the lines from the parser's events, leaving surroundings out.
 
-    What a marked element holds is collected too and dropped at its end, unless an article began in it.
+    What a marked element holds is collected too. Inside an article it is dropped at the element's
+    end; elsewhere it is noted in ``asides``, as the element may turn out to hold the article.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[_Line] = []
+        self.asides: list[tuple[int, int]] = []  # first line of each, and the one after its last
         self.parts: list[str] = []
         self.tags = 0
         self.open: list[str] = []
+        self.numbers: list[int] = []  # of the open elements
+        self.begun = 0
+        self.unlinked = 0  # characters of the line outside links
         self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.left_out = -1  # place of the open element that is left out, or -1
-        self.marked: list[tuple[int, int, int, int]] = []  # place, and the lines, tags and regions before it
+        self.marked: list[tuple[int, int, int, int, int]] = []  # place, lines, tags and regions before it, kind of mark
         self.main: list[int] = []
         self.regions = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, self.main[0] if self.main else 0))
+            region = self.main[0] if self.main else 0
+            within = () if region else tuple(n for n, tag in zip(self.numbers, self.open) if tag not in LEAVES)
+            self.lines.append(_Line(text, self.tags, region, within, not self.unlinked, bool(self.places["h1"])))
             self.tags = 0
         self.parts.clear()
+        self.unlinked = 0
 
     def end_from(self, place: int) -> bool:
         """End the open elements from ``place`` on; true if the first of them was a surrounding one."""
@@ -72,12 +113,19 @@ class _Lines(HTMLParser):
         if self.left_out >= place:
             self.left_out = -1
         while self.marked and self.marked[-1][0] >= place:
-            first, lines, self.tags, regions = self.marked.pop()
-            self.parts.clear()
-            del self.lines[lines:], self.main[regions:]
+            first, lines, tags, regions, kind = self.marked.pop()
+            if kind == 2 or self.main[:regions]:
+                self.parts.clear()
+                del self.lines[lines:]
+            else:
+                self.end_line()
+                self.asides.append((lines, len(self.lines)))
+            self.tags = tags
+            del self.main[regions:]
             dropped |= first == place
         while len(self.open) > place:
             self.places[self.open.pop()].pop()
+            self.numbers.pop()
         return dropped
 
     def _last(self, tags: tuple[str, ...]) -> int:
@@ -90,13 +138,14 @@ class _Lines(HTMLParser):
         if tag in SIBLINGS and (place := self._last(SIBLINGS[tag])) > max(self.left_out, self._last(LISTS)):
             self.end_from(place)
 
-    def _is_marked(self, attrs: list[tuple[str, str | None]]) -> bool:
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        found = int(tag == "form")
         for name, value in attrs:
-            if name in ("class", "id", "role") and not SURROUNDINGS.isdisjoint((value or "").lower().split()):
-                return True
-            if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
-                return True
-        return False
+            if name in ("class", "role") or name == "id" and tag not in LEAVES:
+                found = max(found, marks(value or ""))
+            elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
+                found = 2
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_optional(tag)
@@ -120,9 +169,9 @@ class _Lines(HTMLParser):
             self.end_line()
             self.left_out = len(self.open) - 1
             return
-        if tag == "form" or tag not in ("html", "body") and (nested or tag not in MAIN) and self._is_marked(attrs):
+        if tag not in ("html", "body") and (nested or tag not in MAIN) and (kind := self._mark(tag, attrs)):
             self.end_line()
-            self.marked.append((len(self.open) - 1, len(self.lines), self.tags, len(self.main)))
+            self.marked.append((len(self.open) - 1, len(self.lines), self.tags, len(self.main), kind))
         if tag in MAIN:
             self.regions += 1
             self.main.append(self.regions)
@@ -130,6 +179,8 @@ class _Lines(HTMLParser):
     def _begin(self, tag: str) -> None:
         self.places[tag].append(len(self.open))
         self.open.append(tag)
+        self.begun += 1
+        self.numbers.append(self.begun)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -154,6 +205,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.left_out < 0:
             self.parts.append(data)
+            if not self.places["a"]:
+                self.unlinked += len(data.strip())
 
 
 def main_text(html: str) -> str:
@@ -162,19 +215,22 @@ def main_text(html: str) -> str:
     The ratio of characters to tags is taken for each line, smoothed over its neighbours
     and split at the threshold between the two clusters of lines, the dense and the sparse.
     A marked-up article that has a dense line is taken whole, with its short lines. On a page
-    without one, everything from the first dense line to the last is. Elements that a class, id or
-    role marks as surroundings are left out, unless they are or hold the article; what is marked
-    inside an article is left out with the articles in it, such as comments.
+    without one, the innermost element that holds all dense lines is, but for lines of mere links
+    before the first and after the last, and so is a title before it.
+
+    Elements that a class, id or role marks as surroundings are left out, unless they hold an article
+    or more than half of the page's text; what is marked inside an article is left out with the
+    articles in it, such as comments.
     """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
     parser.end_from(0)
-    if not parser.lines:
+    lines = _without_asides(parser.lines, parser.asides)
+    if not lines:
         return ""
-    texts, tags, regions = zip(*parser.lines)
-    ratio = np.array([len(t) for t in texts]) / np.maximum(1, tags)
+    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines])
     weight = np.convolve(np.ones(len(ratio)), KERNEL)[2:-2]
     smooth = np.convolve(ratio, KERNEL)[2:-2] / weight
     threshold = smooth.mean()
@@ -184,10 +240,27 @@ def main_text(html: str) -> str:
             break
         threshold = (low.mean() + high.mean()) / 2
     dense = np.flatnonzero(smooth >= min(threshold, smooth.max()))
-    chosen = {regions[i] for i in dense} - {0}
-    if chosen:
-        return " ".join(t for t, r in zip(texts, regions) if r in chosen)
-    return " ".join(texts[dense[0] : dense[-1] + 1])
+    if chosen := {lines[i].region for i in dense} - {0}:
+        return " ".join(line.text for line in lines if line.region in chosen)
+    holder = commonprefix([lines[i].within for i in dense])
+    kept = []
+    for i, line in enumerate(lines):
+        inside = line.within[: len(holder)] == holder and not line.linked
+        if dense[0] <= i <= dense[-1] or inside or line.title and i < dense[0]:
+            kept.append(line.text)
+    return " ".join(kept)
+
+
+def _without_asides(lines: list[_Line], asides: list[tuple[int, int]]) -> list[_Line]:
+    """``lines`` without those of marked elements that hold at most half of the text."""
+    if not asides:
+        return lines
+    ends = np.cumsum([0] + [len(line.text) for line in lines])
+    kept = np.ones(len(lines), bool)
+    for first, last in asides:
+        if 2 * (ends[last] - ends[first]) <= ends[-1]:
+            kept[first:last] = False
+    return [line for line, keep in zip(lines, kept) if keep]
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -174,3 +174,31 @@ STORY = "A story that is long enough to count as dense text on this page."
 )
 def test_marks_leave_out_only_what_surrounds_the_article(page):
     assert main_text(page) == STORY
+
+
+@pytest.mark.parametrize(
+    "inside, want",
+    [
+        ('<div class="ad-slot">Buy now</div><ol class="comment-list"><li>First!</ol>', ""),
+        ('<div class="adSlot">Buy now</div><div id="user_comments"><p>I say</div>', ""),
+        ('<div class="article-header"><h2>Part two</h2></div><p id="search">Look for it.</p>', " Part two Look for it."),
+        ('<h3 id="comments">On comments</h3><p class="load upload-menus">Adverbs.</p>', " On comments Adverbs."),
+    ],
+)
+def test_parts_of_names_mark_adverts_and_comments(inside, want):
+    for page in (f"<body><article><p>{STORY}</p>{inside}</article>", f"<body><div><p>{STORY}</p>{inside}</div>"):
+        assert main_text(page) == STORY + want
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><div><a href=/>Home</a> <a href=/b>News</a></div><div><h1>A day</h1><p>{STORY}<p>{STORY}<p>The end.</div>",
+        f"<body><h1>A day</h1><div><p>{STORY}</p><p>{STORY}</p><p>The end.</p></div><div><p>About us</p></div>",
+        f'<body><div class="content-sidebar-wrap"><h1>A day</h1><p>{STORY}<p>{STORY}<p>The end.</p><div class="sidebar">x</div></div>',
+        f"<body><form><h1>A day</h1><p>{STORY}<p>{STORY}<p>The end.</p></form>",
+        f'<body><div><h1>A day</h1><p>{STORY}<p>{STORY}<p>The end.</div><div class="comments"><p>{STORY * 9}</div>',
+    ],
+)
+def test_a_page_without_a_marked_up_article_keeps_its_short_blocks(page):
+    assert main_text(page) == f"A day {STORY} {STORY} The end."
