@@ -218,8 +218,8 @@ def main_text(html: str) -> str:
     without one, the innermost element that holds all dense lines is, but for lines of mere links
     before the first and after the last, and so is a title before it.
 
-    Elements that a class, id or role marks as surroundings are left out, unless they hold an article
-    or more than half of the page's text; what is marked inside an article is left out with the
+    Elements that a class, id or role marks as surroundings are left out, unless they hold the article
+    or, on a page without one, more than half of the text; what is marked inside an article is left out with the
     articles in it, such as comments.
     """
     parser = _Lines()
@@ -252,13 +252,14 @@ def main_text(html: str) -> str:
 
 
 def _without_asides(lines: list[_Line], asides: list[tuple[int, int]]) -> list[_Line]:
-    """``lines`` without those of marked elements that hold at most half of the text."""
+    """``lines`` without those of marked elements, unless there is no article and one holds more than half of the text."""
     if not asides:
         return lines
     ends = np.cumsum([0] + [len(line.text) for line in lines])
     kept = np.ones(len(lines), bool)
+    known = any(line.region for line in lines)
     for first, last in asides:
-        if 2 * (ends[last] - ends[first]) <= ends[-1]:
+        if known or 2 * (ends[last] - ends[first]) <= ends[-1]:
             kept[first:last] = False
     return [line for line, keep in zip(lines, kept) if keep]
 

@@ -169,6 +169,7 @@ STORY = "A story that is long enough to count as dense text on this page."
         f'<body><div><p class="notice">Closed today</div>{STORY}',
         f'<body><ul><li class="ad">Buy<li>{STORY}</ul>',
         f'<body><ul><li class="ad">Buy<ul><li>More</ul></ul><p>{STORY}',
+        f'<body><div class="ad"><p>{STORY} {STORY}</p></div><article>{STORY}</article>',
         f'<body><article><p>{STORY}</p><div class="comments"><article><p>{STORY}</p></article></div></article>',
     ],
 )
