@@ -8,21 +8,23 @@ and fits one only when none exists.
 
 from __future__ import annotations
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.operators import boosting
 from pitchline.operators import model as md
 from pitchline.plans import match_queries as mq
 from pitchline.plans.context import RunContext, default_context
+from pitchline.sources.scratch import stored
 from pitchline.sources.sinks import append_table, table_exists
 
-log = logging.getLogger(__name__)
-
 RUNS_TABLE = ("model", "outcome_runs")
 TRIALS_TABLE = ("model", "outcome_trials")
 PREDICTION_LOG = ("model", "outcome_predictions")
+#: Settings that the search tries.
+TRIALS = 30
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,41 +148,61 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(md.feature_importance(model), "feature string, importance double, rank int")
 
 
-def run_tuning(spark: SparkSession, data_dir: str, ctx: RunContext, n_trials: int = 30):
-    """Seeded search on a chronological validation slice, refit of the best on all train rows."""
-    rows = training_rows(spark, data_dir).cache()
-    key = fingerprint(rows)
-    train = rows.filter("split = 'train'")
-    fit_rows = train.filter("year(match_date) < 2010")
-    validation = train.filter("year(match_date) >= 2010")
-    results = md.tune_outcome_model(fit_rows, validation, n_trials=n_trials)
-    history = md.trial_history(spark, results)
+def run_tuning(spark: SparkSession, data_dir: str, ctx: RunContext, n_trials: int = TRIALS) -> DataFrame:
+    """Seeded search on a chronological validation slice, refit of the best setting on all train rows.
+
+    The refit model is saved and recorded with its test metrics, and the trials are appended to a table.
+    """
+    rows = stored(training_rows(spark, data_dir), "training-rows")
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    trials = md.sample_trials(n_trials)
+    counts = boosting.search(train.selectExpr("*", "year(match_date) < 2010 AS learns"), trials)
+    scores = {r["trial"]: r["macro_f1"] for r in md.macro_f1(counts).collect()}
+    results = [(i, params, scores.get(i, 0.0)) for i, params in enumerate(trials, 1)]
     best = min(results, key=lambda r: (-r[2], r[0]))[1]
-    model = md.fit_outcome_model(train, best)
-    version = md.save_model(model, _model_dir(ctx))
-    test = rows.filter("split = 'test'")
-    _, metrics = _test_metrics(model, test)
-    record_run(spark, ctx, "tuned", key, version, best, train.count(), test.count(), metrics)
+
+    version = uuid.uuid4().hex[:12]
+    path = f"{_model_dir(ctx)}/{version}"
+    boosting.fit_committee(train, best).write.parquet(path)
+    scored = boosting.score_committee(boosting.load_committee(spark, path), test, keep=("match_id", "label"))
+    metrics = md.classification_metrics(scored).first().asDict()
+    history = md.trial_history(spark, results)
     append_table(history.withColumn("run_id", F.lit(ctx.run_id)), ctx.table(*TRIALS_TABLE))
+    record_run(spark, ctx, _tuned(n_trials), fingerprint(rows), version, best, train.count(), test.count(), metrics)
     return history
 
 
+def _tuned(n_trials: int) -> str:
+    """Name under which the best of so many trials is recorded."""
+    return f"tuned-{n_trials}"
+
+
 def outcome_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial history of the 30-trial search; the best setting is refit and saved."""
     return run_tuning(spark, data_dir, default_context(spark))
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded baseline and tuned runs on these rows side by side, with the tuned model's macro-F1 gain.
+def compared_models(spark: SparkSession, data_dir: str, ctx: RunContext, n_trials: int = TRIALS) -> DataFrame:
+    """The baseline and the best of ``n_trials`` side by side, with the latter's macro-F1 gain.
 
-    Reads the runs table only; fails if either run has yet to be made.
+    Runs recorded for the same training rows are read from the runs table, whichever session made
+    them; one that is missing is made first.
     """
-    ctx = default_context(spark)
     key = fingerprint(training_rows(spark, data_dir))
+    make = {
+        "baseline": ("baseline", lambda: train_baseline(spark, data_dir, ctx)),
+        "tuned": (_tuned(n_trials), lambda: run_tuning(spark, data_dir, ctx, n_trials)),
+    }
     runs = {}
-    for name in ("baseline", "tuned"):
-        r = latest_run(spark, ctx, name, key)
-        if r is None:
-            raise LookupError(f"no {name} run is recorded for these training rows")
-        runs[name] = (r["params"], r["train_rows"], r["test_rows"], r["accuracy"], r["macro_f1"])
+    for name, (recorded, fit) in make.items():
+        run = latest_run(spark, ctx, recorded, key)
+        if run is None:
+            fit()
+            run = latest_run(spark, ctx, recorded, key)
+        runs[name] = (run["params"], run["train_rows"], run["test_rows"], run["accuracy"], run["macro_f1"])
     return md.compare_runs(spark, runs)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings, split sizes and test metrics of the baseline and the tuned model."""
+    return compared_models(spark, data_dir, default_context(spark))
