@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _OWN: dict[str, str] = {}
+#: Folders that this process has written and not removed.
+_MADE: set[str] = set()
+_OPEN = threading.local()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +39,51 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet and read back, so that later steps never recompute it."""
+def _written(df: DataFrame, name: str) -> tuple[str, DataFrame]:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _MADE.add(path)
+    if getattr(_OPEN, "made", None) is not None:
+        _OPEN.made.append(path)
+    return path, df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet and read back, so that later steps never recompute it."""
+    return _written(df, name)[1]
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has written."""
+    _MADE.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Rounds:
+    """Stores the table that each round of an iteration makes from the one before, and keeps only the newest."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back; the table of the round before is removed then."""
+        before = self.path
+        self.path, found = _written(df, self.name)
+        if before:
+            _remove(df.sparkSession, before)
+        return found
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end the tables that this thread has stored inside, for jobs whose results are complete by then."""
+    outer, _OPEN.made = getattr(_OPEN, "made", None), []
+    try:
+        yield
+    finally:
+        for path in _OPEN.made:
+            if path in _MADE:
+                _remove(spark, path)
+        _OPEN.made = outer
