@@ -17,7 +17,7 @@ from pitchline.operators import boosting
 from pitchline.operators import model as md
 from pitchline.plans import match_queries as mq
 from pitchline.plans.context import RunContext, default_context
-from pitchline.sources.scratch import stored
+from pitchline.sources.scratch import intermediates, stored
 from pitchline.sources.sinks import append_table, table_exists
 
 RUNS_TABLE = ("model", "outcome_runs")
@@ -153,6 +153,11 @@ def run_tuning(spark: SparkSession, data_dir: str, ctx: RunContext, n_trials: in
 
     The refit model is saved and recorded with its test metrics, and the trials are appended to a table.
     """
+    with intermediates(spark):
+        return _tuned_on(spark, data_dir, ctx, n_trials)
+
+
+def _tuned_on(spark: SparkSession, data_dir: str, ctx: RunContext, n_trials: int) -> DataFrame:
     rows = stored(training_rows(spark, data_dir), "training-rows")
     train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
     trials = md.sample_trials(n_trials)

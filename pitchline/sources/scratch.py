@@ -39,51 +39,62 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _written(df: DataFrame, name: str) -> tuple[str, DataFrame]:
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back; ``remove`` accepts the folder."""
     _MADE.add(path)
-    if getattr(_OPEN, "made", None) is not None:
-        _OPEN.made.append(path)
-    return path, df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _passing() -> list[str] | None:
+    """Folders to remove at the end of this thread's ``intermediates``, or None outside one."""
+    return getattr(_OPEN, "made", None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back, so that later steps never recompute it."""
-    return _written(df, name)[1]
+    return Rounds(name).store(df)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this process has written."""
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has written; any other is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} wasn't written by this process")
     _MADE.remove(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class Rounds:
-    """Stores the table that each round of an iteration makes from the one before, and keeps only the newest."""
+    """Stores the table that each round of an iteration makes from the one before, and keeps only the newest.
+
+    The newest goes with the ``intermediates`` in which the object was made.
+    """
 
     def __init__(self, name: str):
         self.name = name
         self.path: str | None = None
+        self.passing = _passing()
 
     def store(self, df: DataFrame) -> DataFrame:
         """``df`` written and read back; the table of the round before is removed then."""
-        before = self.path
-        self.path, found = _written(df, self.name)
+        before, self.path = self.path, new_folder(df.sparkSession, self.name)
+        if self.passing is not None:
+            self.passing.append(self.path)
+        found = written(df, self.path)
         if before:
-            _remove(df.sparkSession, before)
+            remove(df.sparkSession, before)
         return found
 
 
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[None]:
-    """Removes at its end the tables that this thread has stored inside, for jobs whose results are complete by then."""
-    outer, _OPEN.made = getattr(_OPEN, "made", None), []
+    """Removes at its end what this thread has stored inside, for jobs whose results are written or collected by then."""
+    outer, _OPEN.made = _passing(), []
     try:
         yield
     finally:
         for path in _OPEN.made:
             if path in _MADE:
-                _remove(spark, path)
+                remove(spark, path)
         _OPEN.made = outer

@@ -2,24 +2,24 @@
 
 A catalog table is an external Parquet table under the storage root
 (``spark.pitchline.storage.root``, by default a folder in the warehouse). Every write
-goes to a folder of its own, and the last one that was completed is the table. So a
-write that fails halfway changes nothing, readers keep the rows they began with, and
-two writers never touch each other's files. Tables are found by these folders, not by
-the session's catalog, which may have forgotten them; the catalog entry is renewed
-whenever it is needed. Earlier versions stay until their owner removes them.
+goes to a folder of its own, which then becomes the next numbered version, and the newest
+version is the table. So a write that fails halfway changes nothing, readers keep the rows
+they began with, and two writers never touch each other's files. Tables are found by these
+folders, not by the session's catalog, which may have forgotten them; the catalog entry is
+renewed whenever it is needed. Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.sources.scratch import stored
-
+from pitchline.sources import versions
+from pitchline.sources.scratch import intermediates, remove, stored, written
 
 _registering = threading.Lock()
 
@@ -38,14 +38,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_version(df: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new version inside ``folder`` and read them back; earlier versions stay as they are."""
-    path = f"{folder}/all-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = _new_data(df, folder)
+    versions.add(df.sparkSession, folder, path.rpartition("/")[2])
     return df.sparkSession.read.parquet(path)
 
 
+def _new_data(df: DataFrame, folder: str) -> str:
+    path = f"{folder}/all-{uuid.uuid4().hex}"
+    written(df, path)
+    return path
+
+
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the version in ``folder`` that was completed last."""
-    return spark.read.parquet(completed(spark, folder)[-1])
+    """Rows of the newest version in ``folder``."""
+    number, path = versions.newest(spark, folder)
+    if not number:
+        raise LookupError(f"nothing has been written to {folder}")
+    return spark.read.parquet(path)
 
 
 ROOT_CONF = "spark.pitchline.storage.root"
@@ -69,58 +78,66 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
-def versions(spark: SparkSession, name: str) -> list[str]:
-    """Folders of the table's completed writes, in the order in which they were completed."""
-    return completed(spark, table_location(spark, name))
-
-
-def completed(spark: SparkSession, folder: str) -> list[str]:
-    """Completed writes inside ``folder``, the last one at the end."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    done = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
-    return [path for _, path in done]
+def _has_parts(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a log, which is all that was ever added to it."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*/_SUCCESS")
+    return bool(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the table has rows published by any session; if so, its catalog entry is renewed."""
-    done = versions(spark, name)
-    if not done:
-        return spark.catalog.tableExists(name)
-    if not spark.catalog.tableExists(name):
-        _register(spark, name, done)
+    if spark.catalog.tableExists(name):
+        return True
+    folder = table_location(spark, name)
+    if not versions.newest(spark, folder)[0] and not _has_parts(spark, folder):
+        return False
+    _register(spark, name)
     return True
 
 
-def _register(spark: SparkSession, name: str, done: Sequence[str]) -> None:
-    """Point the catalog entry at the table's last version, or for a log at all of its parts."""
+def _register(spark: SparkSession, name: str) -> None:
+    """Point the catalog entry at the table's newest version, or for a log at all of its parts."""
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    if done[-1].rpartition("/")[2].startswith("part-"):
-        where = f"OPTIONS (path '{table_location(spark, name)}', recursiveFileLookup 'true')"
-    else:
-        where = f"LOCATION '{done[-1]}'"
     with _registering:  # threads of one session share its catalog
+        folder = table_location(spark, name)
+        path = versions.newest(spark, folder)[1]
+        where = f"LOCATION '{path}'" if path else f"OPTIONS (path '{folder}', recursiveFileLookup 'true')"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet {where}")
 
 
-def replace_table(df: DataFrame, name: str) -> str:
-    """Replace a catalog table's rows and schema, creating its namespace if missing; returns the new version."""
+def replace_table(df: DataFrame, name: str) -> None:
+    """Replace a catalog table's rows and schema, creating its namespace if missing."""
     spark = df.sparkSession
-    path = f"{table_location(spark, name)}/all-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    _register(spark, name, versions(spark, name))
-    return path
+    write_version(df, table_location(spark, name))
+    _register(spark, name)
+
+
+def _build_on_newest(spark: SparkSession, name: str, make: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Publish what ``make`` returns for the newest version's rows, or for None if there is none.
+
+    If another writer publishes a version meanwhile, the rows are made anew from that one.
+    """
+    folder = table_location(spark, name)
+    while True:
+        number, path = versions.newest(spark, folder)
+        data = _new_data(make(spark.read.parquet(path) if path else None), folder)
+        if versions.claim(spark, folder, number + 1, data.rpartition("/")[2]):
+            return _register(spark, name)
+        remove(spark, data)
 
 
 def overwrite_merging_schema(df: DataFrame, name: str) -> None:
     """Replace rows; the published schema becomes the old columns plus the new ones."""
     spark = df.sparkSession
-    if table_exists(spark, name):
-        empty = spark.createDataFrame([], spark.table(name).schema)
-        df = empty.unionByName(df, allowMissingColumns=True)
-    replace_table(df, name)
+
+    def merged(before: DataFrame | None) -> DataFrame:
+        if before is None:
+            return df
+        return spark.createDataFrame([], before.schema).unionByName(df, allowMissingColumns=True)
+
+    _build_on_newest(spark, name, merged)
 
 
 def check_source_keys(source: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
@@ -156,26 +173,25 @@ def upsert(source: DataFrame, name: str, keys: Sequence[str]) -> None:
     Matched keys take all of the source row's values, new keys are inserted and no
     row is deleted. A source with a null key part or a repeated key is rejected and
     the target is left unchanged. Re-applying the same source gives the same table.
-    If another writer completed a version meanwhile, the merge is repeated on it.
+    If another writer publishes a version meanwhile, the merge is repeated on it, so both
+    writers' rows stay.
     """
     spark = source.sparkSession
-    source = stored(source, "upsert")
+    with intermediates(spark):
+        _upsert(spark, stored(source, "upsert"), name, keys)
+
+
+def _upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str]) -> None:
     null_rows, repeats = check_source_keys(source, keys)
     if null_rows or repeats:
         raise KeyViolation(
             f"upsert into {name} rejected: {null_rows} rows with a null key, {repeats} repeated keys"
         )
-    while True:
-        before = versions(spark, name)
-        merged = source
-        if before:
-            target = spark.read.parquet(before[-1])
-            merged = merge_by_key(target, source.select(*target.columns), keys)
-        written = replace_table(merged, name).rpartition("/")[2]
-        names = [v.rpartition("/")[2] for v in versions(spark, name)]
-        earlier = names[: names.index(written)]
-        if earlier == [v.rpartition("/")[2] for v in before]:
-            return
+
+    def merged(before: DataFrame | None) -> DataFrame:
+        return source if before is None else merge_by_key(before, source.select(*before.columns), keys)
+
+    _build_on_newest(spark, name, merged)
 
 
 def _quote(text: str) -> str:
@@ -236,4 +252,4 @@ def append_table(df: DataFrame, name: str) -> None:
     """Add rows to a log table, creating it (and its namespace) on first use."""
     spark = df.sparkSession
     df.write.parquet(f"{table_location(spark, name)}/part-{uuid.uuid4().hex}")
-    _register(spark, name, versions(spark, name))
+    _register(spark, name)
