@@ -3,11 +3,12 @@
 * ``ingest_match_stream`` lands each micro-batch into bronze and quarantine
   folders, one sub-folder per batch id written with overwrite, so a batch that is
   replayed after a failure replaces its own output: no row is lost or repeated.
-* ``upsert_match_stream`` keeps the latest version of every match in streaming
-  state (``max(struct(key_id, ...))`` per match_id, update mode). A batch adds the
-  matches that it changed, and what they change in the teams' career counts, each in a
-  folder named for the batch. Both follow from earlier batches alone, so a batch that is
-  replayed after a stop, wherever it stopped, writes the same rows again.
+* ``upsert_match_stream`` keeps the latest version of every match in streaming state, by
+  match_id. A batch looks up only the matches that arrive with it, and never reads what
+  earlier batches wrote. It adds the matches that it changed, each with the version that it
+  replaced, and what they change in the teams' career counts, in folders named for the
+  batch. Both follow from the state before the batch, so a batch that is replayed after a
+  stop, wherever it stopped, writes the same rows again.
   ``current_matches`` and ``team_records`` read the two as tables.
 * ``dedup_goal_stream`` flags goal events and drops repeated deliveries with a
   state entry for every key_id.
@@ -18,11 +19,14 @@ same folders resumes where the last run stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from pitchline.functions.numeric import pct_sql
@@ -35,6 +39,9 @@ from pitchline.sources.layouts import GOALS, MATCHES
 from pitchline.sources.readers import bind_layout
 
 BATCH_COLUMN = "_batch"
+REPLACED_COLUMN = "_replaced"
+#: Keeps the microseconds of timestamps in versions held as text.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 MATCH_COLUMNS = [f.name for f in MATCHES.fields]
 
 
@@ -106,7 +113,21 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 def current_matches(spark: SparkSession, conformed_dir: str) -> DataFrame:
     """The conformed match table: one row per match, in its latest version."""
-    return _latest(spark.read.parquet(conformed_dir))
+    return _latest(spark.read.parquet(conformed_dir).drop(REPLACED_COLUMN))
+
+
+def keep_newest(key: tuple, arriving: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold a match's version with the largest key_id; gives it with the one that it replaced, if it is new."""
+    before = tuple(state.get) if state.exists else (None, None)
+    newest = before
+    for rows in arriving:
+        largest = rows[rows["key_id"] == rows["key_id"].max()]
+        found = int(largest["key_id"].iloc[0]), largest["version"].max()
+        if newest[0] is None or found[0] > newest[0] or newest is not before and found > newest:
+            newest = found
+    if newest is not before:
+        state.update(newest)
+        yield pd.DataFrame({"version": [newest[1]], REPLACED_COLUMN: [before[1]]})
 
 
 def upsert_match_stream(
@@ -122,16 +143,20 @@ def upsert_match_stream(
 
     A row replaces the stored version of its match only when its key_id is larger.
     """
-    others = [c for c in MATCH_COLUMNS if c not in ("match_id", "key_id")]
     stream = _arriving_matches(spark, source_dir, max_files_per_trigger)
     bronze = _with_lineage(stream, run_tag, keep_corrupt=False).filter("match_id IS NOT NULL")
-    payload = ", ".join(["key_id", *others, "_ingestion_timestamp", "_batch_id", "_row_hash"])
-    latest = bronze.groupBy("match_id").agg(F.expr(f"max(struct({payload})) AS _best"))
+    bronze = bronze.select(*MATCH_COLUMNS, "_ingestion_timestamp", "_batch_id", "_row_hash")
+    version = F.to_json(F.struct(*bronze.columns), JSON_OPTIONS)
+    key = f"coalesce(key_id, {-(1 << 63)}) AS key_id"
+    latest = bronze.select("match_id", F.expr(key), version.alias("version")).groupBy("match_id").applyInPandasWithState(
+        keep_newest, f"version string, {REPLACED_COLUMN} string", "key_id long, version string", "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        changed = derive_results(conform_matches(batch.selectExpr("match_id", "_best.*"), _now()))
+        changed = _conformed(batch, "version", bronze.schema, REPLACED_COLUMN)
         changed.write.mode("overwrite").parquet(f"{conformed_dir}/{BATCH_COLUMN}={epoch}")
-        write_team_changes(spark, conformed_dir, team_dir, epoch)
+        write_team_changes(spark, conformed_dir, team_dir, epoch, bronze.schema)
 
     return (
         latest.writeStream.outputMode("update")
@@ -142,6 +167,12 @@ def upsert_match_stream(
     )
 
 
+def _conformed(rows: DataFrame, column: str, schema: StructType, *carry: str) -> DataFrame:
+    """The matches that ``column`` holds as text, conformed, with the columns ``carry``."""
+    held = rows.select(F.from_json(column, schema, JSON_OPTIONS).alias("held"), *carry)
+    return derive_results(conform_matches(held.select("held.*", *carry), _now(), carry), carry)
+
+
 ADDITIVE = (
     "total_matches", "total_wins", "total_draws", "total_losses", "total_goals_scored", "total_goals_conceded",
     "home_matches", "home_wins", "away_matches", "away_wins",
@@ -154,12 +185,13 @@ def _contributions(matches: DataFrame, sign: int) -> DataFrame:
     return counts.selectExpr("team", "team_code", *[f"{sign} * {c} AS {c}" for c in ADDITIVE])
 
 
-def write_team_changes(spark: SparkSession, conformed_dir: str, team_dir: str, epoch: int) -> None:
-    """Write what a batch changes in the career counts: its matches' counts minus those of the versions they replace."""
-    versions = spark.read.parquet(conformed_dir)
-    changed = versions.filter(f"{BATCH_COLUMN} = {epoch}").drop(BATCH_COLUMN)
-    ids = changed.selectExpr("match_id AS _id")
-    replaced = _latest(versions.filter(f"{BATCH_COLUMN} < {epoch}").join(ids, F.expr("match_id = _id"), "left_semi"))
+def write_team_changes(spark: SparkSession, conformed_dir: str, team_dir: str, epoch: int, schema: StructType) -> None:
+    """Write what a batch changes in the career counts: its matches' counts minus those of the versions they replace.
+
+    ``schema`` is that of a replaced version. Only the batch's own folder is read.
+    """
+    changed = spark.read.parquet(f"{conformed_dir}/{BATCH_COLUMN}={epoch}")
+    replaced = _conformed(changed.filter(f"{REPLACED_COLUMN} IS NOT NULL"), REPLACED_COLUMN, schema)
     changes = _contributions(changed, 1).unionByName(_contributions(replaced, -1))
     changes.write.mode("overwrite").parquet(f"{team_dir}/{BATCH_COLUMN}={epoch}")
 
