@@ -6,9 +6,10 @@ the places where phrases begin, by content alone, and so densely that every stri
 places. A trigger with the bytes around it, as far as a string that holds it can reach,
 is an entry of the dictionary; the parse is the list of places where entries occur.
 An entry that occurs again is settled by the parse alone. Only the first occurrences of
-different entries with one trigger are compared: the 64-bit hashes of their strings of
-``LENGTH`` bytes are sorted, and among equal ones corpus order tells which came first.
-Equal hashes count as equal text.
+different entries with one trigger are compared: a suffix array of these entries brings
+equal strings of ``LENGTH`` bytes together, and the parse tells which of them came first.
+Entries are told apart by 64-bit hashes, and so are the suffixes of the few triggers that
+are too common for one task; there, equal hashes count as equal text.
 """
 
 from __future__ import annotations
@@ -60,6 +61,23 @@ def rolling_hashes(text: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]
     return out
 
 
+def suffix_ranks(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """The suffix array of ``text`` as the rank of each suffix by its first ``length`` bytes; equal ones share a rank.
+
+    Suffixes are sorted by 8 bytes first. Then pairs of ranks sort them by up to twice as many each time.
+    Those that are shorter than ``length`` are left out.
+    """
+    if len(text) < length:
+        return np.empty(0, np.int64)
+    first = np.lib.stride_tricks.sliding_window_view(text, 8).copy().view(">u8")[:, 0]
+    ranks, size = np.unique(first.astype(np.uint64), return_inverse=True)[1], 8
+    while size < length:
+        step = min(size, length - size)
+        pairs = ranks[:-step] * (len(ranks) + 1) + ranks[step:]
+        ranks, size = np.unique(pairs, return_inverse=True)[1], size + step
+    return ranks
+
+
 def _extreme(x: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over each run of ``width`` values."""
     size, now = 1, x
@@ -260,9 +278,9 @@ def _compared(groups: DataFrame) -> DataFrame:
             count, begins = sizes[part] - LENGTH + 1, np.cumsum(sizes[part]) - sizes[part]
             which = np.repeat(np.arange(len(part)), count)
             inner = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-            (h,) = rolling_hashes(np.frombuffer(b"".join(texts[i] for i in part), np.uint8), (LENGTH,))
+            ranks = suffix_ranks(np.frombuffer(b"".join(texts[i] for i in part), np.uint8))
             d, s = doc[part][which], start[part][which] + inner
-            _, again = _repeats((h[begins[which] + inner], group[part][which]), d, s)
+            _, again = _repeats((ranks[begins[which] + inner], group[part][which]), d, s)
             found.append(_spans(d[again], s[again], s[again] + LENGTH))
         doc, start, until = (np.concatenate(x) for x in zip(*found))
         return {"doc_id": doc, "start": start, "until": until}

@@ -73,6 +73,16 @@ def test_repeats_match_a_scan_of_all_strings(documents, rows, monkeypatch, toget
     assert got == without_earlier(rows)
 
 
+def test_suffixes_are_ranked_by_their_bytes():
+    draw = np.random.default_rng(2)
+    for alphabet, size in ((2, 700), (256, 300), (1, 150), (3, 99)):
+        text = draw.integers(0, alphabet, size).astype(np.uint8)
+        whole = bytes(text)
+        strings = [whole[i : i + 100] for i in range(size - 99)]
+        order = {s: r for r, s in enumerate(sorted(set(strings)))}
+        assert repeated_text.suffix_ranks(text).tolist() == [order[s] for s in strings]
+
+
 def test_ids_of_odd_letters_match_the_tokenizer():
     """Random strings, with letters that become two characters in lower case before closing marks."""
     draw, path = random.Random(6), word_tokenizer()
