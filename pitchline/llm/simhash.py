@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,10 @@ from pitchline.sources.scratch import stored
 #: Shingles hashed before their bits are counted, which bounds the memory of a long text.
 BLOCK = 1 << 16
 BYTES = 8
+#: Entries of a posting list up to which all its pairs are tallied; longer lists are split by further bytes.
+LONG_LIST = 64
+#: Tasks among which the documents with one fingerprint are dealt.
+SHARES = 16
 
 
 def fingerprint(text: bytes, width: int = 3) -> int:
@@ -49,16 +54,45 @@ def fingerprints(documents: DataFrame, width: int = 3) -> DataFrame:
     return map_batches(document_bytes(documents), make, "doc_id long, bits long")
 
 
-def _links(postings: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) between the entries of each posting list whose bits differ little enough.
+def _tallied(postings: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) between the entries of short posting lists.
+
+    The bytes that two fingerprints share in place are counted. Only pairs with the number that
+    ``distance`` bits guarantee are kept, and of these only those that differ in so few bits.
+    """
+
+    def make(batch):
+        lists = batch.column("entries")
+        flat = lists.flatten()
+        bits = flat.field("bits").to_numpy(zero_copy_only=False).view(np.uint64)
+        docs = flat.field("doc_id").to_numpy(zero_copy_only=False)
+        sizes = np.diff(lists.offsets.to_numpy())
+        which = np.repeat(np.arange(len(lists)), sizes)
+        found = [np.empty((2, 0), np.int64)]
+        for apart in range(1, int(sizes.max(initial=0))):
+            at = np.flatnonzero(which[apart:] == which[:-apart])
+            differ = bits[at] ^ bits[at + apart]
+            shared = (differ.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
+            enough = np.flatnonzero(shared >= BYTES - distance)
+            at = at[enough[np.bitwise_count(differ[enough]) <= distance]]
+            found.append(np.stack((docs[at], docs[at + apart])))
+        a, b = np.concatenate(found, axis=1)
+        return {"a": a, "b": b}
+
+    return map_batches(postings, make, "a long, b long")
+
+
+def _spread(postings: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) between the entries of long posting lists after their split.
 
     The entries of a list agree in all bytes but ``distance``, so it has at most
-    256 ** distance of them. Entries are compared through the values one flip away:
-    two values are up to two flips apart exactly if they share such a neighbour.
-    Each entry links to the smallest entry of every neighbourhood, which keeps all
-    connections without writing all pairs.
+    256 ** distance of them, and meeting in it is the guaranteed number of matches. Entries are
+    compared through the values one flip away: two values are up to two flips apart exactly
+    if they share such a neighbour, and one flip apart if it is one of them. Each entry links
+    to the smallest entry of every neighbourhood, which keeps all connections without writing
+    all pairs.
     """
-    steps = np.array([0] + [1 << i for i in range(64)], np.uint64)[: 65 if distance > 1 else 1 + 64 * distance]
+    steps = np.array([0, *(1 << i for i in range(64))], np.uint64)
 
     def make(batch):
         lists = batch.column("entries")
@@ -68,19 +102,21 @@ def _links(postings: DataFrame, distance: int) -> DataFrame:
         which = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
         free = ~batch.column("mask").to_numpy(zero_copy_only=False).view(np.uint64)[which]
         found = [np.empty((2, 0), np.int64)]
-        keys, ids, groups = [], [], []
+        keys, ids, groups, own = [], [], [], []
         for step in steps:
             use = (free & step) == step
             keys.append(bits[use] ^ step)
             ids.append(docs[use])
             groups.append(which[use])
-        keys, ids, groups = map(np.concatenate, (keys, ids, groups))
+            own.append(np.full(len(keys[-1]), step == 0))
+        keys, ids, groups, own = map(np.concatenate, (keys, ids, groups, own))
         if len(keys):
             order = np.lexsort((ids, keys, groups))
-            keys, ids, groups = keys[order], ids[order], groups[order]
+            keys, ids, groups, own = keys[order], ids[order], groups[order], own[order]
             new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])))
-            least = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-            pairs = np.stack((ids, least))[:, ids != least]
+            heads, place = np.flatnonzero(new), np.cumsum(new) - 1
+            least, present = ids[heads][place], np.logical_or.reduceat(own, heads)[place]
+            pairs = np.stack((ids, least))[:, (ids != least) & (present | (distance > 1))]
             found.append(np.unique(pairs, axis=1))
         a, b = np.concatenate(found, axis=1)
         return {"a": a, "b": b}
@@ -96,37 +132,59 @@ def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 2) ->
     document itself included. Documents without words have fingerprint zero and link
     like any others. Documents without a doc_id link to nothing and have a null ``component_id``.
 
-    An inverted index finds the links. Two fingerprints within ``distance`` bits share
-    at least ``8 - distance`` of their eight bytes in place, so the posting lists are
-    kept by each choice of that many byte positions with their values: whoever meets
-    in a list has the guaranteed number of matches, and only then are bits compared.
-    Equal fingerprints are indexed once, through their smallest doc_id, and a list is
-    bounded by the values that its remaining bytes can take, however many copies exist.
+    An inverted index finds the links. Two fingerprints within ``distance`` bits share at least
+    ``8 - distance`` of their eight bytes in place. Of four pairs of bytes two are then whole, so
+    the posting lists are kept by each choice of two pairs, with their values. In a list the shared
+    bytes are tallied for each pair of entries. A list with more than LONG_LIST entries, as many
+    near copies make, is split by two further bytes until its entries can't be many.
+
+    Equal fingerprints are indexed once, through their smallest doc_id, and the documents that
+    have one are dealt to SHARES tasks when they get their component. Repeated rows are each
+    returned, an empty table gives no rows, and other columns are left out.
     """
     if distance not in (0, 1, 2):
         raise ValueError("distance is 0, 1 or 2")
     prints = stored(fingerprints(documents, width), "fingerprints")
-    distinct = prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
-    masks = [
-        sum(0xFF << 8 * i for i in kept) for kept in combinations(range(BYTES), BYTES - distance)
-    ]
-    signed = ", ".join(f"{m - (1 << 64) if m >> 63 else m}L" for m in masks)
-    postings = (
-        distinct.selectExpr("bits", "doc_id", f"explode(array({signed})) AS mask")
-        .selectExpr("mask", "bits & mask AS shared", "struct(bits, doc_id) AS entry")
-        .groupBy("mask", "shared")
-        .agg(F.collect_list("entry").alias("entries"))
-        .where("size(entries) > 1")
-        .select("mask", "entries")
+    distinct = stored(
+        prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        "different-fingerprints",
     )
-    found = components(stored(_links(postings, distance).distinct(), "links"))
-    moved = distinct.join(found, distinct.doc_id == found.node).selectExpr("bits AS moved_bits", "component")
-    firsts = distinct.withColumnRenamed("doc_id", "first_id").withColumnRenamed("bits", "first_bits")
-    classes = firsts.join(moved, firsts.first_bits == moved.moved_bits, "left").selectExpr(
-        "first_bits", "coalesce(component, first_id) AS component_id"
+    found = components(stored(_links(distinct.select("bits", "doc_id"), distance).distinct(), "links"))
+    shared = distinct.join(found, distinct.doc_id == found.node, "left").where("copies > 1 OR component IS NOT NULL")
+    shared = shared.selectExpr(
+        "bits AS shared_bits", "coalesce(component, doc_id) AS least", f"explode(sequence(0, {SHARES - 1})) AS share"
     )
-    return prints.join(classes, prints.bits == classes.first_bits, "left").selectExpr(
-        "doc_id",
-        "lower(lpad(hex(bits), 16, '0')) AS fingerprint",
-        "IF(doc_id IS NULL, NULL, component_id) AS component_id",
+    same = (prints.bits == shared.shared_bits) & (F.pmod(prints.doc_id, F.lit(SHARES)) == shared.share)
+    return prints.join(shared, same, "left").selectExpr(
+        "doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "coalesce(least, doc_id) AS component_id"
     )
+
+
+def _mask(kept: Iterable[int]) -> int:
+    """The bits of the bytes at the positions ``kept``, as a signed number."""
+    mask = sum(0xFF << 8 * i for i in kept)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _lists(entries: DataFrame) -> DataFrame:
+    """Posting lists of (mask, bits, doc_id): entries that agree in the bytes of ``mask``."""
+    lists = entries.groupBy("mask", F.expr("bits & mask AS shared")).agg(F.collect_list(F.struct("bits", "doc_id")).alias("entries"))
+    return lists.where("size(entries) > 1").select("mask", "entries")
+
+
+def _links(distinct: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) between different fingerprints; see ``near_duplicates``."""
+    pairs = [(2 * i, 2 * i + 1) for i in range(BYTES // 2)]
+    halves = {_mask(a + b): a + b for a, b in combinations(pairs, 2)}
+    entries = distinct.selectExpr("bits", "doc_id", f"explode(array({', '.join(f'{m}L' for m in halves)})) AS mask")
+    entries = entries.selectExpr("*", "bits & mask AS value")
+    sizes = entries.groupBy("mask", "value").count().where(f"count > {LONG_LIST}").drop("count")
+    sizes = stored(sizes, "long-lists")
+    short = _lists(entries.join(sizes, ["mask", "value"], "left_anti"))
+    splits = []
+    for mask, kept in halves.items():
+        free = [i for i in range(BYTES) if i not in kept]
+        further = ", ".join(f"{_mask((*kept, *more))}L" for more in combinations(free, len(free) - distance))
+        splits.append(f"WHEN {mask}L THEN array({further})")
+    split = entries.join(sizes, ["mask", "value"]).selectExpr("bits", "doc_id", f"explode(CASE mask {' '.join(splits)} END) AS mask")
+    return _tallied(short, distance).unionByName(_spread(_lists(split.distinct()), distance))

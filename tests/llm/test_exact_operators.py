@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
-from pitchline.llm import packing, quality_rules, repeated_text, token_files
+from pitchline.llm import packing, quality_rules, repeated_text, simhash, token_files
 from pitchline.llm.components import components
 from pitchline.llm.simhash import near_duplicates
 from pitchline.llm.tokens import encoder, word_tokenizer
@@ -139,6 +139,27 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert got == {d: (prints[d], root[d]) for d in prints}
 
 
+@pytest.mark.parametrize("distance", [2, 1, 0])
+def test_groups_with_a_huge_one_match_all_pairs(spark, monkeypatch, distance):
+    """Made-up fingerprints: thousands around one value, chains, pairs whose flips lie in one byte or two, and many copies."""
+    draw = np.random.default_rng(distance)
+    flips = lambda n, most: sum((np.uint64(1) << draw.integers(0, 64, n, np.uint64)) * (draw.random(n) < 0.7) for _ in range(most))
+    centre, others = draw.integers(0, 1 << 64, 1, np.uint64), draw.integers(0, 1 << 64, 300, np.uint64)
+    bits = np.concatenate((centre ^ flips(1500, 2), centre ^ flips(500, 5), others, others ^ flips(300, 2), others[:9].repeat(30)))
+    ids = draw.permutation(len(bits)).astype(np.int64)
+    near = np.bitwise_count(bits[:, None] ^ bits) <= distance
+    least = ids.copy()
+    while True:
+        reached = np.where(near, least, len(bits)).min(axis=1)
+        if (reached == least).all():
+            break
+        least = reached
+    table = spark.createDataFrame(list(zip(ids.tolist(), bits.view(np.int64).tolist())), "doc_id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda documents, width: documents)
+    got = {r.doc_id: r.component_id for r in near_duplicates(table, distance=distance).collect()}
+    assert got == dict(zip(ids.tolist(), least.tolist()))
+
+
 def test_documents_without_id_are_no_copies(spark):
     words = "many plain words that stand in this text once and are all kept as they are".split()
     texts = [(1, " ".join(words)), (2, " ".join(words)), (None, " ".join(words)), (None, "a text of its own"), (None, None), (4, "")]
