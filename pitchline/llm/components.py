@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.sources.scratch import stored
+from pitchline.sources.scratch import Rounds
 
 
 def _attach(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -33,12 +33,12 @@ def components(edges: DataFrame) -> DataFrame:
     are left out; no edges give no rows.
     """
     now = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    seen = None
+    seen, rounds = None, Rounds("links")
     while True:
         both = now.selectExpr("a AS node", "b AS other").unionByName(now.selectExpr("b AS node", "a AS other"))
         spread = _attach(both, larger_only=True).distinct()
         down = spread.selectExpr("a AS node", "b AS other")
-        now = stored(_attach(down, larger_only=False).distinct(), "links")
+        now = rounds.store(_attach(down, larger_only=False).distinct())
         mark = now.selectExpr("count(*) AS n", "coalesce(sum(xxhash64(a, b) % 1000000007), 0) AS h").first()
         if seen == tuple(mark):
             return now.selectExpr("a AS node", "b AS component").unionByName(

@@ -17,6 +17,8 @@ from pitchline.sources.scratch import stored
 WINDOW = 8
 #: Share of an item's words that matching windows must cover.
 COVERED = 0.5
+#: Words by which the distance between a passage and the item may change from one match to the next.
+SHIFTED = 4
 #: Distinct benchmark windows up to which tasks get them all, to drop other windows early.
 HELD_WINDOWS = 4_000_000
 
@@ -86,54 +88,71 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, literal)[said], literal[said]
 
 
+def collapsed(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, values, places) after runs of names or numbers became one placeholder each, whatever their length.
+
+    ``places`` has the first word of each, and at the end the number of words.
+    """
+    run = np.concatenate(([False], (codes[1:] == codes[:-1]) & (codes[1:] <= NAME)))
+    first = np.flatnonzero(~run)
+    place = np.arange(len(codes)) - first[np.cumsum(~run) - 1]
+    mixed = values * (1 + place * (_BASE >> 2))  # a value alone stays as it is
+    return codes[first], np.add.reduceat(mixed, first), np.append(first, len(codes))
+
+
 def _windows(texts: DataFrame, sizes: frozenset[int] = frozenset(), wanted: np.ndarray | None = None) -> DataFrame:
-    """(window, doc_id, start, length, values, slots) of each window, by the hash of its words and by that of its template.
+    """(window, doc_id, start, until, length, values, slots, places) of each window, by the hash of its words and by that of its template.
 
     Windows have WINDOW words or, in a shorter text, all of them; ``sizes`` names other numbers
     of words. Templates count only at full size, with at least one placeholder and at most half
-    of them. ``values`` has the literal values of the words, ``slots`` those behind placeholders
-    and 0 elsewhere. Given ``wanted``, in ascending order, only those windows are returned.
+    of them, where a run of names or numbers is one. ``start`` and ``until`` are places of
+    words, ``length`` is the number of words in the text. ``values`` has the literal values of
+    the parts, ``slots`` those behind placeholders and 0 elsewhere, ``places`` their first words. Given ``wanted``, in ascending order, only those windows are returned.
     """
     if wanted is not None:
         likely = np.zeros(1 << 22, bool)  # by the first 22 bits, which spares most windows the search
         likely[wanted.view(np.uint64) >> np.uint64(42)] = True
 
     def make(batch):
-        parts = [(np.empty(0, np.int64),) * 4 + (np.empty((0, WINDOW), np.int64),) * 2]
+        parts = [(np.empty(0, np.int64),) * 5 + (np.empty((0, WINDOW), np.int64),) * 3]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             codes, values = template(text.as_py())
             n = len(codes)
             if not n or doc_id is None:
                 continue
-            words = np.stack((values, codes)).view(np.uint64)
-            hashed = np.zeros_like(words)
-            for size in range(1, min(WINDOW, n) + 1):
-                hashed = hashed[:, : n - size + 1] ^ words[:, size - 1 :]
-                hashed *= np.uint64(_BASE)
-                hashed ^= hashed >> np.uint64(29)
-                if size not in (sizes or (min(WINDOW, n),)):
-                    continue
-                found = hashed if size == WINDOW else hashed[:1]
-                changed, at = np.nonzero(np.ones(found.shape, bool) if wanted is None else likely[found >> np.uint64(42)])
-                window = found[changed, at].view(np.int64)
-                if wanted is not None and len(at):
-                    known = wanted[np.minimum(np.searchsorted(wanted, window), len(wanted) - 1)] == window
-                    changed, at, window = changed[known], at[known], window[known]
-                if not len(at):
-                    continue
-                within = at[:, None] + np.arange(size)
-                free = codes[within] <= UNIT
-                fits = (changed == 0) | free.any(1) & (2 * free.sum(1) <= WINDOW)
-                at, said = at[fits], np.pad(values[within[fits]], ((0, 0), (0, WINDOW - size)))
-                slots = said * np.pad(free[fits], ((0, 0), (0, WINDOW - size)))
-                parts.append((window[fits], np.full(len(at), doc_id), at, np.full(len(at), n), said, slots))
-        window, doc_id, start, length, said, slots = (np.concatenate(x) for x in zip(*parts))
-        return {
-            "window": window, "doc_id": doc_id, "start": start, "length": length, "values": list(said), "slots": list(slots)
-        }
+            for changed, (tokens, said, places) in enumerate(((values, values, np.arange(n + 1)), collapsed(codes, values))):
+                asked = sizes if sizes and not changed else (min(WINDOW, len(tokens)),)
+                hashed = np.zeros(len(tokens), np.uint64)
+                for size in range(1, min(WINDOW, len(tokens)) + 1):
+                    hashed = hashed[: len(tokens) - size + 1] ^ tokens[size - 1 :].view(np.uint64)
+                    hashed *= np.uint64(_BASE)
+                    hashed ^= hashed >> np.uint64(29)
+                    if size not in asked or changed and size < WINDOW:
+                        continue
+                    at = np.arange(len(hashed)) if wanted is None else np.flatnonzero(likely[hashed >> np.uint64(42)])
+                    window = hashed[at].view(np.int64)
+                    if wanted is not None and len(at):
+                        known = wanted[np.minimum(np.searchsorted(wanted, window), len(wanted) - 1)] == window
+                        at, window = at[known], window[known]
+                    if not len(at):
+                        continue
+                    within = at[:, None] + np.arange(size)
+                    free = (tokens[within] <= UNIT) & bool(changed)
+                    if changed:
+                        fits = free.any(1) & (2 * free.sum(1) <= WINDOW)
+                        at, window, within, free = at[fits], window[fits], within[fits], free[fits]
+                    lists = [np.pad(x, ((0, 0), (0, WINDOW - size))) for x in (said[within], said[within] * free, places[within])]
+                    alike = np.ones(len(at), np.int64)
+                    parts.append((window, alike * doc_id, places[at], places[at + size], alike * n, *lists))
+        columns = [np.concatenate(x) for x in zip(*parts)]
+        names = "window", "doc_id", "start", "until", "length", "values", "slots", "places"
+        return {name: x if x.ndim == 1 else list(x) for name, x in zip(names, columns)}
 
     return map_batches(
-        texts, make, "window long, doc_id long, start long, length long, values array<long>, slots array<long>"
+        texts,
+        make,
+        "window long, doc_id long, start long, until long, length long, "
+        "values array<long>, slots array<long>, places array<long>",
     )
 
 
@@ -153,13 +172,13 @@ def agreeing(slots: list[tuple[int, int]]) -> int:
 
 
 def _judged(passages: DataFrame) -> DataFrame:
-    """``passages`` with the number of values that differ and whether more slots agree than disagree."""
+    """``passages`` with the number of values that differ outside unchanged windows and whether more slots agree than disagree."""
 
     def make(batch):
         changed, agree = [], []
         for slots in batch.column("slots").to_pylist():
             pairs = [(s["was"], s["now"]) for s in slots]
-            changed.append(sum(was != now for was, now in set(pairs)))
+            changed.append(len({(s["was"], s["now"]) for s in slots if s["was"] != s["now"] and not s["same"]}))
             agree.append(not pairs or 2 * agreeing(pairs) > len(pairs))
         kept = ("doc_id", "item_id", "item_words", "matched_words", "same_words")
         return {n: batch.column(n) for n in kept} | {"changed_slots": changed, "agree": agree}
@@ -171,25 +190,26 @@ def _judged(passages: DataFrame) -> DataFrame:
     )
 
 
-def _words_in(starts: str) -> str:
-    """SQL for the number of an item's words in the windows that begin at ``starts``, in ascending order."""
-    lengths = f"transform({starts}, (s, i) -> least({WINDOW}, coalesce(get({starts}, i + 1) - s, {WINDOW})))"
-    return f"least(item_words, aggregate({lengths}, 0L, (total, n) -> total + n))"
+def _words_in(spans: str) -> str:
+    """SQL for the number of words in the array ``spans`` of (start, until), each word counted once."""
+    longer = "struct(seen.words + greatest(0L, s.until - greatest(s.start, seen.end)) AS words, greatest(seen.end, s.until) AS end)"
+    return f"aggregate(sort_array({spans}), struct(0L AS words, 0L AS end), (seen, s) -> {longer}, seen -> seen.words)"
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """(doc_id, item_id, item_words, matched_words, changed_slots) of the benchmark items that documents hold.
 
     Windows of both sides are joined by hash, once by their words without case and once as
-    templates. Windows of one document and item that lie equally far apart form a passage. It
-    counts if its unchanged windows cover at least the share ``covered`` of the item's words,
+    templates. Windows of one document and item form a passage as long as the distance between
+    their places changes by SHIFTED words at most from one to the next, as words that were added
+    or names of another length make it. It counts if its unchanged windows cover at least the share ``covered`` of the item's words,
     or if all its windows do and more of its slots agree than disagree: a value of the item
     should stand for one value of the document throughout. So a question with other names or
     numbers is found, while a chance mix of them is not. ``changed_slots`` counts the values
     that differ.
 
     Items of fewer than WINDOW words are found only unchanged and whole, wherever their words
-    occur in a row. Texts that are null or without words match nothing, repeated items are each
+    occur in a row. Documents and items without an id are left out, and so are other columns. Texts that are null or without words match nothing, repeated items are each
     reported, repeated documents once, and an empty table on either side gives no rows.
     """
     items = benchmark.selectExpr("item_id AS doc_id", "text")
@@ -201,35 +221,42 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED)
         wanted = np.sort(np.array([r[0] for r in distinct.collect()], np.int64))
         if not len(wanted):
             wanted = np.zeros(1, np.int64)
-    found = _windows(document_bytes(documents), sizes, wanted).drop("length", "slots")
+    found = _windows(document_bytes(documents), sizes, wanted).select("window", "doc_id", "start", "values")
     known = known.selectExpr(
-        "window", "doc_id AS item_id", "start AS item_start", "length AS item_words", "values AS item_values", "slots"
+        "window", "doc_id AS item_id", "start AS item_start", "until AS item_until", "length AS item_words", "slots", "places"
     )
-    passages = (
+    by_shift = (
         found.join(known, "window")
         .selectExpr(
             "doc_id",
             "item_id",
             "item_words",
             "start - item_start AS shift",
-            "item_start",
-            "IF(values = item_values, item_start, NULL) AS same_start",
-            "filter(transform(slots, (v, i) -> struct(item_start + i AS at, v AS was, values[i] AS now)), s -> s.was != 0)"
+            "struct(item_start AS start, item_until AS until) AS span",
+            "filter(transform(slots, (v, i) -> struct(places[i] AS at, v AS was, values[i] AS now)), s -> s.was != 0)"
             " AS slots",
         )
         .groupBy("doc_id", "item_id", "item_words", "shift")
         .agg(
-            F.sort_array(F.collect_set("item_start")).alias("starts"),
-            F.sort_array(F.collect_set("same_start")).alias("same_starts"),
+            F.collect_set("span").alias("spans"),
+            F.expr("collect_set(IF(size(slots) = 0, span, NULL)) AS same_spans"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         )
+    )
+    of_item = "PARTITION BY doc_id, item_id, item_words ORDER BY shift"
+    passages = (
+        by_shift.selectExpr("*", f"coalesce(shift - lag(shift) OVER ({of_item}) > {SHIFTED}, true) AS begins")
+        .selectExpr("*", f"count_if(begins) OVER ({of_item}) AS passage")
+        .groupBy("doc_id", "item_id", "item_words", "passage")
+        .agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "same_spans", "slots")])
         .selectExpr(
             "doc_id",
             "item_id",
             "item_words",
-            f"{_words_in('starts')} AS matched_words",
-            f"{_words_in('same_starts')} AS same_words",
-            "slots",
+            f"{_words_in('spans')} AS matched_words",
+            f"{_words_in('same_spans')} AS same_words",
+            "transform(array_distinct(slots), v -> struct(v.was, v.now, "
+            "exists(same_spans, s -> v.at BETWEEN s.start AND s.until - 1) AS same)) AS slots",
         )
         .where(f"matched_words >= {covered} * item_words")
     )

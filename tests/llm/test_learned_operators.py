@@ -129,6 +129,16 @@ SUMS = "Add 12 34 56 78 90 11 and 13 17 19 23 29 31"
             False,
         ),
         (SUMS, f"so {SUMS} it says", True),
+        (
+            "The train from New York to Boston takes four hours and costs 30 dollars on a working day",
+            "The train from Paris to San Sebastian takes four hours and costs 45 dollars on a working day",
+            True,
+        ),
+        (
+            "a long walk by the river leads to the old mill where nobody lives today",
+            "a long walk by the river leads slowly to the old mill where nobody lives today",
+            True,
+        ),
         ("What is the capital of France?", "They ask: what is the capital of France? Nobody knows.", True),
         ("What is the capital of France?", "What is the capital of the north?", False),
         ("Die Äpfel und Birnen liegen im Korb auf dem Tisch", "die äpfel und birnen liegen im korb auf dem tisch", True),
