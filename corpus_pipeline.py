@@ -1,7 +1,7 @@
 """From raw web documents to packed training windows.
 
 ``run`` takes the documents through five stages. Each is written as Parquet and read back
-before the next one starts, so a lost executor costs one stage at most. All stages but the
+before the next one starts, so a lost executor costs one stage at most, and what it needed on the way is removed. All stages but the
 last keep the columns of the documents. Run it on a folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``::
 
@@ -21,7 +21,7 @@ from pitchline.llm.repeated_text import unrepeated
 from pitchline.llm.simhash import near_duplicates
 from pitchline.llm.tokens import word_tokenizer
 from pitchline.llm.toxicity import fit, without_toxic
-from pitchline.sources.scratch import stored
+from pitchline.sources.scratch import Rounds, intermediates
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +42,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
-    found = leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold an item of the ``benchmark`` table; those without an id go by a hash of their text."""
+    key = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(-(1 << 63)))
+    found = leaks(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select(F.col("doc_id").alias("leak")).distinct(), key == F.col("leak"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,9 +64,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``data_dir``; returns the packed pieces."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+    docs, results = spark.read.parquet(f"{data_dir}/documents.parquet"), Rounds("corpus")
+    for _, stage in STAGES:
+        with intermediates(spark):
+            docs = results.store(stage(spark, docs, data_dir))
     return docs
 
 
