@@ -42,7 +42,7 @@ class _Words(dict):
     whether it is a unit.
     """
 
-    limit = 250_000
+    limit = 150_000
 
     def __init__(self):
         super().__init__()

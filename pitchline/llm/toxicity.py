@@ -30,7 +30,7 @@ SIGNS = 4
 #: Words of a passage over which likelihoods are compared.
 PASSAGE = 8
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|-_=+/\\~`^@"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 
 
 class _Hashes(dict):
@@ -202,10 +202,11 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> Toxici
     texts at least, there is nothing to fit the curve on, and the model is None.
     """
     sample = stored(labelled_sample(documents, labels, limit), "toxicity-sample").where("label IN (0, 1)")
-    sample = sample.dropDuplicates(["text", "label"])
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "doc_id"))
-    sample = stored(sample.withColumn("held", turn % HELD == 2), "toxicity-sample")
-    if sample.where("held").agg(F.countDistinct("label")).first()[0] < 2:
+    texts = sample.groupBy("label", F.xxhash64("text").alias("text_hash")).agg(F.min("doc_id").alias("doc_id"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))  # over LEARNED rows at most, without texts
+    held = texts.select("doc_id", "label", (turn % HELD == 2).alias("held"))
+    sample = sample.join(F.broadcast(held), ["doc_id", "label"])
+    if held.where("held").agg(F.countDistinct("label")).first()[0] < 2:
         return None
     learned = sample.where("NOT held")
     rows = _counted(learned).where(f"toxic + ordinary >= {LEAST}").toArrow().to_pandas().sort_values("key")
@@ -253,8 +254,9 @@ def without_toxic(documents: DataFrame, model: ToxicityModel | None, limit: floa
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            low = [model is None or model.score((t or "").encode("utf-8", "replace")) < limit for t in texts]
+            texts = batch.column(batch.schema.get_field_index("text"))
+            low = [model is None or model.score((t.as_py() or "").encode("utf-8", "replace")) < limit for t in texts]
             yield batch.filter(pa.array(low, pa.bool_()))
+        _hashes.clear()  # the worker goes on to other tasks
 
     return documents.mapInArrow(keep, documents.schema)
