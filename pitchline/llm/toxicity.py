@@ -7,7 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.columns import document_bytes, map_batches
@@ -203,8 +203,9 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> Toxici
     """
     sample = stored(labelled_sample(documents, labels, limit), "toxicity-sample").where("label IN (0, 1)")
     texts = sample.groupBy("label", F.xxhash64("text").alias("text_hash")).agg(F.min("doc_id").alias("doc_id"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))  # over LEARNED rows at most, without texts
-    held = texts.select("doc_id", "label", (turn % HELD == 2).alias("held"))
+    ends = texts.groupBy("label").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
+    chosen = f"(text_hash = least OR pmod(xxhash64(text_hash), {HELD}) = 0) AND text_hash != most"  # one of two, at least
+    held = texts.join(F.broadcast(ends), "label").selectExpr("doc_id", "label", f"{chosen} AS held")
     sample = sample.join(F.broadcast(held), ["doc_id", "label"])
     if held.where("held").agg(F.countDistinct("label")).first()[0] < 2:
         return None
