@@ -71,6 +71,11 @@ def match_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.counts
 
 
+def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the match marts with its type, key role, missing values and description."""
+    return layers.data_dictionary(stored(silver(spark, data_dir), "silver_matches"))
+
+
 def audit_rows(
     ctx: RunContext, counts: DataFrame, violations: DataFrame, staleness_hours: float | None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from pitchline.operators.quality import (
     silver_profile,
 )
 from pitchline.plans.context import RunContext
+from pitchline.plans.mart_comments import column_comments
 from pitchline.sources.layouts import MATCHES
 from pitchline.sources.readers import CORRUPT_COLUMN, bind_layout, read_raw
 from pitchline.sources.scratch import stored
@@ -181,36 +183,6 @@ MART_COMMENTS: dict[str, str] = {
     "era_trends": "Trends per decade",
 }
 
-COLUMN_COMMENTS: dict[str, str] = {
-    "team": "Name under which the team played",
-    "team_code": "Three-letter code of the team at the time",
-    "total_matches": "Matches that the row sums up",
-    "wins": "Matches won, shoot-outs included",
-    "draws": "Matches without a winner",
-    "losses": "Matches lost, shoot-outs included",
-    "win_rate": "Of 100 matches, how many were won; one decimal",
-    "total_goals_scored": "Goals for the team in all its matches",
-    "total_goals_conceded": "Goals against the team in all its matches",
-    "tournament_name": "Tournament as its organiser names it",
-    "match_id": "Key of the match in the source feed",
-    "match_date": "Day of play; null where the feed has none",
-    "team_match_number": "1 for the first match that the team ever played, then counting up",
-    "days_since_last_match": "Days of rest before this match; null for a first match",
-    "prev_result": "W, D or L in the match before this one",
-    "form_5_win_rate": "Wins in 100, judged by the five matches that led up to this one",
-    "form_10_win_rate": "Wins in 100, judged by the ten matches that led up to this one",
-    "form_5_points": "Points from the five matches that led up to this one: 3 a win, 1 a draw",
-    "form_10_points": "Points from the ten matches that led up to this one: 3 a win, 1 a draw",
-    "total_meetings": "How often the two teams have met",
-    "era": "Decade of the match, such as 1990s",
-    "stage_category": "Kind of round: group, round of 16, quarter, semi, final and so on",
-    "avg_goals_per_match": "Goals of both sides divided by matches; two decimals",
-    "home_advantage_index": "Home wins minus away wins per 100 matches",
-    "gap_bucket": "How far apart the two sides' career win rates lie",
-    "_gold_processed_at": "When the run that made the row began",
-}
-
-
 def gold_marts(silver: DataFrame) -> dict[str, DataFrame]:
     """The eight match marts, built lazily from conformed matches."""
     log_rows = team_match_log(silver)
@@ -227,6 +199,21 @@ def gold_marts(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def data_dictionary(silver: DataFrame) -> DataFrame:
+    """(table_name, column_name, data_type, is_key, total_rows, null_rows, description) of every mart's columns."""
+    tables = []
+    for name, mart in gold_marts(silver).items():
+        mart = mart.withColumn("_gold_processed_at", F.current_timestamp())
+        comments = column_comments(name)
+        entries = [
+            f"struct('{name}' AS table_name, '{c}' AS column_name, '{kind.upper()}' AS data_type, {c in MART_KEYS[name]} AS is_key, "
+            f"count(1) AS total_rows, count_if(`{c}` IS NULL) AS null_rows, '{comments[c].replace(chr(39), chr(92) + chr(39))}' AS description)"
+            for c, kind in mart.dtypes
+        ]
+        tables.append(mart.agg(F.expr(f"array({', '.join(entries)}) AS entries")).selectExpr("inline(entries)"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 VIEW_SQL: dict[str, str] = {
     "match_features": """
         SELECT m.match_id, m.match_date, m.tournament_name, m.stage_name, m.home_team, m.away_team,
@@ -302,7 +289,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, ctx: RunContext, publis
                 keys=MART_KEYS[name],
                 properties={"pitchline.run_id": ctx.run_id, "pitchline.run_at": ctx.now.isoformat(), "pitchline.mode": ctx.mode},
                 table_comment=MART_COMMENTS[name],
-                column_comments=COLUMN_COMMENTS,
+                column_comments=column_comments(name),
             )
         context = silver.select(
             "match_id", "match_date", "tournament_name", "stage_name", "home_team", "away_team", "home_goals", "away_goals"

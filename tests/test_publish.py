@@ -6,7 +6,7 @@ import os
 import uuid
 from datetime import date
 
-from pitchline.plans.matches import COLUMN_COMMENTS
+from pitchline.plans.mart_comments import column_comments
 from pitchline.operators import match_marts as mm
 from pitchline.operators.conform import silver_matches
 from pitchline.operators.form import team_form
@@ -43,7 +43,13 @@ def test_gold_refresh_publishes_marts_and_views(spark, scratch):
     props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {db}.team_performance").collect()}
     assert props["pitchline.run_id"] == ctx.run_id
     comments = {r[0]: r[2] for r in spark.sql(f"DESCRIBE TABLE {db}.team_performance").collect()}
-    assert comments["win_rate"] == COLUMN_COMMENTS["win_rate"]
+    assert comments["total_wins"] == column_comments("team_performance")["total_wins"]
+    entries = layers.data_dictionary(silver).collect()
+    marts = layers.gold_marts(silver)
+    assert len(entries) == sum(len(m.columns) + 1 for m in marts.values()) and all(e.description for e in entries)
+    for e in (e for e in entries if e.table_name == "team_form" and e.column_name in ("match_id", "prev_result")):
+        nulls = marts["team_form"].where(f"{e.column_name} IS NULL").count()
+        assert (e.data_type, e.is_key, e.total_rows, e.null_rows) == ("STRING", e.column_name == "match_id", 78, nulls)
 
     # A rerun with fewer columns keeps the union of old and new columns.
     spark.createDataFrame([("x",)], "team string")
