@@ -13,10 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import timestamp_sql
 from pitchline.operators import boosting
 from pitchline.operators import model as md
+from pitchline.operators.forecast import GROUP
+from pitchline.operators.forecast import group_forecast as group_forecast_of
+from pitchline.operators.perspectives import team_match_log
+from pitchline.operators.tournament_marts import group_standings
 from pitchline.plans import match_queries as mq
 from pitchline.plans.context import RunContext, default_context
+from pitchline.plans.matches import conformed_matches
+from pitchline.sources.readers import dataset_path
 from pitchline.sources.scratch import intermediates, stored
 from pitchline.sources.sinks import append_table, table_exists
 
@@ -129,18 +136,42 @@ def outcome_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("match_id", "label", "prediction", *md.PROB_COLUMNS)
 
 
-def outcome_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every complete feature row with the saved model and append to the prediction log."""
-    ctx = default_context(spark)
+def scored_matches(spark: SparkSession, data_dir: str, ctx: RunContext) -> DataFrame:
+    """Every complete feature row with its probabilities and the version of the saved model."""
     model, version = baseline_model(spark, data_dir, ctx)
     features = mq.point_in_time_features(spark, data_dir)
     complete = features.filter(" AND ".join(f"{c} IS NOT NULL" for c in md.FEATURES))
-    scored = md.score(model, complete, keep=("match_id", *md.FEATURES)).withColumn("model_version", F.lit(version))
-    logged = scored.withColumn("scored_at", F.expr(f"TIMESTAMP '{ctx.now.isoformat(sep=' ')}'"))
-    append_table(logged, ctx.table(*PREDICTION_LOG))
+    return md.score(model, complete, keep=("match_id", *md.FEATURES)).withColumn("model_version", F.lit(version))
+
+
+def score_and_log(spark: SparkSession, data_dir: str, ctx: RunContext) -> DataFrame:
+    """Score every match and append features, probabilities, model version and time to the prediction log."""
+    scored = scored_matches(spark, data_dir, ctx)
+    append_table(scored.withColumn("scored_at", F.expr(timestamp_sql(ctx.now))), ctx.table(*PREDICTION_LOG))
     return scored.select("match_id", "prediction", *md.PROB_COLUMNS, "model_version")
 
 
+def outcome_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every complete feature row with the saved model and append to the prediction log."""
+    return score_and_log(spark, data_dir, default_context(spark))
+
+
+def forecast_groups(spark: SparkSession, data_dir: str, ctx: RunContext) -> DataFrame:
+    """Standings of every group beside what the saved model expected of its matches."""
+    matches = conformed_matches(spark, dataset_path(data_dir, "matches"), ctx, ("tournament_id", "group_name", "group_stage"))
+    played = matches.filter("group_stage = '1'")
+    chances = scored_matches(spark, data_dir, ctx).selectExpr(
+        "match_id", *[f"{column} AS {side}" for column, side in zip(md.PROB_COLUMNS, ("home", "draw", "away"))]
+    )
+    games = played.select(*GROUP, "match_id", "home_team", "away_team").join(chances, "match_id", "left")
+    return group_forecast_of(group_standings(team_match_log(played, ["tournament_id", "group_name"])), games)
+
+
+def group_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected points and chances to finish first or in the top two, for every team of every group."""
+    return forecast_groups(spark, data_dir, default_context(spark))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised importance of each feature in the saved model."""
     ctx = default_context(spark)
