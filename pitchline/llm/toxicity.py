@@ -19,7 +19,7 @@ LEARNED = 20_000
 #: Labelled documents that hold a word, pair or word beginning before it gets a count of its own.
 LEAST = 3
 #: One in so many documents of each class is kept for fitting the score's curve.
-HELD = 5
+HELD = 3
 #: Letters of a word's beginning, on which rare words fall back.
 BEGINNING = 4
 DISCOUNT = 0.75
@@ -197,15 +197,15 @@ class ToxicityModel:
 def fit(documents: DataFrame, labels: DataFrame, limit: int = LEARNED) -> ToxicityModel | None:
     """Learn from at most ``limit`` documents of ``labels`` (doc_id, label 1 if toxic).
 
-    Words and pairs are counted on four fifths of each class, and the score's curve is fitted on
+    Words and pairs are counted on two thirds of each class, and the score's curve is fitted on
     the rest. The counts to fall back on cover all documents. Unless each class has two different
     texts at least, there is nothing to fit the curve on, and the model is None.
     """
     sample = stored(labelled_sample(documents, labels, limit), "toxicity-sample").where("label IN (0, 1)")
     texts = sample.groupBy("label", F.xxhash64("text").alias("text_hash")).agg(F.min("doc_id").alias("doc_id"))
-    ends = texts.groupBy("label").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
-    chosen = f"(text_hash = least OR pmod(xxhash64(text_hash), {HELD}) = 0) AND text_hash != most"  # one of two, at least
-    held = texts.join(F.broadcast(ends), "label").selectExpr("doc_id", "label", f"{chosen} AS held")
+    place = "shiftrightunsigned(text_hash, 12)"  # as many bits as a percentile keeps
+    ends = texts.groupBy("label").agg(F.expr(f"percentile({place}, {1 / HELD}) AS upto"), F.expr(f"max({place}) AS most"))
+    held = texts.join(F.broadcast(ends), "label").selectExpr("doc_id", "label", f"{place} <= upto AND {place} != most AS held")
     sample = sample.join(F.broadcast(held), ["doc_id", "label"])
     if held.where("held").agg(F.countDistinct("label")).first()[0] < 2:
         return None
