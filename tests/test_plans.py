@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitchline.operators import sequence
-from pitchline.plans import match_queries, player_queries, quality_queries, team_queries
+from pitchline.plans import event_queries, match_queries, player_queries, quality_queries, team_queries, tournament_queries
 
 QUERIES = [
     (match_queries, "team_form"), (match_queries, "point_in_time_features"), (match_queries, "match_features"),
@@ -34,3 +34,13 @@ def test_form_scan_reads_only_needed_columns(spark, small_dir, monkeypatch):
     assert "PushedFilters: [IsNotNull(match_id)]" in plan
     for unused in ("stadium_name", "score_penalties", "match_name", "result:"):
         assert unused not in plan
+
+
+@pytest.mark.parametrize("module,name", [
+    (player_queries, "player_appearance_counts"), (tournament_queries, "player_tournament_record"),
+    (event_queries, "reference_integrity_report"),
+], ids=["appearances", "record", "integrity"])
+def test_events_are_dealt_out_before_copies_are_removed(spark, small_dir, module, name):
+    plan = _plan(getattr(module, name)(spark, small_dir))
+    dealt = [part.rsplit("Exchange", 1)[-1] for part in plan.split("FileScan")[:-1] if "hashpartitioning(key_id" in part]
+    assert dealt and all("Aggregate" not in below for below in dealt)
