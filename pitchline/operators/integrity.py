@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchline.operators.tournament_marts import distinct_events
+
 #: The table and column in which the ids of each kind are defined.
 PARENTS = {
     "match_id": ("matches", "match_id"),
@@ -36,7 +38,7 @@ def reference_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         if not checked:
             continue
         ids = ", ".join(f"struct('{c}' AS column_name, '{kind}' AS kind, `{c}` AS id)" for c, kind in checked.items())
-        rows = table.select("key_id", *checked).distinct().selectExpr(f"'{name}' AS table_name", f"inline(array({ids}))")
+        rows = distinct_events(table, *checked).selectExpr(f"'{name}' AS table_name", f"inline(array({ids}))")
         counted.append(rows.groupBy("table_name", "column_name", "kind", "id").agg(F.expr("count(1) AS n")))
         empty += [f"struct('{name}' AS table_name, '{c}' AS column_name, '{kind}' AS kind)" for c, kind in checked.items()]
     session = next(iter(tables.values())).sparkSession
